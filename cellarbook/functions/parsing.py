@@ -85,4 +85,4 @@ def landing_day(source_file: Column) -> Column:
         F.regexp_extract(source_file, LANDING_DAY_PATTERN, 3),
         F.regexp_extract(source_file, LANDING_DAY_PATTERN, 4),
     )
-    return F.try_to_date(day_text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(day_text, "yyyy-MM-dd")

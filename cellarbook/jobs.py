@@ -11,14 +11,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarbook.operators import inventory, prices, reports, traces
+from cellarbook.operators import approx, fifo, forecast, inventory, market, prices, quality, reports, traces
 from cellarbook.operators.catalog import flatten_catalog
-from cellarbook.operators.facts import trade_fact
+from cellarbook.operators.facts import trade_fact, unpriced_trades as _unpriced_trades
+from cellarbook.operators.resolution import catalog_entity_resolution as _entity_resolution
 from cellarbook.session import use_utc
 from cellarbook.sources.catalog import ingest_sku_catalog as _ingest_catalog
 from cellarbook.sources.logs import ingest_trade_logs as _ingest_logs
 from cellarbook.sources.quotes import ingest_price_quotes as _ingest_quotes
-from cellarbook.sources.tables import read_opening_stock
+from cellarbook.sources.logs import dedup_redelivered
+from cellarbook.sources.tables import read_log_lines, read_opening_stock, read_price_quotes, read_sku_lines
 
 
 # ---- raw inputs -------------------------------------------------------------------------------
@@ -188,3 +190,151 @@ def first_shortfall_day(spark: SparkSession, base: str) -> DataFrame:
 
 def closing_stock_value(spark: SparkSession, base: str) -> DataFrame:
     return inventory.closing_stock_value(reconcile_stock(spark, base), build_daily_prices(spark, base))
+
+
+# ---- trade diagnostics ------------------------------------------------------------------------
+
+def multi_order_traces(spark: SparkSession, base: str) -> DataFrame:
+    return traces.multi_order_traces(parsed_orders(spark, base))
+
+
+def order_outcomes_daily(spark: SparkSession, base: str) -> DataFrame:
+    return traces.order_outcomes_daily(clean_trade_logs(spark, base))
+
+
+def order_completion_latency(spark: SparkSession, base: str) -> DataFrame:
+    return traces.order_completion_latency(ingest_trade_logs(spark, base))
+
+
+def trace_time_repair_audit(spark: SparkSession, base: str) -> DataFrame:
+    return traces.trace_time_repair_audit(ingest_trade_logs(spark, base))
+
+
+def unpriced_trades(spark: SparkSession, base: str) -> DataFrame:
+    return _unpriced_trades(
+        clean_trade_logs(spark, base),
+        flatten_sku_catalog(spark, base),
+        kept_quotes(spark, base),
+        build_daily_prices(spark, base),
+    )
+
+
+def unknown_product_trades(spark: SparkSession, base: str) -> DataFrame:
+    return quality.unknown_product_trades(clean_trade_logs(spark, base), flatten_sku_catalog(spark, base))
+
+
+def orphan_status_traces(spark: SparkSession, base: str) -> DataFrame:
+    return quality.orphan_status_traces(ingest_trade_logs(spark, base))
+
+
+def malformed_units_report(spark: SparkSession, base: str) -> DataFrame:
+    typed = ingest_trade_logs(spark, base)
+    orders = traces.with_order_fields(typed.where(typed.message_type == "ORDER"))
+    return quality.malformed_units_report(orders)
+
+
+# ---- ingestion monitoring and quarantines -----------------------------------------------------
+
+def dedup_redelivered_log_lines(spark: SparkSession, base: str) -> DataFrame:
+    """One row per (source_file, line_no): re-delivered files count once."""
+    return dedup_redelivered(read_log_lines(use_utc(spark), base))
+
+
+def log_file_stats(spark: SparkSession, base: str) -> DataFrame:
+    return quality.log_file_stats(read_log_lines(use_utc(spark), base))
+
+
+def late_arriving_lines(spark: SparkSession, base: str) -> DataFrame:
+    return quality.late_arriving_lines(read_log_lines(use_utc(spark), base))
+
+
+def quarantine_log_lines(spark: SparkSession, base: str) -> DataFrame:
+    return quality.quarantine_log_lines(read_log_lines(use_utc(spark), base))
+
+
+def quarantine_catalog_lines(spark: SparkSession, base: str) -> DataFrame:
+    return quality.quarantine_catalog_lines(read_sku_lines(use_utc(spark), base))
+
+
+def quarantine_price_quotes(spark: SparkSession, base: str) -> DataFrame:
+    return quality.quarantine_price_quotes(read_price_quotes(use_utc(spark), base))
+
+
+def duplicate_catalog_codes(spark: SparkSession, base: str) -> DataFrame:
+    return quality.duplicate_catalog_codes(flatten_sku_catalog(spark, base))
+
+
+def brand_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    return quality.brand_name_variants(flatten_sku_catalog(spark, base))
+
+
+def stock_without_catalog(spark: SparkSession, base: str) -> DataFrame:
+    return quality.stock_without_catalog(read_opening_stock(spark, base), flatten_sku_catalog(spark, base))
+
+
+def catalog_entity_resolution(spark: SparkSession, base: str) -> DataFrame:
+    return _entity_resolution(spark, flatten_sku_catalog(spark, base))
+
+
+# ---- market prices ----------------------------------------------------------------------------
+
+def monthly_price_stats(spark: SparkSession, base: str) -> DataFrame:
+    return market.monthly_price_stats(build_daily_prices(spark, base))
+
+
+def daily_price_returns(spark: SparkSession, base: str) -> DataFrame:
+    return market.daily_price_returns(build_daily_prices(spark, base))
+
+
+def monthly_price_volatility(spark: SparkSession, base: str) -> DataFrame:
+    return market.monthly_price_volatility(daily_price_returns(spark, base))
+
+
+def stale_prices(
+    spark: SparkSession, base: str, as_of: dt.date = dt.date(2024, 12, 31), max_age_days: int = 30
+) -> DataFrame:
+    return market.stale_prices(kept_quotes(spark, base), as_of, max_age_days)
+
+
+def quote_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return market.quote_coverage(kept_quotes(spark, base))
+
+
+def price_corrections(spark: SparkSession, base: str) -> DataFrame:
+    return market.price_corrections(prices.usable_quotes(ingest_price_quotes(spark, base)))
+
+
+def price_jump_alerts(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
+    return market.price_jump_alerts(kept_quotes(spark, base), threshold)
+
+
+# ---- approximate dashboards -------------------------------------------------------------------
+
+def approx_distinct_traces_daily(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_distinct_traces_daily(ingest_trade_logs(spark, base))
+
+
+def approx_units_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_units_quantiles(parsed_orders(spark, base))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_heavy_hitter_products(parsed_orders(spark, base))
+
+
+def approx_latency_percentiles_daily(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_latency_percentiles_daily(order_completion_latency(spark, base))
+
+
+# ---- trading analytics ------------------------------------------------------------------------
+
+def rolling_volume_28_days(spark: SparkSession, base: str) -> DataFrame:
+    return reports.rolling_volume_28_days(daily_trade_volume(spark, base))
+
+
+def fifo_realized_profit(spark: SparkSession, base: str) -> DataFrame:
+    return fifo.fifo_realized_profit(build_trade_fact(spark, base))
+
+
+def forecast_weekly_volume(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.forecast_weekly_volume(build_trade_fact(spark, base))

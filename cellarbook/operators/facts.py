@@ -46,3 +46,28 @@ def trade_fact(clean: DataFrame, flat_skus: DataFrame, daily: DataFrame) -> Data
         "code", *PRODUCT_ATTRIBUTE_COLUMNS
     )
     return priced.join(listings, "code").select(*TRADE_FACT_COLUMNS)
+
+
+def unpriced_trades(clean: DataFrame, flat_skus: DataFrame, kept: DataFrame, daily: DataFrame) -> DataFrame:
+    """Completed trades of listed products that the fact table loses for want of a price.
+
+    Reasons, first that applies: no_date, no_quotes, before_first, after_last, null_price. These
+    rows and the fact rows together are all completed, listed trades.
+    """
+    listings = flat_skus.where(F.col("code").isNotNull()).select("code")
+    candidates = completed_trades(clean).select(
+        "trace_id", "code", "transaction_type", "units", "date"
+    ).join(listings, "code")
+    span = kept.groupBy("code").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    day_price = daily.select("code", "date", F.col("price_usd").alias("_price"), F.lit(True).alias("_covered"))
+    joined = candidates.join(span, "code", "left").join(day_price, ["code", "date"], "left")
+    reason = (
+        F.when(F.col("date").isNull(), "no_date")
+        .when(F.col("_first").isNull(), "no_quotes")
+        .when(F.col("date") < F.col("_first"), "before_first")
+        .when(F.col("date") > F.col("_last"), "after_last")
+        .when(F.col("_price").isNull(), "null_price")
+    )
+    return joined.select(
+        "trace_id", "code", "transaction_type", "units", "date", reason.alias("reason")
+    ).where(F.col("reason").isNotNull())

@@ -218,3 +218,20 @@ def product_volume_share(fact: DataFrame) -> DataFrame:
         F.when(total != 0, F.col("volume") / total).alias("share"),
         F.when(total != 0, F.col("running") / total).alias("cumulative_share"),
     )
+
+
+def rolling_volume_28_days(daily_volume: DataFrame, days: int = 28) -> DataFrame:
+    """Trailing units and trading days per product over the last ``days`` days, on each trading day.
+
+    Each product's window holds one row per trading day, so its size is bounded by the calendar.
+    """
+    day_units = F.col("bought_units") + F.col("sold_units")
+    trailing = Window.partitionBy("code").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    base = daily_volume.select("code", "date", day_units.alias("day_units"))
+    return base.select(
+        "code",
+        "date",
+        "day_units",
+        F.sum("day_units").over(trailing).alias("units_28d"),
+        F.count(F.lit(1)).over(trailing).alias("days_traded_28d"),
+    )

@@ -74,3 +74,73 @@ def clean_logs(typed_logs: DataFrame) -> DataFrame:
         .withColumn("date", F.to_date("timestamp"))
         .select(*CLEAN_LOG_COLUMNS)
     )
+
+
+FAILED_STATUSES = ("FAILED", "CANCELLED", "REJECTED")
+
+
+def order_outcomes_daily(clean: DataFrame) -> DataFrame:
+    """Per trade day: ordered traces, how many completed, failed or are still pending.
+
+    Traces are reduced to one row first (partial aggregation), then counted per day.
+    """
+    per_trace = clean.groupBy("trace_id").agg(
+        F.max("date").alias("date"),
+        F.max(F.col("details") == "COMPLETED").alias("_completed"),
+        F.max(F.col("details").isin(*FAILED_STATUSES)).alias("_failed"),
+    )
+    completed = F.coalesce(F.col("_completed"), F.lit(False))
+    failed = ~completed & F.coalesce(F.col("_failed"), F.lit(False))
+    return (
+        per_trace.groupBy("date")
+        .agg(
+            F.count(F.lit(1)).alias("traces"),
+            F.count(F.when(completed, 1)).alias("completed"),
+            F.count(F.when(failed, 1)).alias("failed"),
+            F.count(F.when(~completed & ~failed, 1)).alias("pending"),
+        )
+        .withColumn("completion_rate", F.col("completed") / F.col("traces"))
+    )
+
+
+def order_completion_latency(typed_logs: DataFrame) -> DataFrame:
+    """Seconds from a trace's first ORDER line to its first COMPLETED line, by their own times."""
+    timed = typed_logs.where(F.col("trace_id").isNotNull() & F.col("timestamp").isNotNull())
+    per_trace = timed.groupBy("trace_id").agg(
+        F.min(F.when(F.col("message_type") == "ORDER", F.col("timestamp"))).alias("order_time"),
+        F.min(F.when(F.col("details") == "COMPLETED", F.col("timestamp"))).alias("completed_time"),
+    )
+    return per_trace.where(
+        F.col("order_time").isNotNull() & F.col("completed_time").isNotNull()
+    ).withColumn(
+        "latency_seconds", F.unix_seconds("completed_time") - F.unix_seconds("order_time")
+    )
+
+
+def multi_order_traces(orders: DataFrame) -> DataFrame:
+    """Traces carrying two or more distinct parsed orders (nulls compare equal)."""
+    order = F.struct(*ORDER_COLUMNS)
+    return (
+        orders.where(F.col("trace_id").isNotNull())
+        .groupBy("trace_id")
+        .agg(F.count_distinct(order).alias("orders"), F.count(F.lit(1)).alias("lines"))
+        .where(F.col("orders") >= 2)
+    )
+
+
+def trace_time_repair_audit(typed_logs: DataFrame) -> DataFrame:
+    """How far the time repair moves each trace's order, and whether it changes the trade day."""
+    traced = typed_logs.where(F.col("trace_id").isNotNull())
+    per_trace = traced.groupBy("trace_id").agg(
+        F.min(
+            F.when((F.col("message_type") == "ORDER") & F.col("timestamp").isNotNull(), F.col("timestamp"))
+        ).alias("order_time"),
+        F.max("timestamp").alias("repaired_time"),
+    )
+    return per_trace.where(F.col("order_time").isNotNull()).select(
+        "trace_id",
+        "order_time",
+        "repaired_time",
+        (F.unix_seconds("repaired_time") - F.unix_seconds("order_time")).alias("shift_seconds"),
+        (F.to_date("repaired_time") != F.to_date("order_time")).alias("day_changed"),
+    )

@@ -59,12 +59,19 @@ def _id_name(doc: Column, path: str) -> Column:
     )
 
 
+def _whole_object(doc: Column) -> Column:
+    """The line parsed as a JSON object and is nothing but that object."""
+    text = F.trim(F.col("line"), F.lit(" \t\r\n"))
+    # The variant parser stops after the first complete value, so a line must also close its object.
+    return F.coalesce(
+        text.startswith("{") & text.endswith("}") & _kind(doc, "$").startswith("OBJECT"), F.lit(False)
+    )
+
+
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     """One typed catalog row per input line, with the nested schema of :data:`CATALOG_SCHEMA`."""
     doc = F.col("_doc")
-    text = F.trim(F.col("line"), F.lit(" \t\r\n"))
-    # The variant parser stops after the first complete value, so a line must also close its object.
-    whole_object = text.startswith("{") & text.endswith("}") & _kind(doc, "$").startswith("OBJECT")
+    whole_object = _whole_object(doc)
     row = F.struct(
         _int_field(doc, "$.id").alias("id"),
         _string_field(doc, "$.code").alias("code"),
@@ -101,6 +108,56 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _mistyped(doc: Column, path: str, expected: str) -> Column:
+    """True when the value at ``path`` is present, not JSON null, and of the wrong JSON type."""
+    kind = _kind(doc, path)
+    if expected == "int":
+        ok = kind == "BIGINT"
+    elif expected == "double":
+        ok = kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
+    elif expected == "string":
+        ok = kind == "STRING"
+    else:
+        ok = kind.startswith("OBJECT")
+    return kind.isNotNull() & (kind != "VOID") & ~ok
+
+
+# Schema leaves and their expected JSON kind, used to flag mistyped catalog lines.
+_TYPED_PATHS = [
+    ("$.id", "int"),
+    ("$.product_category", "object"), ("$.product_category.id", "int"),
+    ("$.product_category.name", "string"),
+    ("$.region", "object"), ("$.region.id", "int"), ("$.region.name", "string"),
+    ("$.region.country", "object"), ("$.region.country.id", "int"),
+    ("$.region.country.name", "string"),
+    ("$.sub_varietal", "object"), ("$.sub_varietal.id", "int"), ("$.sub_varietal.name", "string"),
+    ("$.brand", "object"), ("$.brand.id", "int"), ("$.brand.name", "string"),
+    ("$.attribute_json", "object"), ("$.attribute_json.abv", "double"),
+    ("$.attribute_json.bottle_ml", "double"), ("$.attribute_json.year", "int"),
+    ("$.attribute_json.age", "int"), ("$.attribute_json.grape_variety", "string"),
+]
+
+
+def catalog_line_checks(lines: DataFrame) -> DataFrame:
+    """Each catalog line with its parsed code and defect flags.
+
+    ``is_object``: the line is one complete JSON object. ``code``: the code as the catalog parse
+    reads it. ``bad_type``: some schema field other than the code is present, not JSON null, and
+    of the wrong JSON type (a field under a mistyped parent is not looked at).
+    """
+    doc = F.col("_doc")
+    mistyped = F.lit(False)
+    for path, expected in _TYPED_PATHS:
+        mistyped = mistyped | F.coalesce(_mistyped(doc, path, expected), F.lit(False))
+    whole = _whole_object(doc)
+    return lines.select("line", F.try_parse_json("line").alias("_doc")).select(
+        "line",
+        whole.alias("is_object"),
+        F.when(whole, _string_field(doc, "$.code")).alias("code"),
+        (whole & mistyped).alias("bad_type"),
+    )
+
+
 def ingest_sku_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Read the catalog lines and parse them against the fixed nested schema."""
     return parse_catalog_lines(read_sku_lines(spark, base))
