@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.operators.catalog import PRODUCT_ATTRIBUTE_COLUMNS
+from cellarbook.tables_sql import with_tables
 
 TRADE_FACT_COLUMNS = (
     ["trace_id", "code", "transaction_type", "units"]
@@ -71,3 +72,20 @@ def unpriced_trades(clean: DataFrame, flat_skus: DataFrame, kept: DataFrame, dai
     return joined.select(
         "trace_id", "code", "transaction_type", "units", "date", reason.alias("reason")
     ).where(F.col("reason").isNotNull())
+
+
+# DuckDB statement of the unpriced trades, over the raw tables.
+UNPRICED_TRADES_SQL = with_tables("""
+SELECT trace_id, code, transaction_type, units, date, reason FROM (
+  SELECT c.trace_id, c.code, c.transaction_type, c.units, c.date,
+         CASE WHEN c.date IS NULL THEN 'no_date'
+              WHEN q.first_day IS NULL THEN 'no_quotes'
+              WHEN c.date < q.first_day THEN 'before_first'
+              WHEN c.date > q.last_day THEN 'after_last'
+              WHEN p.price_usd IS NULL THEN 'null_price' END AS reason
+  FROM trade_candidates c
+  JOIN flat_skus s ON c.code = s.code
+  LEFT JOIN (SELECT code, min(day) AS first_day, max(day) AS last_day FROM kept_quotes GROUP BY code) q
+    ON c.code = q.code
+  LEFT JOIN daily_prices p ON c.code = p.code AND c.date = p.date
+) WHERE reason IS NOT NULL""")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.money import signed_units
+from cellarbook.tables_sql import with_tables
 
 
 def net_inventory(trades: DataFrame) -> DataFrame:
@@ -95,3 +96,46 @@ def closing_stock_value(reconciled: DataFrame, daily: DataFrame) -> DataFrame:
         "last_price",
         (F.col("closing_units") * F.col("last_price")).alias("value"),
     )
+
+
+# ---- DuckDB statements of what each inventory report returns, over the raw tables ------------
+
+_NET = """(SELECT code, CAST(sum(CASE WHEN transaction_type = 'sell' THEN -units ELSE units END) AS BIGINT) AS total
+           FROM trade_fact GROUP BY code)"""
+
+NET_INVENTORY_SQL = with_tables(f"SELECT * FROM {_NET}")
+
+RECONCILE_STOCK_SQL = with_tables(f"""
+SELECT o.code, o.opening_units, coalesce(n.total, 0) AS net_units,
+       o.opening_units + coalesce(n.total, 0) AS closing_units,
+       o.opening_units + coalesce(n.total, 0) >= 0 AS is_ok
+FROM opening_stock o LEFT JOIN {_NET} n ON o.code = n.code""")
+
+STOCK_SHORTFALLS_SQL = with_tables(f"""
+SELECT * FROM (
+  SELECT coalesce(o.code, n.code) AS code, coalesce(o.opening_units, 0) AS opening_units,
+         coalesce(n.total, 0) AS net_units, coalesce(o.opening_units, 0) + coalesce(n.total, 0) AS closing_units
+  FROM opening_stock o FULL OUTER JOIN {_NET} n ON o.code = n.code
+) WHERE closing_units < 0""")
+
+_RUNNING = """(
+  SELECT m.code, m.date, m.day_net,
+         CAST(coalesce(o.opening_units, 0) + sum(m.day_net) OVER (PARTITION BY m.code ORDER BY m.date) AS BIGINT) AS on_hand
+  FROM (SELECT code, date, CAST(sum(CASE WHEN transaction_type = 'sell' THEN -units ELSE units END) AS BIGINT) AS day_net
+        FROM trade_fact WHERE units IS NOT NULL GROUP BY code, date) m
+  LEFT JOIN opening_stock o ON m.code = o.code
+)"""
+
+RUNNING_INVENTORY_DAILY_SQL = with_tables(f"SELECT * FROM {_RUNNING}")
+
+FIRST_SHORTFALL_DAY_SQL = with_tables(f"""
+SELECT code, min(date) FILTER (WHERE on_hand < 0) AS date,
+       arg_min(on_hand, date) FILTER (WHERE on_hand < 0) AS on_hand, min(on_hand) AS min_on_hand
+FROM {_RUNNING} GROUP BY code HAVING count(*) FILTER (WHERE on_hand < 0) > 0""")
+
+CLOSING_STOCK_VALUE_SQL = with_tables(f"""
+SELECT r.code, r.closing_units, p.price_date, p.last_price, r.closing_units * p.last_price AS value
+FROM (SELECT o.code, o.opening_units + coalesce(n.total, 0) AS closing_units
+      FROM opening_stock o LEFT JOIN {_NET} n ON o.code = n.code) r
+LEFT JOIN (SELECT code, max(date) AS price_date, arg_max(price_usd, date) AS last_price
+           FROM daily_prices WHERE price_usd IS NOT NULL GROUP BY code) p ON r.code = p.code""")

@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarbook.tables_sql import with_tables
+
 
 def monthly_price_stats(daily: DataFrame) -> DataFrame:
     """Monthly low, high, mean and closing price per product over priced days."""
@@ -126,3 +128,51 @@ def price_jump_alerts(kept: DataFrame, threshold: float = 0.5) -> DataFrame:
     return with_prev.where(F.col("prev_day").isNotNull()).withColumn("change", change).where(
         F.abs(F.col("change")) > threshold
     )
+
+
+# ---- DuckDB statements of what each market report returns, over the raw tables ---------------
+
+MONTHLY_PRICE_STATS_SQL = with_tables("""
+SELECT code, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, count(*) AS days_priced,
+       min(price_usd) AS min_price, max(price_usd) AS max_price, avg(price_usd) AS avg_price,
+       arg_max(price_usd, date) AS last_price
+FROM daily_prices WHERE price_usd IS NOT NULL GROUP BY ALL""")
+
+_RETURNS = """(
+  SELECT a.code, a.date, a.price_usd, b.price_usd AS prev_price, a.price_usd / b.price_usd - 1 AS ret
+  FROM daily_prices a JOIN daily_prices b ON a.code = b.code AND b.date = a.date - 1
+  WHERE a.price_usd IS NOT NULL AND a.price_usd <> 0 AND b.price_usd IS NOT NULL AND b.price_usd <> 0
+)"""
+
+DAILY_PRICE_RETURNS_SQL = with_tables(f"SELECT * FROM {_RETURNS}")
+
+MONTHLY_PRICE_VOLATILITY_SQL = with_tables(f"""
+SELECT code, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, count(*) AS n,
+       stddev_samp(ln(price_usd / prev_price)) AS volatility
+FROM {_RETURNS} WHERE price_usd > 0 AND prev_price > 0 GROUP BY ALL HAVING count(*) >= 2""")
+
+STALE_PRICES_SQL = with_tables("""
+SELECT code, max(day) AS last_quote_day, arg_max(price_usd, day) AS last_price,
+       CAST(DATE '2024-12-31' - max(day) AS INTEGER) AS age_days
+FROM kept_quotes WHERE price_usd IS NOT NULL AND day <= DATE '2024-12-31'
+GROUP BY code HAVING DATE '2024-12-31' - max(day) > 30""")
+
+QUOTE_COVERAGE_SQL = with_tables("""
+SELECT code, min(day) AS first_day, max(day) AS last_day, count(*) AS quote_days,
+       count(*) FILTER (WHERE price_usd IS NULL) AS null_price_days,
+       CASE WHEN count(*) > 1 THEN (max(day) - min(day)) / (count(*) - 1) END AS mean_gap_days
+FROM kept_quotes GROUP BY code""")
+
+PRICE_CORRECTIONS_SQL = with_tables("""
+SELECT code, day, count(*) AS quotes,
+       arg_min(price_usd, (timestamp, quote_id, price_usd IS NULL, price_usd)) AS first_price,
+       arg_max(price_usd, (timestamp, quote_id, price_usd IS NOT NULL, price_usd)) AS kept_price
+FROM (SELECT DISTINCT code, CAST(quote_time AS DATE) AS day, timestamp, quote_id, price_usd FROM usable_quotes)
+GROUP BY code, day HAVING count(*) >= 2""")
+
+PRICE_JUMP_ALERTS_SQL = with_tables("""
+SELECT * FROM (
+  SELECT code, day, lag(day) OVER w AS prev_day, lag(price_usd) OVER w AS prev_price, price_usd,
+         price_usd / lag(price_usd) OVER w - 1 AS change
+  FROM kept_quotes WHERE price_usd > 0 WINDOW w AS (PARTITION BY code ORDER BY day)
+) WHERE prev_day IS NOT NULL AND abs(change) > 0.5""")

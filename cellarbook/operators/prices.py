@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.parsing import nanos_to_timestamp, quote_code
+from cellarbook.tables_sql import with_tables
 
 DAILY_PRICE_COLUMNS = ["code", "date", "price_usd", "quote_id", "quote_time"]
 INTERVAL_COLUMNS = ["code", "valid_from", "valid_to", "price_usd", "quote_id", "quote_time"]
@@ -116,3 +117,32 @@ def daily_prices_with_restore_gap(raw_quotes: DataFrame) -> DataFrame:
     # The set of covered dates is bounded by the calendar, not by the number of products.
     covered_dates = covering.select("date").distinct()
     return covering.unionByName(last.join(covered_dates, "date", "left_anti"))
+
+
+# ---- DuckDB statements of what each price table holds, over the raw tables -------------------
+
+LATEST_QUOTES_SQL = with_tables("""
+SELECT code, day AS date, price_usd, quote_id, quote_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY code ORDER BY day DESC) AS rn FROM kept_quotes
+) WHERE rn = 1""")
+
+DAILY_PRICES_THROUGH_SQL = with_tables("""
+SELECT code, CAST(unnest(generate_series(valid_from, valid_to, INTERVAL 1 DAY)) AS DATE) AS date,
+       price_usd, quote_id, quote_time
+FROM (SELECT code, day AS valid_from,
+             coalesce(CAST(lead(day) OVER (PARTITION BY code ORDER BY day) - 1 AS DATE),
+                      greatest(day, DATE '2024-12-31')) AS valid_to,
+             price_usd, quote_id, quote_time FROM kept_quotes)""")
+
+DAILY_PRICES_REFERENCE_GAP_SQL = with_tables(extra="""
+marked AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY code ORDER BY valid_from) IS NULL AS is_last FROM quote_intervals
+),
+covering AS (
+  SELECT code, CAST(unnest(generate_series(valid_from, valid_to, INTERVAL 1 DAY)) AS DATE) AS date,
+         price_usd, quote_id, quote_time FROM marked WHERE NOT is_last
+)""", select="""
+SELECT * FROM covering
+UNION ALL
+SELECT code, valid_from AS date, price_usd, quote_id, quote_time FROM marked m
+WHERE is_last AND NOT EXISTS (SELECT 1 FROM covering c WHERE c.date = m.valid_from)""")

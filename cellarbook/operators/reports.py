@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.calendar import iso_week, iso_week_window, iso_year
 from cellarbook.functions.money import gross_amount, is_sale, signed_amount, to_double
 from cellarbook.operators.ordering import running_total
+from cellarbook.tables_sql import with_tables
 
 
 def with_calendar(fact: DataFrame) -> DataFrame:
@@ -235,3 +236,108 @@ def rolling_volume_28_days(daily_volume: DataFrame, days: int = 28) -> DataFrame
         F.sum("day_units").over(trailing).alias("units_28d"),
         F.count(F.lit(1)).over(trailing).alias("days_traded_28d"),
     )
+
+
+
+# ---- DuckDB statements of what each report returns, over the raw tables ----------------------
+
+_AMOUNT = "CAST(units AS DECIMAL(10,0)) * CAST(price_usd AS DECIMAL(18,6))"
+_SIGNED = f"CASE WHEN transaction_type = 'sell' THEN {_AMOUNT} ELSE -({_AMOUNT}) END"
+_FACT_CAL = """(SELECT *, CAST(year(date) AS INTEGER) AS t_year, CAST(quarter(date) AS INTEGER) AS t_quarter,
+                CAST(month(date) AS INTEGER) AS t_month FROM trade_fact)"""
+
+
+def _leaders_sql(group: str, partition: str) -> str:
+    calendar = "t_year AS year, t_quarter AS quarter" if "quarter" in group else "t_year AS year"
+    return with_tables(f"""
+SELECT {group}, volume FROM (
+  SELECT *, rank() OVER (PARTITION BY {partition} ORDER BY volume DESC NULLS LAST) AS rk
+  FROM (
+    SELECT {group}, CAST(sum(units) AS BIGINT) AS volume
+    FROM (SELECT code, region_name, {calendar}, units FROM {_FACT_CAL})
+    GROUP BY {group}
+  )
+) WHERE rk = 1""")
+
+
+VOLUME_LEADERS_QUARTERLY_SQL = _leaders_sql("code, region_name, year, quarter", "code, year, quarter")
+VOLUME_LEADERS_YEARLY_SQL = _leaders_sql("code, region_name, year", "code, year")
+VOLUME_LEADERS_BY_REGION_SQL = _leaders_sql("code, region_name, year", "region_name, year")
+
+BRAND_CASH_FLOW_SQL = with_tables(f"""
+SELECT brand_name, CAST(sum({_SIGNED}) AS DOUBLE) AS total_profit FROM trade_fact GROUP BY brand_name""")
+
+TOP_BRANDS_FIRST_21_WEEKS_SQL = with_tables(f"""
+SELECT brand_name, CAST(sum({_SIGNED}) AS DOUBLE) AS total_profit FROM trade_fact
+WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-05-26'
+GROUP BY brand_name ORDER BY total_profit DESC NULLS LAST, brand_name ASC NULLS LAST LIMIT 2""")
+
+BRAND_CASH_FLOW_WEEKLY_SQL = with_tables(f"""
+SELECT brand_name, CAST(isoyear(date) AS INTEGER) AS iso_year, CAST(week(date) AS INTEGER) AS iso_week,
+       CAST(sum({_SIGNED}) AS DOUBLE) AS total_profit, count(*) AS trades
+FROM trade_fact GROUP BY ALL""")
+
+CUMULATIVE_BRAND_CASH_FLOW_SQL = with_tables(f"""
+SELECT brand_name, date, CAST(day_profit AS DOUBLE) AS day_profit,
+       CAST(sum(day_profit) OVER (PARTITION BY brand_name ORDER BY date) AS DOUBLE) AS running_profit
+FROM (SELECT brand_name, date, coalesce(sum({_SIGNED}), 0) AS day_profit FROM trade_fact GROUP BY ALL)""")
+
+VOLUME_BY_COUNTRY_MONTH_SQL = with_tables(f"""
+SELECT country_name, t_year AS year, t_month AS month,
+       CAST(coalesce(sum(units) FILTER (WHERE transaction_type IS DISTINCT FROM 'sell'), 0) AS BIGINT) AS bought_units,
+       CAST(coalesce(sum(units) FILTER (WHERE transaction_type = 'sell'), 0) AS BIGINT) AS sold_units,
+       count(*) AS trades
+FROM {_FACT_CAL} GROUP BY country_name, t_year, t_month""")
+
+VOLUME_BY_CATEGORY_QUARTER_SQL = with_tables(f"""
+SELECT product_category_name, t_year AS year, t_quarter AS quarter, CAST(sum(units) AS BIGINT) AS volume,
+       CAST(sum({_AMOUNT}) AS DOUBLE) AS gross_value
+FROM {_FACT_CAL} GROUP BY product_category_name, t_year, t_quarter""")
+
+DAILY_TRADE_VOLUME_SQL = with_tables("""
+SELECT code, date, count(*) AS trades,
+       CAST(coalesce(sum(units) FILTER (WHERE transaction_type IS DISTINCT FROM 'sell'), 0) AS BIGINT) AS bought_units,
+       CAST(coalesce(sum(units) FILTER (WHERE transaction_type = 'sell'), 0) AS BIGINT) AS sold_units,
+       max(price_usd) AS price_usd
+FROM trade_fact GROUP BY code, date""")
+
+TRADE_VALUE_BY_REGION_YEAR_SQL = with_tables(f"""
+SELECT region_name, t_year AS year,
+       CAST(coalesce(sum({_AMOUNT}) FILTER (WHERE transaction_type IS DISTINCT FROM 'sell'), 0) AS DOUBLE) AS purchase_value,
+       CAST(coalesce(sum({_AMOUNT}) FILTER (WHERE transaction_type = 'sell'), 0) AS DOUBLE) AS sales_value
+FROM {_FACT_CAL} WHERE units IS NOT NULL GROUP BY region_name, t_year""")
+
+VWAP_BY_PRODUCT_QUARTER_SQL = with_tables(f"""
+SELECT code, t_year AS year, t_quarter AS quarter, CAST(sum(units) AS BIGINT) AS volume,
+       CASE WHEN sum(units) <> 0 THEN CAST(sum({_AMOUNT}) AS DOUBLE) / sum(units) END AS vwap
+FROM {_FACT_CAL} WHERE units IS NOT NULL GROUP BY code, t_year, t_quarter""")
+
+BRAND_MARKET_SHARE_QUARTERLY_SQL = with_tables(f"""
+SELECT product_category_name, brand_name, year, quarter, volume,
+       CASE WHEN sum(volume) OVER w <> 0 THEN volume / sum(volume) OVER w END AS share
+FROM (SELECT product_category_name, brand_name, t_year AS year, t_quarter AS quarter,
+             CAST(sum(units) AS BIGINT) AS volume
+      FROM {_FACT_CAL} WHERE units IS NOT NULL GROUP BY ALL)
+WINDOW w AS (PARTITION BY product_category_name, year, quarter)""")
+
+TOP_PRODUCTS_PER_REGION_SQL = with_tables(f"""
+SELECT region_name, year, rank, code, volume FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY region_name, year ORDER BY volume DESC, code ASC NULLS LAST) AS INTEGER) AS rank
+  FROM (SELECT region_name, t_year AS year, code, CAST(sum(units) AS BIGINT) AS volume
+        FROM {_FACT_CAL} GROUP BY ALL HAVING sum(units) IS NOT NULL)
+) WHERE rank <= 5""")
+
+PRODUCT_VOLUME_SHARE_SQL = with_tables("""
+SELECT code, volume, CASE WHEN total <> 0 THEN volume / total END AS share,
+       CASE WHEN total <> 0 THEN sum(volume) OVER (ORDER BY volume DESC, code ASC NULLS LAST
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / total END
+         AS cumulative_share
+FROM (SELECT code, CAST(sum(units) AS BIGINT) AS volume, sum(sum(units)) OVER () AS total
+      FROM trade_fact GROUP BY code HAVING sum(units) IS NOT NULL)""")
+
+ROLLING_VOLUME_28_DAYS_SQL = with_tables("""
+SELECT a.code, a.date, a.day_units, CAST(sum(b.day_units) AS BIGINT) AS units_28d, count(*) AS days_traded_28d
+FROM (SELECT code, date, CAST(coalesce(sum(units), 0) AS BIGINT) AS day_units FROM trade_fact GROUP BY ALL) a
+JOIN (SELECT code, date, CAST(coalesce(sum(units), 0) AS BIGINT) AS day_units FROM trade_fact GROUP BY ALL) b
+  ON a.code = b.code AND b.date BETWEEN a.date - 27 AND a.date
+GROUP BY a.code, a.date, a.day_units""")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.parsing import order_fields
+from cellarbook.tables_sql import with_tables
 
 CLEAN_LOG_COLUMNS = [
     "trace_id", "timestamp", "message_type", "details",
@@ -144,3 +145,37 @@ def trace_time_repair_audit(typed_logs: DataFrame) -> DataFrame:
         (F.unix_seconds("repaired_time") - F.unix_seconds("order_time")).alias("shift_seconds"),
         (F.to_date("repaired_time") != F.to_date("order_time")).alias("day_changed"),
     )
+
+
+# ---- DuckDB statements of what each trace report returns, over the raw tables ----------------
+
+MULTI_ORDER_TRACES_SQL = with_tables("""
+SELECT trace_id, count(DISTINCT (transaction_type, code, units)) AS orders, count(*) AS lines
+FROM parsed_orders WHERE trace_id IS NOT NULL GROUP BY trace_id
+HAVING count(DISTINCT (transaction_type, code, units)) >= 2""")
+
+ORDER_OUTCOMES_DAILY_SQL = with_tables("""
+SELECT date, count(*) AS traces, count(*) FILTER (WHERE done) AS completed,
+       count(*) FILTER (WHERE NOT done AND failed) AS failed,
+       count(*) FILTER (WHERE NOT done AND NOT failed) AS pending,
+       count(*) FILTER (WHERE done) / count(*) AS completion_rate
+FROM (SELECT trace_id, max(date) AS date, bool_or(details = 'COMPLETED') IS TRUE AS done,
+             bool_or(details IN ('FAILED', 'CANCELLED', 'REJECTED')) IS TRUE AS failed
+      FROM clean_logs GROUP BY trace_id)
+GROUP BY date""")
+
+ORDER_COMPLETION_LATENCY_SQL = with_tables("""
+SELECT trace_id, order_time, completed_time,
+       CAST(epoch(completed_time) - epoch(order_time) AS BIGINT) AS latency_seconds
+FROM (SELECT trace_id, min(timestamp) FILTER (WHERE message_type = 'ORDER') AS order_time,
+             min(timestamp) FILTER (WHERE details = 'COMPLETED') AS completed_time
+      FROM typed_logs WHERE trace_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY trace_id)
+WHERE order_time IS NOT NULL AND completed_time IS NOT NULL""")
+
+TRACE_TIME_REPAIR_AUDIT_SQL = with_tables("""
+SELECT o.trace_id, o.order_time, r.repaired_time,
+       CAST(epoch(r.repaired_time) - epoch(o.order_time) AS BIGINT) AS shift_seconds,
+       CAST(r.repaired_time AS DATE) <> CAST(o.order_time AS DATE) AS day_changed
+FROM (SELECT trace_id, min(timestamp) AS order_time FROM typed_logs
+      WHERE message_type = 'ORDER' AND trace_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY trace_id) o
+JOIN (SELECT DISTINCT trace_id, timestamp AS repaired_time FROM clean_logs) r ON o.trace_id = r.trace_id""")

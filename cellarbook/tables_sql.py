@@ -128,9 +128,13 @@ trade_fact AS (
 ALL_TABLES = [TYPED_LOGS, PARSED_ORDERS, CLEAN_LOGS, CATALOG, KEPT_QUOTES, TRADE_FACT]
 
 
-def with_tables(select: str) -> str:
-    """All derived-table CTEs followed by ``select``; DuckDB only evaluates the CTEs it uses."""
-    return "WITH " + ",".join(ALL_TABLES) + "\n" + select
+def with_tables(select: str, extra: str = "") -> str:
+    """All derived-table CTEs, then ``extra`` CTEs if any, then ``select``.
+
+    DuckDB only evaluates the CTEs that the statement uses.
+    """
+    ctes = ALL_TABLES + ([extra] if extra else [])
+    return "WITH " + ",".join(ctes) + "\n" + select
 
 
 TYPED_LOGS_SQL = with_tables(
