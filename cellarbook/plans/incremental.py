@@ -32,12 +32,14 @@ from cellarbook.functions.parsing import landing_day
 from cellarbook.operators import traces
 from cellarbook.operators.facts import TRADE_FACT_COLUMNS, trade_fact
 from cellarbook.operators.traces import CLEAN_LOG_COLUMNS
-from cellarbook.plans.publish import exists
+from cellarbook.plans.publish import exists, publish_parquet
 from cellarbook.session import run_dir, use_utc
 from cellarbook.sources.logs import parse_log_lines
 from cellarbook.sources.tables import read_log_lines
 
-DEFAULT_BUCKETS = 64
+# Trace buckets: each batch rewrites the buckets it touches, so more buckets mean smaller rewrites
+# on a cluster and more, smaller files on a single machine.
+DEFAULT_BUCKETS = 16
 
 
 def trace_bucket(trace_id: F.Column, buckets: int) -> F.Column:
@@ -51,16 +53,23 @@ class TraceStore:
                  buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.flat_skus = flat_skus
-        self.daily = daily
         self.buckets = buckets
+        # The catalog and daily prices are fixed for the store's life: store them once, so no
+        # batch recomputes them and a restart reads the same ones.
+        self.flat_skus = self._fixed(flat_skus, "flat_skus")
+        self.daily = self._fixed(daily, "daily_prices")
+
+    def _fixed(self, df: DataFrame, name: str) -> DataFrame:
+        publish_parquet(self.spark, df, self._path(name))
+        return self.spark.read.parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _write(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
+        # Cluster rows by partition first, so each partition folder gets one file per batch.
         (
-            df.write.mode("overwrite")
+            df.repartition(*partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self._path(name))
@@ -108,7 +117,8 @@ class TraceStore:
         self._write(touched.withColumn("batch", F.lit(batch)), "versions", ["batch"])
         files = fresh.select("source_file").distinct().withColumn("batch", F.lit(batch))
         self._write(files, "ingested", ["batch"])
-        self._write(self.spark.range(1).select(F.lit(batch).alias("batch")), "done", ["batch"])
+        finished = self.spark.range(1).select(F.current_timestamp().alias("finished_at"), F.lit(batch).alias("batch"))
+        self._write(finished, "done", ["batch"])
 
     def _current(self, name: str, before: int | None = None) -> DataFrame:
         versions = self.spark.read.parquet(self._path("versions"))

@@ -3,8 +3,8 @@
 A line counts only when its file's landing day is at most ``max_delay_days`` after the line's own
 day. The day is the event time: with a watermark of ``max_delay_days + 1`` days behind the latest
 day seen, a day's row is emitted once, in append mode, when no counted line can still arrive, and
-its aggregation state is dropped. Re-delivered lines are removed with a deduplication whose state
-is bounded by the same watermark on the landing day.
+its aggregation state is dropped. Re-delivered lines are removed by a deduplication bounded by
+the same watermark.
 """
 
 from __future__ import annotations
@@ -15,29 +15,39 @@ from pyspark.sql import functions as F
 from cellarbook.functions.parsing import landing_day
 from cellarbook.operators.traces import with_order_fields
 from cellarbook.sources.logs import parse_log_lines
+from cellarbook.tables_sql import with_tables
 
 MAX_DELAY_DAYS = 2
 
 
 def order_units_with_lateness(lines: DataFrame, max_delay_days: int = MAX_DELAY_DAYS) -> DataFrame:
-    """Streaming (or batch) daily orders and units per product; columns code, day, orders, units."""
-    landed = lines.withColumn("_landed", landing_day(F.col("source_file")).cast("timestamp"))
-    unique = landed.withWatermark("_landed", f"{max_delay_days + 1} days").dropDuplicatesWithinWatermark(
-        ["source_file", "line_no"]
-    )
-    typed = parse_log_lines(unique.select("source_file", "line_no", "line")).withColumn(
-        "_landed", landing_day(F.col("source_file"))
-    )
+    """Streaming (or batch) daily orders and units per product; columns code, day, orders, units.
+
+    One watermark, on the order day, bounds both stateful steps: copies of a line share its file
+    and so its day, so deduplication state can expire with the day's aggregation state.
+    """
+    typed = parse_log_lines(lines)
     orders = with_order_fields(typed.where(F.col("message_type") == "ORDER")).where(
         F.col("timestamp").isNotNull() & F.col("code").isNotNull()
     )
     counted = orders.withColumn("day", F.to_date("timestamp")).where(
-        F.col("_landed") <= F.date_add("day", max_delay_days)
+        landing_day(F.col("source_file")) <= F.date_add("day", max_delay_days)
     )
     return (
         counted.withColumn("_day_time", F.col("day").cast("timestamp"))
         .withWatermark("_day_time", f"{max_delay_days + 1} days")
+        .dropDuplicatesWithinWatermark(["source_file", "line_no"])
         .groupBy("code", "_day_time")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"))
         .select("code", F.to_date("_day_time").alias("day"), "orders", "units")
     )
+
+
+# DuckDB statement of the stream's final result, over the raw tables.
+ORDER_UNITS_WITH_LATENESS_SQL = with_tables(r"""
+SELECT code, day, count(*) AS orders, CAST(sum(units) AS BIGINT) AS units FROM (
+  SELECT o.code, CAST(o.timestamp AS DATE) AS day, o.units,
+         CAST(strptime(regexp_extract(o.source_file, 'logs/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '%Y/%m/%d') AS DATE) AS landed
+  FROM (SELECT DISTINCT source_file, line_no, trace_id, timestamp, transaction_type, code, units FROM parsed_orders) o
+  WHERE o.timestamp IS NOT NULL AND o.code IS NOT NULL
+) WHERE landed <= day + 2 GROUP BY code, day""")

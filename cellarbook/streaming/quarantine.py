@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarbook.functions.parsing import landing_day
-from cellarbook.operators.quality import classify_log_lines
+from cellarbook.operators.quality import QUARANTINE_LOG_LINES_SQL, classify_log_lines
 
 DEDUP_HORIZON = "30 days"
 
@@ -46,3 +46,9 @@ def start_log_quarantine(lines: DataFrame, quarantine: str, usable: str, checkpo
         .trigger(availableNow=True)
         .start()
     )
+
+
+# DuckDB statement of the stream's final result: each landed line once, with its reason.
+STREAM_QUARANTINE_LOG_LINES_SQL = QUARANTINE_LOG_LINES_SQL.replace(
+    "FROM log_lines", "FROM (SELECT DISTINCT source_file, line_no, line FROM log_lines)"
+)
