@@ -165,8 +165,8 @@ FROM kept_quotes GROUP BY code""")
 
 PRICE_CORRECTIONS_SQL = with_tables("""
 SELECT code, day, count(*) AS quotes,
-       arg_min(price_usd, (timestamp, quote_id, price_usd IS NULL, price_usd)) AS first_price,
-       arg_max(price_usd, (timestamp, quote_id, price_usd IS NOT NULL, price_usd)) AS kept_price
+       arg_min_null(price_usd, (timestamp, quote_id, price_usd IS NULL, price_usd)) AS first_price,
+       arg_max_null(price_usd, (timestamp, quote_id, price_usd IS NOT NULL, price_usd)) AS kept_price
 FROM (SELECT DISTINCT code, CAST(quote_time AS DATE) AS day, timestamp, quote_id, price_usd FROM usable_quotes)
 GROUP BY code, day HAVING count(*) >= 2""")
 
