@@ -1,6 +1,6 @@
 """Approximate aggregates for dashboards over the full log.
 
-All of them are single-pass mergeable sketches that Spark combines map-side: HyperLogLog++ for
+All of them are single-pass mergeable sketches that Spark combines map-side: DataSketches HLL for
 distinct counts and Greenwald-Khanna summaries for percentiles. Their memory per group is fixed by
 the requested accuracy, not by the group's size, so a hot group costs no more than a cold one.
 """
@@ -10,17 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps daily errors well under 5%.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch (2^14 buckets): about 0.8% relative error on large days, so a
+# 5% bound is six standard errors; small days are counted exactly in the sketch's list mode.
+DISTINCT_LG_K = 14
 # Percentile accuracy: rank error at most 1/accuracy of the group size.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct_traces_daily(typed_logs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct trace ids per UTC day of the line's own time."""
+def daily_trace_sketches(typed_logs: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """One distinct-trace sketch per UTC day; sketches of several days merge with hll_union_agg."""
     timed = typed_logs.where(F.col("timestamp").isNotNull() & F.col("trace_id").isNotNull())
     return timed.groupBy(F.to_date("timestamp").alias("day")).agg(
-        F.approx_count_distinct("trace_id", rsd).cast("double").alias("est_traces")
+        F.hll_sketch_agg("trace_id", lg_k).alias("sketch")
+    )
+
+
+def approx_distinct_traces_daily(typed_logs: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct trace ids per UTC day of the line's own time."""
+    return daily_trace_sketches(typed_logs, lg_k).select(
+        "day", F.hll_sketch_estimate("sketch").cast("double").alias("est_traces")
     )
 
 
