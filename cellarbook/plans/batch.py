@@ -9,6 +9,7 @@ output. Any failure propagates to the caller.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,18 +111,39 @@ def partitioned_fact_export(spark: SparkSession, base: str) -> DataFrame:
 def backfill_dates(spark: SparkSession, fact: DataFrame, path: str, date_from: dt.date, date_to: dt.date) -> DataFrame:
     """Replace the stored rows of dates ``date_from`` to ``date_to`` with those of ``fact``.
 
-    The stored table is partitioned by date and written with dynamic partition overwrite, so only
-    the dates in range that have rows are rewritten and all other dates stay untouched. Returns
-    the new rows of the range.
+    The stored table at ``path`` is partitioned by date. It is registered as an external catalog
+    table for the duration of the call, so the replacement is Spark's own partition overwrite:
+    dates in range that have new rows are overwritten dynamically, and stored dates in range that
+    no longer have any are overwritten with no rows. Dates outside the range are never touched.
+    Returns the new rows of the range.
     """
-    in_range = fact.where(F.col("date").between(F.lit(date_from), F.lit(date_to)))
-    (
-        in_range.repartition("date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
+    in_range = fact.where(F.col("date").between(F.lit(date_from), F.lit(date_to))).select(*TRADE_FACT_COLUMNS)
+    table = f"cellarbook_backfill_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in in_range.schema.fields)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (date) LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        stored_days = spark.table(table).where(F.col("date").between(F.lit(date_from), F.lit(date_to))).select("date").distinct()
+        emptied = stored_days.join(in_range.select("date").distinct(), "date", "left_anti")
+        mode_key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(mode_key)
+        spark.conf.set(mode_key, "dynamic")
+        try:
+            in_range.repartition("date").write.insertInto(table, overwrite=True)
+        finally:
+            spark.conf.set(mode_key, previous)
+        # One statement per emptied day: at most the number of days in the range.
+        no_rows = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in in_range.schema.fields if f.name != "date"
+        )
+        for row in emptied.collect():
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (date = DATE'{row.date.isoformat()}') "
+                f"SELECT {no_rows} WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     return in_range
 
 

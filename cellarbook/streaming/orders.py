@@ -33,10 +33,13 @@ def order_units_with_lateness(lines: DataFrame, max_delay_days: int = MAX_DELAY_
     counted = orders.withColumn("day", F.to_date("timestamp")).where(
         landing_day(F.col("source_file")) <= F.date_add("day", max_delay_days)
     )
+    timed = counted.withColumn("_day_time", F.col("day").cast("timestamp")).withWatermark(
+        "_day_time", f"{max_delay_days + 1} days"
+    )
+    key = ["source_file", "line_no"]
+    unique = timed.dropDuplicatesWithinWatermark(key) if lines.isStreaming else timed.dropDuplicates(key)
     return (
-        counted.withColumn("_day_time", F.col("day").cast("timestamp"))
-        .withWatermark("_day_time", f"{max_delay_days + 1} days")
-        .dropDuplicatesWithinWatermark(["source_file", "line_no"])
+        unique
         .groupBy("code", "_day_time")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"))
         .select("code", F.to_date("_day_time").alias("day"), "orders", "units")
