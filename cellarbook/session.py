@@ -15,9 +15,25 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Joins broadcast a side only when its size measured at run time is below this many bytes.
+RUNTIME_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; day boundaries and log times depend on it."""
+    """Settings every job relies on.
+
+    - The session time zone is UTC: day boundaries and log times depend on it.
+    - Broadcast joins are chosen from sizes measured at run time, never from plan estimates.
+      Estimates are unreliable here: daily prices come from an explode that multiplies the quote
+      rows, which the estimate does not see. Adaptive execution measures each shuffle stage and
+      broadcasts a side only when it is under :data:`RUNTIME_BROADCAST_BYTES`, otherwise keeping
+      the sort-merge join (and splitting skewed partitions).
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(RUNTIME_BROADCAST_BYTES))
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
 
 

@@ -23,8 +23,21 @@ def read_table(spark: SparkSession, base: str, name: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(table_path(base, name))
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin when the scan has fewer splits than the session has cores.
+
+    A log delivered as one file with one row group is read by a single task, and parsing would
+    run on one core. Large inputs arrive as many files and row groups, so for them this is a
+    no-op and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "log_lines", LOG_LINES_SCHEMA)
+    return spread_if_narrow(read_table(spark, base, "log_lines", LOG_LINES_SCHEMA))
 
 
 def read_sku_lines(spark: SparkSession, base: str) -> DataFrame:
