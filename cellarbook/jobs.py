@@ -1,8 +1,9 @@
 """Job entry points: each takes a session and the folder holding the raw input tables.
 
 ``base`` must contain ``log_lines``, ``sku_lines``, ``price_quotes`` and ``opening_stock`` as
-``<name>.parquet``. Every job pins the session to UTC and returns a lazy DataFrame; jobs that
-publish tables write under the session's shared folder (``spark.checkpoint.dir``).
+``<name>.parquet``. Every job prepares the session (UTC, broadcasts chosen from measured sizes)
+and returns a lazy DataFrame; jobs that publish tables write under the session's shared folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -15,11 +16,10 @@ from cellarbook.operators import approx, fifo, forecast, inventory, market, pric
 from cellarbook.operators.catalog import flatten_catalog
 from cellarbook.operators.facts import trade_fact, unpriced_trades as _unpriced_trades
 from cellarbook.operators.resolution import catalog_entity_resolution as _entity_resolution
-from cellarbook.session import use_utc
+from cellarbook.session import prepare_session
 from cellarbook.sources.catalog import ingest_sku_catalog as _ingest_catalog
-from cellarbook.sources.logs import ingest_trade_logs as _ingest_logs
+from cellarbook.sources.logs import dedup_redelivered, ingest_trade_logs as _ingest_logs
 from cellarbook.sources.quotes import ingest_price_quotes as _ingest_quotes
-from cellarbook.sources.logs import dedup_redelivered
 from cellarbook.sources.tables import read_log_lines, read_opening_stock, read_price_quotes, read_sku_lines
 
 
@@ -27,17 +27,17 @@ from cellarbook.sources.tables import read_log_lines, read_opening_stock, read_p
 
 def ingest_trade_logs(spark: SparkSession, base: str) -> DataFrame:
     """Typed log rows, one per raw line."""
-    return _ingest_logs(use_utc(spark), base)
+    return _ingest_logs(prepare_session(spark), base)
 
 
 def ingest_sku_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Parsed nested catalog rows, one per raw line."""
-    return _ingest_catalog(use_utc(spark), base)
+    return _ingest_catalog(prepare_session(spark), base)
 
 
 def ingest_price_quotes(spark: SparkSession, base: str) -> DataFrame:
     """Quotes with nanosecond times as bigint, without the exporter's index column."""
-    return _ingest_quotes(use_utc(spark), base)
+    return _ingest_quotes(prepare_session(spark), base)
 
 
 # ---- cleaned tables ---------------------------------------------------------------------------
@@ -237,27 +237,27 @@ def malformed_units_report(spark: SparkSession, base: str) -> DataFrame:
 
 def dedup_redelivered_log_lines(spark: SparkSession, base: str) -> DataFrame:
     """One row per (source_file, line_no): re-delivered files count once."""
-    return dedup_redelivered(read_log_lines(use_utc(spark), base))
+    return dedup_redelivered(read_log_lines(prepare_session(spark), base))
 
 
 def log_file_stats(spark: SparkSession, base: str) -> DataFrame:
-    return quality.log_file_stats(read_log_lines(use_utc(spark), base))
+    return quality.log_file_stats(read_log_lines(prepare_session(spark), base))
 
 
 def late_arriving_lines(spark: SparkSession, base: str) -> DataFrame:
-    return quality.late_arriving_lines(read_log_lines(use_utc(spark), base))
+    return quality.late_arriving_lines(read_log_lines(prepare_session(spark), base))
 
 
 def quarantine_log_lines(spark: SparkSession, base: str) -> DataFrame:
-    return quality.quarantine_log_lines(read_log_lines(use_utc(spark), base))
+    return quality.quarantine_log_lines(read_log_lines(prepare_session(spark), base))
 
 
 def quarantine_catalog_lines(spark: SparkSession, base: str) -> DataFrame:
-    return quality.quarantine_catalog_lines(read_sku_lines(use_utc(spark), base))
+    return quality.quarantine_catalog_lines(read_sku_lines(prepare_session(spark), base))
 
 
 def quarantine_price_quotes(spark: SparkSession, base: str) -> DataFrame:
-    return quality.quarantine_price_quotes(read_price_quotes(use_utc(spark), base))
+    return quality.quarantine_price_quotes(read_price_quotes(prepare_session(spark), base))
 
 
 def duplicate_catalog_codes(spark: SparkSession, base: str) -> DataFrame:
@@ -268,6 +268,11 @@ def brand_name_variants(spark: SparkSession, base: str) -> DataFrame:
     return quality.brand_name_variants(flatten_sku_catalog(spark, base))
 
 
+def brand_cash_flow_normalized(spark: SparkSession, base: str) -> DataFrame:
+    """Brand cash flow with brand-name variants merged under their normalised name."""
+    return quality.brand_cash_flow_normalized(build_trade_fact(spark, base), flatten_sku_catalog(spark, base))
+
+
 def stock_without_catalog(spark: SparkSession, base: str) -> DataFrame:
     return quality.stock_without_catalog(read_opening_stock(spark, base), flatten_sku_catalog(spark, base))
 

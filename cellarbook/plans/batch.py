@@ -19,10 +19,11 @@ from cellarbook.operators import prices, reports, traces
 from cellarbook.operators.catalog import flatten_catalog
 from cellarbook.operators.facts import TRADE_FACT_COLUMNS, trade_fact
 from cellarbook.plans.publish import publish_csv_report, publish_parquet
-from cellarbook.session import run_dir, use_utc
-from cellarbook.sources.catalog import ingest_sku_catalog
-from cellarbook.sources.logs import ingest_trade_logs
-from cellarbook.sources.quotes import ingest_price_quotes
+from cellarbook.session import run_dir, prepare_session
+from cellarbook.sources.catalog import parse_catalog_lines
+from cellarbook.sources.logs import parse_log_lines
+from cellarbook.sources.tables import PRICE_QUOTES_SCHEMA, read_log_lines, read_price_quotes, read_sku_lines
+from cellarbook.sources.text import read_catalog_folder, read_log_folder
 
 BATCH_STEPS = [
     "clean_logs", "flat_skus", "daily_prices", "trade_fact",
@@ -34,14 +35,18 @@ class BatchStopped(RuntimeError):
     """Raised when a run is asked to stop after a number of steps."""
 
 
-def run_nightly_batch(spark: SparkSession, base: str, out: str, stop_after: int | None = None) -> DataFrame:
-    """Run the batch from raw inputs under ``base`` into ``out``; return the stored fact rows.
+def run_batch(
+    spark: SparkSession, log_lines: DataFrame, sku_lines: DataFrame, quotes: DataFrame, out: str,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Run the batch from raw input rows into ``out``; return the stored fact rows.
 
-    Steps already published under ``out`` are skipped, so calling this again after a stop resumes
-    where the last run ended. ``stop_after`` stops the run after that many steps have been run or
-    skipped, which is how restarts are exercised.
+    ``log_lines`` are (source_file, line_no, line), ``sku_lines`` are (line) and ``quotes`` are
+    (timestamp, quote_id, price_usd). Steps already published under ``out`` are skipped, so
+    calling this again after a stop resumes where the last run ended. ``stop_after`` stops the run
+    after that many steps have been run or skipped, which is how restarts are exercised.
     """
-    use_utc(spark)
+    prepare_session(spark)
     done = 0
 
     def step(name: str, build) -> None:
@@ -51,9 +56,9 @@ def run_nightly_batch(spark: SparkSession, base: str, out: str, stop_after: int
         build(f"{out}/{name}")
         done += 1
 
-    step("clean_logs", lambda p: publish_parquet(spark, traces.clean_logs(ingest_trade_logs(spark, base)), p))
-    step("flat_skus", lambda p: publish_parquet(spark, flatten_catalog(ingest_sku_catalog(spark, base)), p))
-    step("daily_prices", lambda p: publish_parquet(spark, prices.daily_prices(ingest_price_quotes(spark, base)), p))
+    step("clean_logs", lambda p: publish_parquet(spark, traces.clean_logs(parse_log_lines(log_lines)), p))
+    step("flat_skus", lambda p: publish_parquet(spark, flatten_catalog(parse_catalog_lines(sku_lines)), p))
+    step("daily_prices", lambda p: publish_parquet(spark, prices.daily_prices(quotes), p))
     step("trade_fact", lambda p: publish_parquet(spark, trade_fact(
         spark.read.parquet(f"{out}/clean_logs"),
         spark.read.parquet(f"{out}/flat_skus"),
@@ -69,6 +74,22 @@ def run_nightly_batch(spark: SparkSession, base: str, out: str, stop_after: int
     return spark.read.parquet(f"{out}/trade_fact").select(*TRADE_FACT_COLUMNS)
 
 
+def run_nightly_batch(spark: SparkSession, base: str, out: str, stop_after: int | None = None) -> DataFrame:
+    """The batch over the raw Parquet tables under ``base``."""
+    return run_batch(
+        spark, read_log_lines(spark, base), read_sku_lines(spark, base), read_price_quotes(spark, base),
+        out, stop_after,
+    )
+
+
+def run_batch_from_files(spark: SparkSession, logs: str, skus: str, quotes: str, out: str) -> DataFrame:
+    """The batch over delivered files: log text files, JSON Lines catalog files, quote Parquet."""
+    return run_batch(
+        spark, read_log_folder(spark, logs), read_catalog_folder(spark, skus),
+        spark.read.schema(PRICE_QUOTES_SCHEMA).parquet(quotes), out,
+    )
+
+
 def nightly_trade_batch(spark: SparkSession, base: str) -> DataFrame:
     """The whole batch into a new folder under the shared folder; returns the fact rows."""
     return run_nightly_batch(spark, base, run_dir(spark, "nightly_trade_batch"))
@@ -103,7 +124,7 @@ def export_partitioned_fact(spark: SparkSession, fact: DataFrame, path: str) ->
 
 
 def partitioned_fact_export(spark: SparkSession, base: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     out = run_dir(spark, "partitioned_fact_export")
     return export_partitioned_fact(spark, jobs.build_trade_fact(spark, base), f"{out}/trade_fact")
 
@@ -152,7 +173,7 @@ def backfill_trade_fact_dates(
     date_from: dt.date = dt.date(2024, 1, 1), date_to: dt.date = dt.date(2024, 3, 31),
 ) -> DataFrame:
     """Store the fact table by date, then rebuild one range of dates from the inputs."""
-    use_utc(spark)
+    prepare_session(spark)
     path = f"{run_dir(spark, 'backfill_trade_fact_dates')}/trade_fact"
     jobs.build_trade_fact(spark, base).repartition("date").write.partitionBy("date").parquet(path)
     backfill_dates(spark, jobs.build_trade_fact(spark, base), path, date_from, date_to)

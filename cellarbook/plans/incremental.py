@@ -33,7 +33,7 @@ from cellarbook.operators import traces
 from cellarbook.operators.facts import TRADE_FACT_COLUMNS, trade_fact
 from cellarbook.operators.traces import CLEAN_LOG_COLUMNS
 from cellarbook.plans.publish import exists, publish_parquet
-from cellarbook.session import run_dir, use_utc
+from cellarbook.session import run_dir, prepare_session
 from cellarbook.sources.logs import parse_log_lines
 from cellarbook.sources.tables import read_log_lines
 
@@ -87,7 +87,14 @@ class TraceStore:
 
     def apply(self, lines: DataFrame, batch: int) -> None:
         """Apply one batch of raw lines (source_file, line_no, line) as batch number ``batch``."""
-        fresh = self.new_lines(lines)
+        # The batch's new lines feed two writes; keep them for the batch instead of rereading.
+        fresh = self.new_lines(lines).persist()
+        try:
+            self._apply(fresh, batch)
+        finally:
+            fresh.unpersist()
+
+    def _apply(self, fresh: DataFrame, batch: int) -> None:
         typed = parse_log_lines(fresh).where(F.col("trace_id").isNotNull())
         landed = typed.withColumns(
             {"bucket": trace_bucket(F.col("trace_id"), self.buckets), "batch": F.lit(batch)}
@@ -174,7 +181,7 @@ def incremental_trade_fact(spark: SparkSession, base: str, batch_days: int = 30)
 
     Batches span ``batch_days`` landing days each; the final rows do not depend on the span.
     """
-    use_utc(spark)
+    prepare_session(spark)
     root = run_dir(spark, "incremental_trade_fact")
     flat = jobs.flatten_sku_catalog(spark, base)
     daily = jobs.build_daily_prices(spark, base)

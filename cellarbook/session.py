@@ -1,7 +1,8 @@
 """Session settings and shared storage locations.
 
 All operators assume a UTC session time zone: log times are UTC wall-clock times and days are UTC
-days. Job entry points call :func:`use_utc` before building plans.
+days. Job entry points call :func:`prepare_session` before building plans, which also makes join
+strategies depend on measured sizes only.
 
 Intermediate and published tables go to the shared folder the cluster names in
 ``spark.checkpoint.dir``. Only a local session may fall back to a fresh temporary folder.
@@ -19,7 +20,7 @@ from pyspark.sql import SparkSession
 RUNTIME_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
+def prepare_session(spark: SparkSession) -> SparkSession:
     """Settings every job relies on.
 
     - The session time zone is UTC: day boundaries and log times depend on it.

@@ -96,3 +96,43 @@ def test_incremental_by_day_equals_full_build(spark, ledger, fact_rows, tmp_path
     store = incremental_fact_by_landing_day(spark, again, flat, daily, root, batch_days=1)
     assert bag(store.trade_fact().collect()) == fact_rows
     assert bag(store.clean_logs().collect()) == bag(jobs.clean_trade_logs(spark, ledger).collect())
+
+
+def test_batch_from_delivered_files(spark, ledger, fact_rows, tmp_path):
+    """Log text files and JSON Lines files read back to the same rows and the same fact table."""
+    logs, skus = tmp_path / "logs_in", tmp_path / "skus_in"
+    by_file = {}
+    for source_file, line_no, line in golden.log_rows():
+        by_file.setdefault(source_file, []).append((line_no, line))
+    for source_file, rows in by_file.items():
+        target = logs / source_file
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("".join(line + "\n" for _, line in sorted(rows)))
+    skus.mkdir()
+    (skus / "catalog.jsonl").write_text("\n".join(golden.SKU_LINES) + "\n")
+    from cellarbook.sources.text import read_catalog_folder, read_log_folder
+    from cellarbook.plans.batch import run_batch_from_files
+
+    renumbered = []
+    for source_file, rows in by_file.items():
+        renumbered += [(source_file, i, line) for i, (_, line) in enumerate(sorted(rows), start=1)]
+    assert bag(read_log_folder(spark, str(logs)).collect()) == bag(renumbered)
+    assert bag(read_catalog_folder(spark, str(skus)).collect()) == bag((l,) for l in golden.SKU_LINES)
+    fact = run_batch_from_files(spark, str(logs), str(skus), f"{ledger}/price_quotes.parquet", str(tmp_path / "out"))
+    assert bag(fact.collect()) == fact_rows
+
+
+def test_ingest_and_quarantine_tables(spark, ledger, tmp_path):
+    from cellarbook.plans.ingest import ingest_to_parquet, quarantine_inputs
+
+    out = str(tmp_path / "ingest")
+    ingest_to_parquet(spark, ledger, out)
+    quarantine_inputs(spark, ledger, out)
+    assert bag(spark.read.parquet(f"{out}/typed_logs").collect()) == bag(jobs.ingest_trade_logs(spark, ledger).collect())
+    assert spark.read.parquet(f"{out}/catalog").count() == len(golden.SKU_LINES)
+    assert spark.read.parquet(f"{out}/price_quotes").columns == ["timestamp", "quote_id", "price_usd"]
+    quarantined = spark.read.parquet(f"{out}/log_quarantine")
+    usable = spark.read.parquet(f"{out}/usable_log_lines")
+    assert quarantined.count() + usable.count() == len(golden.log_rows())
+    assert {r.reason for r in quarantined.collect()} == {"no_trace", "long_trace", "bad_order"}
+    assert {r.reason for r in spark.read.parquet(f"{out}/quote_quarantine").collect()} == {"bad_id"}
