@@ -67,7 +67,15 @@ def clean_logs(typed_logs: DataFrame) -> DataFrame:
     without a trace id vanish. Pairs are distinct by construction: messages are distinct per
     trace, orders are distinct per trace and the time is one value per trace.
     """
-    messages = trace_messages(typed_logs)
+    return clean_logs_from_messages(trace_messages(typed_logs))
+
+
+def clean_logs_from_messages(messages: DataFrame) -> DataFrame:
+    """The cleaned trace log from :func:`trace_messages` rows.
+
+    The messages feed three branches (trace times, orders, and the pairing). Given a stored
+    messages table, each branch reads only its columns and the log is parsed once.
+    """
     ordered = trace_orders(messages).join(trace_times(messages), "trace_id")
     return (
         messages.select("trace_id", "message_type", "details")

@@ -26,9 +26,11 @@ from cellarbook.sources.tables import PRICE_QUOTES_SCHEMA, read_log_lines, read_
 from cellarbook.sources.text import read_catalog_folder, read_log_folder
 
 BATCH_STEPS = [
-    "clean_logs", "flat_skus", "daily_prices", "trade_fact",
+    "trace_messages", "clean_logs", "flat_skus", "daily_prices", "trade_fact",
     "volume_leaders_quarterly", "volume_leaders_yearly", "top_brands_first_21_weeks",
 ]
+BATCH_TABLES = ["clean_logs", "flat_skus", "daily_prices", "trade_fact"]
+BATCH_REPORTS = ["volume_leaders_quarterly", "volume_leaders_yearly", "top_brands_first_21_weeks"]
 
 
 class BatchStopped(RuntimeError):
@@ -41,6 +43,9 @@ def run_batch(
 ) -> DataFrame:
     """Run the batch from raw input rows into ``out``; return the stored fact rows.
 
+    Writes the tables clean_logs, flat_skus, daily_prices and trade_fact, the three CSV reports,
+    and the intermediate trace_messages table.
+
     ``log_lines`` are (source_file, line_no, line), ``sku_lines`` are (line) and ``quotes`` are
     (timestamp, quote_id, price_usd). Steps already published under ``out`` are skipped, so
     calling this again after a stop resumes where the last run ended. ``stop_after`` stops the run
@@ -56,7 +61,11 @@ def run_batch(
         build(f"{out}/{name}")
         done += 1
 
-    step("clean_logs", lambda p: publish_parquet(spark, traces.clean_logs(parse_log_lines(log_lines)), p))
+    # Deduplicated messages are stored once, so the log is parsed in one pass and the three
+    # branches of trace cleaning each read only their columns of this much smaller table.
+    step("trace_messages", lambda p: publish_parquet(spark, traces.trace_messages(parse_log_lines(log_lines)), p))
+    step("clean_logs", lambda p: publish_parquet(
+        spark, traces.clean_logs_from_messages(spark.read.parquet(f"{out}/trace_messages")), p))
     step("flat_skus", lambda p: publish_parquet(spark, flatten_catalog(parse_catalog_lines(sku_lines)), p))
     step("daily_prices", lambda p: publish_parquet(spark, prices.daily_prices(quotes), p))
     step("trade_fact", lambda p: publish_parquet(spark, trade_fact(

@@ -17,7 +17,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     collector's lines of one day, a size bounded by the collector's rate. A final line break does
     not make an empty last line.
     """
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     path = F.col("_metadata.file_path")
     # The trailing logs/YYYY/MM/DD/<file> part, wherever the folder itself lives.
     relative = F.regexp_extract(path, r"(logs/[0-9]{4}/[0-9]{2}/[0-9]{2}/[^/]+)$", 1)

@@ -51,4 +51,4 @@ def test_prefix_sum_has_no_single_partition_window_over_rows(spark, sf0001, tmp_
     jobs.build_trade_fact(spark, sf0001).write.parquet(path)
     text = plan(reports.product_volume_share(spark.read.parquet(path)))
     # The only unpartitioned windows run over the per-partition totals, after an aggregation.
-    assert "RangePartitioning" in text and "CartesianProduct" not in text
+    assert "rangepartitioning" in text.lower() and "CartesianProduct" not in text

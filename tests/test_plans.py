@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cellarbook import jobs
 from cellarbook.operators.facts import TRADE_FACT_COLUMNS
-from cellarbook.plans.batch import BATCH_STEPS, BatchStopped, backfill_dates, export_partitioned_fact, run_nightly_batch
+from cellarbook.plans.batch import (
+    BATCH_REPORTS, BATCH_STEPS, BatchStopped, backfill_dates, export_partitioned_fact, run_nightly_batch,
+)
 from cellarbook.plans.incremental import incremental_fact_by_landing_day
 from cellarbook.sources.tables import read_log_lines
 from tests import golden
@@ -38,7 +40,7 @@ def test_nightly_batch_outputs(spark, ledger, fact_rows, tmp_path):
     assert bag(run_nightly_batch(spark, ledger, out).collect()) == fact_rows
     for name in BATCH_STEPS:
         assert os.path.exists(f"{out}/{name}/_SUCCESS")
-    for report in BATCH_STEPS[4:]:
+    for report in BATCH_REPORTS:
         files = _csv_files(f"{out}/{report}")
         assert len(files) == 1 and open(files[0]).readline().strip()
     top = open(_csv_files(f"{out}/top_brands_first_21_weeks")[0]).read().splitlines()
@@ -46,7 +48,7 @@ def test_nightly_batch_outputs(spark, ledger, fact_rows, tmp_path):
     assert bag(run_nightly_batch(spark, ledger, out).collect()) == fact_rows
 
 
-@pytest.mark.parametrize("stop", [0, 1, 3, 4, 6])
+@pytest.mark.parametrize("stop", [0, 1, 2, 4, 5, 7])
 def test_restart_after_any_stop(spark, ledger, fact_rows, tmp_path, stop):
     out = str(tmp_path / "run")
     with pytest.raises(BatchStopped):
@@ -54,7 +56,7 @@ def test_restart_after_any_stop(spark, ledger, fact_rows, tmp_path, stop):
     assert bag(run_nightly_batch(spark, ledger, out).collect()) == fact_rows
     straight = str(tmp_path / "straight")
     run_nightly_batch(spark, ledger, straight)
-    for report in BATCH_STEPS[4:]:
+    for report in BATCH_REPORTS:
         a, b = _csv_files(f"{out}/{report}"), _csv_files(f"{straight}/{report}")
         assert len(a) == 1 and open(a[0]).read() == open(b[0]).read()
 
