@@ -125,7 +125,50 @@ trade_fact AS (
   WHERE p.price_usd IS NOT NULL AND c.date IS NOT NULL
 )"""
 
-ALL_TABLES = [TYPED_LOGS, PARSED_ORDERS, CLEAN_LOGS, CATALOG, KEPT_QUOTES, TRADE_FACT]
+_INT_KINDS = "('UBIGINT', 'BIGINT')"
+_NUMBER_KINDS = "('UBIGINT', 'BIGINT', 'DOUBLE')"
+
+
+def _int(path: str) -> str:
+    return f"CASE WHEN json_type(doc, '{path}') IN {_INT_KINDS} THEN try_cast(json_extract_string(doc, '{path}') AS INTEGER) END"
+
+
+def _text(path: str) -> str:
+    return f"CASE WHEN json_type(doc, '{path}') = 'VARCHAR' THEN json_extract_string(doc, '{path}') END"
+
+
+def _number(path: str) -> str:
+    return f"CASE WHEN json_type(doc, '{path}') IN {_NUMBER_KINDS} THEN try_cast(json_extract_string(doc, '{path}') AS DOUBLE) END"
+
+
+def _object(path: str, fields: str) -> str:
+    return f"CASE WHEN json_type(doc, '{path}') = 'OBJECT' THEN struct_pack({fields}) END"
+
+
+def _id_name(path: str) -> str:
+    return _object(path, f"id := {_int(path + '.id')}, name := {_text(path + '.name')}")
+
+
+NESTED_CATALOG = f"""
+nested_catalog AS (
+  SELECT
+    {_int('$.id')} AS id,
+    {_text('$.code')} AS code,
+    {_id_name('$.product_category')} AS product_category,
+    {_object('$.region', f"id := {_int('$.region.id')}, name := {_text('$.region.name')}, country := {_id_name('$.region.country')}")} AS region,
+    {_id_name('$.sub_varietal')} AS sub_varietal,
+    {_id_name('$.brand')} AS brand,
+    {_object('$.attribute_json', ", ".join([
+        f"abv := {_number('$.attribute_json.abv')}",
+        f"bottle_ml := {_number('$.attribute_json.bottle_ml')}",
+        f"year := {_int('$.attribute_json.year')}",
+        f"age := {_int('$.attribute_json.age')}",
+        f"grape_variety := {_text('$.attribute_json.grape_variety')}",
+    ]))} AS attribute_json
+  FROM catalog_doc
+)"""
+
+ALL_TABLES = [TYPED_LOGS, PARSED_ORDERS, CLEAN_LOGS, CATALOG, NESTED_CATALOG, KEPT_QUOTES, TRADE_FACT]
 
 
 def with_tables(select: str, extra: str = "") -> str:
@@ -146,3 +189,9 @@ CATALOG_SQL = with_tables("SELECT * FROM flat_skus")
 DAILY_PRICES_SQL = with_tables("SELECT * FROM daily_prices")
 QUOTE_INTERVALS_SQL = with_tables("SELECT * FROM quote_intervals")
 TRADE_FACT_SQL = with_tables("SELECT * FROM trade_fact")
+NESTED_CATALOG_SQL = with_tables("SELECT * FROM nested_catalog")
+PRICE_QUOTES_SQL = "SELECT timestamp, quote_id, price_usd FROM price_quotes"
+PARTITIONED_FACT_SQL = with_tables(
+    "SELECT *, CAST(year(date) AS INTEGER) AS trade_year, CAST(month(date) AS INTEGER) AS trade_month FROM trade_fact")
+TRADE_FACT_FIRST_QUARTER_2024_SQL = with_tables(
+    "SELECT * FROM trade_fact WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'")
