@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.session import shared_dir
+from cellarbook.tables_sql import with_tables
 
 MAX_ROUNDS = 100
 
@@ -61,3 +62,29 @@ def catalog_entity_resolution(spark: SparkSession, flat_skus: DataFrame) -> Data
         F.min("code").alias("cluster_code"), F.count(F.lit(1)).alias("cluster_size")
     )
     return entries.join(clusters, "label").select("id", "code", "cluster_code", "cluster_size")
+
+
+# DuckDB statement of the clusters: reachability over id and code vertices by a recursive query,
+# a brute-force form that suits a catalog-sized graph.
+CATALOG_ENTITY_RESOLUTION_SQL = with_tables(
+    recursive=True,
+    extra="""
+entries AS (
+  SELECT DISTINCT id, code,
+         CASE WHEN code IS NOT NULL THEN 'c' || code END AS cv,
+         CASE WHEN id IS NOT NULL THEN 'i' || CAST(id AS VARCHAR) END AS iv
+  FROM flat_skus WHERE id IS NOT NULL OR code IS NOT NULL
+),
+links AS (
+  SELECT coalesce(cv, iv) AS a, coalesce(iv, cv) AS b FROM entries
+  UNION SELECT coalesce(iv, cv), coalesce(cv, iv) FROM entries
+),
+reach(v, r) AS (
+  SELECT a, a FROM links
+  UNION SELECT l.b, reach.r FROM reach JOIN links l ON reach.v = l.a
+),
+labels AS (SELECT v, min(r) AS label FROM reach GROUP BY v)""",
+    select="""
+SELECT id, code, min(code) OVER (PARTITION BY label) AS cluster_code, count(*) OVER (PARTITION BY label) AS cluster_size
+FROM entries JOIN labels ON coalesce(cv, iv) = labels.v""",
+)

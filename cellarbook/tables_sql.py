@@ -171,13 +171,14 @@ nested_catalog AS (
 ALL_TABLES = [TYPED_LOGS, PARSED_ORDERS, CLEAN_LOGS, CATALOG, NESTED_CATALOG, KEPT_QUOTES, TRADE_FACT]
 
 
-def with_tables(select: str, extra: str = "") -> str:
+def with_tables(select: str, extra: str = "", recursive: bool = False) -> str:
     """All derived-table CTEs, then ``extra`` CTEs if any, then ``select``.
 
-    DuckDB only evaluates the CTEs that the statement uses.
+    DuckDB only evaluates the CTEs that the statement uses. ``recursive`` allows ``extra`` to hold
+    a recursive CTE.
     """
     ctes = ALL_TABLES + ([extra] if extra else [])
-    return "WITH " + ",".join(ctes) + "\n" + select
+    return ("WITH RECURSIVE " if recursive else "WITH ") + ",".join(ctes) + "\n" + select
 
 
 TYPED_LOGS_SQL = with_tables(

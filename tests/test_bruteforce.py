@@ -112,6 +112,16 @@ def test_entity_resolution_chains(spark):
     assert got[(3, "C-C-003")] == ("A-A-001", 5)
 
 
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_entity_resolution_matches_recursive_sql(spark, request, tables):
+    from cellarbook.operators.resolution import CATALOG_ENTITY_RESOLUTION_SQL
+    from tests.conftest import bag, duck
+
+    base = request.getfixturevalue(tables)
+    got = jobs.catalog_entity_resolution(spark, base)
+    assert bag(got.collect()) == bag(duck(base).sql(CATALOG_ENTITY_RESOLUTION_SQL).fetchall())
+
+
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
 def test_entity_resolution_on_catalog(spark, request, tables):
     flat = jobs.flatten_sku_catalog(spark, request.getfixturevalue(tables))
