@@ -9,8 +9,9 @@ Storage is plain partitioned Parquet, without a table format and without deletin
 
 - ``landed`` holds the typed lines with a trace id, partitioned by (bucket, batch), where the
   bucket is a hash of the trace id.
-- ``clean_logs`` and ``trade_fact`` hold, per batch, the recomputed rows of every bucket the batch
-  touched, partitioned the same way.
+- ``clean_logs`` and ``trade_fact`` hold, per batch, a new version of every bucket the batch
+  touched: the rows of the batch's traces, recomputed from all their landed lines, and the other
+  traces' rows carried over. Only the batch's traces are recomputed; the carried rows are copied.
 - ``versions`` records which batch holds the current rows of each bucket. It is written last, so
   a reader never sees a half-applied batch, and a bucket that became empty is simply current at a
   batch with no rows.
@@ -100,33 +101,51 @@ class TraceStore:
             {"bucket": trace_bucket(F.col("trace_id"), self.buckets), "batch": F.lit(batch)}
         )
         self._write(landed, "landed", ["bucket", "batch"])
-        touched = (
-            self.spark.read.parquet(self._path("landed"))
-            .where(F.col("batch") == batch)
-            .select("bucket")
-            .distinct()
-        )
+        this_batch = self.spark.read.parquet(self._path("landed")).where(F.col("batch") == batch)
+        touched = this_batch.select("bucket").distinct()
+        traces_in_batch = this_batch.select("bucket", "trace_id").distinct()
+        # All landed lines of the traces in this batch; only these traces are recomputed.
         history = (
             self.spark.read.parquet(self._path("landed"))
             .join(F.broadcast(touched), "bucket", "left_semi")
+            .join(traces_in_batch, ["bucket", "trace_id"], "left_semi")
             .dropDuplicates(["source_file", "line_no"])
         )
-        # Clean rows and fact rows of every touched bucket, recomputed from all landed lines.
-        clean = traces.clean_logs(history.drop("bucket", "batch")).withColumn(
+        recomputed = traces.clean_logs(history.drop("bucket", "batch")).withColumn(
             "bucket", trace_bucket(F.col("trace_id"), self.buckets)
         )
-        self._write(clean.withColumn("batch", F.lit(batch)), "clean_logs", ["bucket", "batch"])
-        stored_clean = self.spark.read.parquet(self._path("clean_logs")).where(F.col("batch") == batch)
-        fact = trade_fact(stored_clean, self.flat_skus, self.daily).withColumns(
-            {"bucket": trace_bucket(F.col("trace_id"), self.buckets), "batch": F.lit(batch)}
+        self._write_version("clean_logs", recomputed, touched, traces_in_batch, batch)
+        clean_now = self.spark.read.parquet(self._path("clean_logs")).where(F.col("batch") == batch)
+        touched_clean = clean_now.join(traces_in_batch, ["bucket", "trace_id"], "left_semi").drop("batch")
+        facts = trade_fact(touched_clean, self.flat_skus, self.daily).withColumn(
+            "bucket", trace_bucket(F.col("trace_id"), self.buckets)
         )
-        self._write(fact, "trade_fact", ["bucket", "batch"])
+        self._write_version("trade_fact", facts, touched, traces_in_batch, batch)
         self._write(touched.withColumn("batch", F.lit(batch)), "versions", ["batch"])
         files = fresh.select("source_file").distinct().withColumn("batch", F.lit(batch))
         self._write(files, "ingested", ["batch"])
         finished = self.spark.range(1).select(F.current_timestamp().alias("finished_at"), F.lit(batch).alias("batch"))
         self._write(finished, "done", ["batch"])
 
+    def _write_version(self, name: str, recomputed: DataFrame, touched: DataFrame,
+                       traces_in_batch: DataFrame, batch: int) -> None:
+        """Write batch ``batch``'s version of the touched buckets of table ``name``.
+
+        A touched bucket's new version holds the recomputed rows of the batch's traces and, carried
+        over unchanged, the current rows of its other traces.
+        """
+        columns = recomputed.columns
+        if exists(self.spark, self._path("versions")):
+            kept = (
+                self._current(name, before=batch)
+                .join(F.broadcast(touched), "bucket", "left_semi")
+                .join(traces_in_batch, ["bucket", "trace_id"], "left_anti")
+                .drop("batch")
+                .select(*columns)
+            )
+            recomputed = recomputed.unionByName(kept)
+        self._write(recomputed.withColumn("batch", F.lit(batch)), name, ["bucket", "batch"])
+
     def _current(self, name: str, before: int | None = None) -> DataFrame:
         versions = self.spark.read.parquet(self._path("versions"))
         if before is not None:
