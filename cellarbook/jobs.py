@@ -92,7 +92,7 @@ def daily_prices_through(spark: SparkSession, base: str, through: dt.date = dt.d
     return prices.daily_prices(ingest_price_quotes(spark, base), through=through)
 
 
-def daily_prices_reference_gap(spark: SparkSession, base: str) -> DataFrame:
+def daily_prices_restore_gap(spark: SparkSession, base: str) -> DataFrame:
     """Daily prices as a restore step that matches last quotes on the date alone computes them."""
     return prices.daily_prices_with_restore_gap(ingest_price_quotes(spark, base))
 

@@ -134,7 +134,7 @@ FROM (SELECT code, day AS valid_from,
                       greatest(day, DATE '2024-12-31')) AS valid_to,
              price_usd, quote_id, quote_time FROM kept_quotes)""")
 
-DAILY_PRICES_REFERENCE_GAP_SQL = with_tables(extra="""
+DAILY_PRICES_RESTORE_GAP_SQL = with_tables(extra="""
 marked AS (
   SELECT *, lead(valid_from) OVER (PARTITION BY code ORDER BY valid_from) IS NULL AS is_last FROM quote_intervals
 ),

@@ -25,10 +25,11 @@ def with_calendar(fact: DataFrame) -> DataFrame:
 
 
 def volume_by(fact: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Sum of units per group, buys and sells both adding; all-null units give null."""
-    needed = {"code", "region_name", "units", "date"} | set(group)
-    base = fact.select(*[c for c in fact.columns if c in needed and c not in ("year", "quarter", "month")])
-    return with_calendar(base).groupBy(*group).agg(F.sum("units").alias("volume"))
+    """Sum of units per group, buys and sells both adding; all-null units give null.
+
+    ``year`` in ``group`` is the trade's calendar year, which replaces the catalog attribute.
+    """
+    return with_calendar(fact).groupBy(*group).agg(F.sum("units").alias("volume"))
 
 
 def keep_leaders(volumes: DataFrame, partition: Sequence[str], order: str = "volume") -> DataFrame:

@@ -195,10 +195,11 @@ def incremental_fact_by_landing_day(
     return store
 
 
-def incremental_trade_fact(spark: SparkSession, base: str, batch_days: int = 30) -> DataFrame:
+def incremental_trade_fact(spark: SparkSession, base: str, batch_days: int = 91) -> DataFrame:
     """Maintain the fact table from log files in landing order; return the final stored rows.
 
-    Batches span ``batch_days`` landing days each; the final rows do not depend on the span.
+    Batches span ``batch_days`` landing days each (about a quarter by default); the final rows do
+    not depend on the span, and every batch still sees lines that complete traces of earlier ones.
     """
     prepare_session(spark)
     root = run_dir(spark, "incremental_trade_fact")

@@ -107,7 +107,7 @@ def test_restore_gap_loses_last_quotes_on_covered_days(spark, tmp_path):
         (nanos("2024-01-03"), "GINS-BBB-002-1", 5.0, 2),
     ]
     folder = write_tables(spark, str(tmp_path), quotes=quotes)
-    gap = {(r.code, r.date.isoformat()) for r in jobs.daily_prices_reference_gap(spark, folder).collect()}
+    gap = {(r.code, r.date.isoformat()) for r in jobs.daily_prices_restore_gap(spark, folder).collect()}
     full = {(r.code, r.date.isoformat()) for r in jobs.build_daily_prices(spark, folder).collect()}
     assert ("GINS-BBB-002", "2024-01-03") in full and ("GINS-BBB-002", "2024-01-03") not in gap
     assert gap == full - {("GINS-BBB-002", "2024-01-03")}
