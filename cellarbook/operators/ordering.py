@@ -1,9 +1,10 @@
 """Running totals in one global order without a single-task window.
 
-A window with an ORDER BY and no PARTITION BY runs in one task. Here the rows are range-sorted
-instead; each sorted partition computes its own running sum, the per-partition totals (one row per
-partition, a bound fixed by the partition count) give each partition its starting offset, and
-the offsets are joined back on the partition number.
+A window with an ORDER BY and no PARTITION BY runs in one task. Here the rows are range-partitioned
+instead; each range computes its own running sum, the per-range totals (one row per range, a bound
+fixed by the range count) give each range its starting offset, and the offsets are joined back on
+the range number. The numbered rows are checkpointed to the shared folder, so both uses of the
+range number read the same assignment even if a stage is recomputed.
 """
 
 from __future__ import annotations
@@ -13,13 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarbook.session import shared_dir
+
 
 def running_total(df: DataFrame, order: Sequence[Column], value: str) -> DataFrame:
     """Add ``running`` (sum of ``value`` over all rows up to this one in ``order``) and ``grand_total``.
 
     ``order`` must be a total order (ties broken down to a unique key), so every row has one place.
     """
-    sorted_rows = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    spark = df.sparkSession
+    shared_dir(spark)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A fixed range count: adaptive execution does not coalesce an explicit repartition.
+    sorted_rows = (
+        df.repartitionByRange(ranges, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    )
     in_part = Window.partitionBy("_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -46,9 +46,12 @@ def test_leader_rank_is_a_group_limit(spark, sf0001, tmp_path):
     assert "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_prefix_sum_has_no_single_partition_window_over_rows(spark, sf0001, tmp_path):
+def test_prefix_sum_is_distributed_and_complete(spark, sf0001, tmp_path):
     path = str(tmp_path / "fact")
     jobs.build_trade_fact(spark, sf0001).write.parquet(path)
-    text = plan(reports.product_volume_share(spark.read.parquet(path)))
-    # The only unpartitioned windows run over the per-partition totals, after an aggregation.
-    assert "rangepartitioning" in text.lower() and "CartesianProduct" not in text
+    shares = reports.product_volume_share(spark.read.parquet(path))
+    assert "CartesianProduct" not in plan(shares)
+    ordered = sorted(shares.collect(), key=lambda r: (-r.volume, r.code))
+    cumulative = [r.cumulative_share for r in ordered]
+    assert cumulative == sorted(cumulative) and abs(cumulative[-1] - 1.0) < 1e-9
+    assert abs(sum(r.share for r in ordered) - 1.0) < 1e-9

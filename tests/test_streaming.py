@@ -11,7 +11,7 @@ from cellarbook.operators.prices import latest_quotes
 from cellarbook.plans.incremental import TraceStore
 from cellarbook.sources.tables import read_log_lines, read_price_quotes
 from cellarbook.streaming.orders import order_units_with_lateness
-from cellarbook.streaming.prices import start_latest_price
+from cellarbook.streaming.prices import read_latest_prices, start_latest_price
 from cellarbook.streaming.quarantine import start_log_quarantine
 from cellarbook.streaming.sources import log_line_stream, quote_stream
 from cellarbook.streaming.upserts import BrandCashFlow, start_brand_cash_flow, start_trace_upserts
@@ -87,7 +87,7 @@ def test_latest_price_ignores_arrival_order(spark, ledger, tmp_path):
         part.coalesce(1).write.mode("append").parquet(landed)
     start_latest_price(quote_stream(spark, landed), str(tmp_path / "latest"), str(tmp_path / "ckpt")).awaitTermination()
     want = latest_quotes(jobs.kept_quotes(spark, ledger))
-    assert bag(spark.read.parquet(str(tmp_path / "latest")).collect()) == bag(want.collect())
+    assert bag(read_latest_prices(spark, str(tmp_path / "latest")).collect()) == bag(want.collect())
 
 
 def test_quarantine_stream(spark, ledger, tmp_path):
