@@ -184,6 +184,11 @@ def running_inventory_daily(spark: SparkSession, base: str) -> DataFrame:
     return inventory.running_inventory_daily(build_trade_fact(spark, base), read_opening_stock(spark, base))
 
 
+def stock_value_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Units on hand per product and trading day, valued at the day's market price."""
+    return inventory.stock_value_daily(running_inventory_daily(spark, base), build_daily_prices(spark, base))
+
+
 def first_shortfall_day(spark: SparkSession, base: str) -> DataFrame:
     return inventory.first_shortfall_day(running_inventory_daily(spark, base))
 

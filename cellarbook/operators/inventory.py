@@ -67,6 +67,18 @@ def running_inventory_daily(trades: DataFrame, opening: DataFrame) -> DataFrame:
     )
 
 
+def stock_value_daily(running: DataFrame, daily: DataFrame) -> DataFrame:
+    """Units on hand per product at the end of each trading day, valued at that day's price.
+
+    Both sides hold at most one row per (code, date), so the join on (code, date) spreads a busy
+    product over its days. price_usd and value are null on days without a priced daily row.
+    """
+    prices = daily.select("code", "date", "price_usd")
+    return running.join(prices, ["code", "date"], "left").select(
+        "code", "date", "on_hand", "price_usd", (F.col("on_hand") * F.col("price_usd")).alias("value")
+    )
+
+
 def first_shortfall_day(running: DataFrame) -> DataFrame:
     """For each product that ever goes below zero: the first such day, its depth, and the minimum."""
     negative = F.col("on_hand") < 0
@@ -128,6 +140,10 @@ _RUNNING = """(
 
 RUNNING_INVENTORY_DAILY_SQL = with_tables(f"SELECT * FROM {_RUNNING}")
 
+STOCK_VALUE_DAILY_SQL = with_tables(f"""
+SELECT r.code, r.date, r.on_hand, p.price_usd, r.on_hand * p.price_usd AS value
+FROM {_RUNNING} r LEFT JOIN daily_prices p ON r.code = p.code AND r.date = p.date""")
+
 FIRST_SHORTFALL_DAY_SQL = with_tables(f"""
 SELECT code, min(date) FILTER (WHERE on_hand < 0) AS date,
        arg_min(on_hand, date) FILTER (WHERE on_hand < 0) AS on_hand, min(on_hand) AS min_on_hand
