@@ -1,9 +1,9 @@
 """The nightly batch and its restartable, partitioned and backfill forms.
 
 The batch turns the three raw inputs into four Parquet tables (clean_logs, flat_skus,
-daily_prices, trade_fact) and three CSV reports. Each later step reads the tables that earlier
-steps published, so no input is transformed twice and a restart can resume from any completed
-output. Any failure propagates to the caller.
+daily_prices, trade_fact) and three CSV reports, storing the deduplicated trace messages on the
+way. Each later step reads the tables that earlier steps published, so no input is transformed
+twice and a restart can resume from any completed output. Any failure propagates to the caller.
 """
 
 from __future__ import annotations
