@@ -147,3 +147,19 @@ def test_latest_quote_is_last_day(spark, tmp_path):
     kept = prices.kept_quotes(jobs.ingest_price_quotes(spark, folder))
     latest = prices.latest_quotes(kept).collect()
     assert [(r.date, r.price_usd) for r in latest] == [(dt.date(2024, 1, 5), None)]
+
+
+def test_log_folder_paths_and_line_numbers(spark, tmp_path):
+    from cellarbook.sources.text import read_log_folder
+
+    # Made-up log files under a folder that is itself inside a "logs" directory.
+    day = tmp_path / "logs" / "archive" / "logs" / "2024" / "01" / "02"
+    day.mkdir(parents=True)
+    (day / "collector-00-n1.log").write_text("a | b\r\nc | d\r\n")
+    (day / "collector-00-n2.log").write_text("e | f")
+    rows = sorted(tuple(r) for r in read_log_folder(spark, str(tmp_path / "logs")).collect())
+    assert rows == [
+        ("logs/2024/01/02/collector-00-n1.log", 1, "a | b"),
+        ("logs/2024/01/02/collector-00-n1.log", 2, "c | d"),
+        ("logs/2024/01/02/collector-00-n2.log", 1, "e | f"),
+    ]
