@@ -1,11 +1,11 @@
 """Catalog entity resolution: clusters of catalog entries that are the same product.
 
 Entries (distinct (id, code) pairs) are linked when they share a non-null code or a non-null id,
-and clusters are the connected components of those links. Components are found by iterative
-minimum-label propagation over a graph whose vertices are the ids and codes themselves: every
-entry is an edge between its id vertex and its code vertex. Each round is one join and one
-aggregation, the number of rounds is the graph's diameter, and the labels are checkpointed to the
-shared folder every round so lineage stays short and a lost executor recomputes one round only.
+and clusters are the connected components of those links. Components are found over a graph whose
+vertices are the ids and codes themselves: every
+entry is an edge between its id vertex and its code vertex. Rounds merge neighbouring
+vertices until no link is left; every round is stored in the shared folder, so lineage stays short
+and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -13,39 +13,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.session import shared_dir
+from cellarbook.session import stored
 from cellarbook.tables_sql import with_tables
 
-MAX_ROUNDS = 100
-
 
 def _vertex(kind: str, value: str) -> F.Column:
     # Codes sort before ids ("c" < "i"), so a component's least label is a code when it has one.
     return F.when(F.col(value).isNotNull(), F.concat(F.lit(kind), F.col(value).cast("string")))
 
 
-def connected_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Least vertex label of each vertex's component, for an undirected edge list ``(a, b)``."""
-    shared_dir(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "v")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = (
-            both.join(labels.withColumnRenamed("v", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("_n"))
-            .withColumnRenamed("a", "v")
-        )
-        updated = (
-            labels.join(neighbour_min, "v", "left")
-            .select("v", F.least("label", F.coalesce("_n", "label")).alias("label"), (F.col("_n") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        if updated.where(F.col("_changed")).isEmpty():
-            return updated.drop("_changed")
-        labels = updated.drop("_changed")
-    raise RuntimeError("label propagation did not converge")
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """Least vertex of each vertex's component, as ``(v, label)``, for an undirected edge list ``(a, b)``.
+
+    Each round merges every vertex into its first neighbour in a hashed order where that comes
+    before it, follows one more step of those merges, renames the edges accordingly and drops those
+    that became loops. The order is as good as random, so a round leaves a fraction of the vertices
+    however long their chains are, and the loop ends when no edge is left.
+    """
+    edges = stored(edges.select("a", "b"), "components")
+    labels = edges.select(F.col("a").alias("v")).union(edges.select("b")).distinct().select("v", F.col("v").alias("root"))
+    edges, rounds = edges.where(F.col("a") != F.col("b")), []
+    while not edges.isEmpty():
+        first = F.min(F.struct(F.xxhash64("b").alias("rank"), F.col("b").alias("v")))
+        merged = edges.union(edges.select("b", "a")).groupBy("a").agg(first.alias("first"))
+        merged = merged.where(F.col("first") < F.struct(F.xxhash64("a"), "a"))
+        merged = stored(merged.select(F.col("a").alias("old"), F.col("first.v").alias("into")), "components")
+        rounds.append(_renamed(merged.withColumnRenamed("into", "next"), merged, "next").withColumnRenamed("next", "into"))
+        edges = _renamed(_renamed(edges, rounds[-1], "a"), rounds[-1], "b").where(F.col("a") != F.col("b"))
+        edges = stored(edges.distinct(), "components")
+    for merged in rounds:
+        labels = _renamed(labels, merged, "root")
+    least = labels.groupBy("root").agg(F.min("v").alias("label"))
+    return labels.join(least, "root").select("v", "label")
+
+
+def _renamed(df: DataFrame, merged: DataFrame, column: str) -> DataFrame:
+    joined = df.join(merged.withColumnRenamed("old", column), column, "left")
+    return joined.select(*(F.coalesce("into", c).alias(c) if c == column else c for c in df.columns))
 
 
 def catalog_entity_resolution(spark: SparkSession, flat_skus: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def catalog_entity_resolution(spark: SparkSession, flat_skus: DataFrame) -> Data
     with_vertices = nodes.select("id", "code", _vertex("c", "code").alias("cv"), _vertex("i", "id").alias("iv"))
     # An entry with both parts links its two vertices; one with a single part is its own vertex.
     edges = with_vertices.select(F.coalesce("cv", "iv").alias("a"), F.coalesce("iv", "cv").alias("b"))
-    labels = connected_labels(spark, edges)
+    labels = connected_labels(edges)
     # Both vertices of an entry share a component, so the label of its first vertex is its label.
     entries = with_vertices.select("id", "code", F.coalesce("cv", "iv").alias("v")).join(labels, "v")
     entries = entries.select("id", "code", "label")
