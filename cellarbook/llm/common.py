@@ -25,3 +25,8 @@ def without(documents: DataFrame, dropped: DataFrame, unique: bool = False) -> D
     if unique:
         rows = rows.dropDuplicates(["doc_id", "_content"])
     return rows.drop("_content")
+
+
+def id_remainder(column: str, divisor: int) -> F.Column:
+    """CRC-32 of an id as text, modulo ``divisor``: a fixed split of documents into learned and held out."""
+    return F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(divisor))

@@ -8,11 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarbook.llm import byte_bpe, exact_dedup, simhash_dedup
+from cellarbook.llm import byte_bpe, decontamination, exact_dedup, simhash_dedup, toxicity
 from cellarbook.llm.common import read_documents
 from cellarbook.session import stored
 
 
+def toxicity_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents scored as toxic go; the model learns from the labels of the documents given."""
+    return toxicity.drop_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
 def exact_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts stays."""
     return exact_dedup.drop_exact_duplicates(docs)
@@ -23,14 +28,21 @@ def near_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return simhash_dedup.drop_near_duplicates(docs)
 
 
+def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold a copy of a benchmark item go."""
+    return decontamination.drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
 def encoding_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document that is left."""
     return byte_bpe.encode_documents(docs, byte_bpe.read_ranks())
 
 
 STAGES = [
+    ("toxicity", toxicity_stage),
     ("exact dedup", exact_dedup_stage),
     ("near dedup", near_dedup_stage),
+    ("decontamination", decontamination_stage),
     ("encoding", encoding_stage),
 ]
 
