@@ -23,6 +23,7 @@ Defined results for unusual input:
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -44,7 +45,7 @@ SAMPLE_CHARS = 8000
 MIN_DOCUMENTS = 4
 SMOOTHING = 1.0
 #: Words and n-grams whose log-odds are closer to zero say nothing.
-LEAST_ODDS = 0.7
+LEAST_ODDS = 0.1
 HIDDEN = 8
 FOLDS = 5
 THRESHOLD = 0.3
@@ -313,9 +314,18 @@ def labelled_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """A model fitted on the labelled sample, or None if it lacks either class."""
-    rows = sorted(labelled_sample(documents, labels).collect(), key=lambda r: (r.doc_id, r.text))
-    return train([r.text for r in rows], [r.toxic for r in rows], [r.weight for r in rows])
+    """A model fitted on the labelled sample, or None if it lacks either class.
+
+    The sample is small enough for one task, which returns the pickled model.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(((r["doc_id"], r["text"], r["toxic"], r["weight"]) for b in batches for r in b.to_pylist()), key=str)
+        model = train(*([r[i] for r in rows] for i in (1, 2, 3)))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
+
+    sample = labelled_sample(documents, labels).repartition(1)
+    return next((pickle.loads(row.model) for row in sample.mapInArrow(fit, "model binary").collect()), None)
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
