@@ -18,13 +18,12 @@ def without(documents: DataFrame, dropped: DataFrame, unique: bool = False) -> D
     the same text. Both steps deal rows out by the same key, so the table is shuffled once.
     """
     content = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.lit(0))
-    dropped = dropped.select(F.col("doc_id").alias("_dropped_id"), F.lit(0).cast("bigint").alias("_dropped_content"))
-    rows = documents.withColumn("_content", content)
-    on = (F.col("doc_id") == F.col("_dropped_id")) & (F.col("_content") == F.col("_dropped_content"))
-    rows = rows.join(dropped, on, "left_anti")
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), content.alias("content"))
+    dropped = dropped.select(F.col("doc_id").alias("id"), F.lit(0).cast("bigint").alias("content"))
+    rows = rows.join(dropped, ["id", "content"], "left_anti")
     if unique:
-        rows = rows.dropDuplicates(["doc_id", "_content"])
-    return rows.drop("_content")
+        rows = rows.dropDuplicates(["id", "content"])
+    return rows.select("document.*")
 
 
 def id_remainder(column: str, divisor: int) -> F.Column:

@@ -27,6 +27,7 @@ import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,10 +55,11 @@ CACHED_WORDS = 300_000
 WINDOWS_AT_ONCE = 4096
 
 
-def grams(word: str) -> set[str]:
+@lru_cache(maxsize=50_000)
+def grams(word: str) -> frozenset[str]:
     """The character n-grams of a word with its ends marked."""
     marked = f"<{word}>"
-    return {marked[i : i + n] for n in GRAM_CHARS for i in range(len(marked) - n + 1)}
+    return frozenset(marked[i : i + n] for n in GRAM_CHARS for i in range(len(marked) - n + 1))
 
 
 class WordInputs:
