@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_DECIMAL = "decimal(18,6)"
+# Room for prices below 1e18; a larger one has no exact amount and counts as unknown.
+PRICE_DECIMAL = "decimal(24,6)"
 
 
 def is_sale(transaction_type: Column) -> Column:
@@ -18,7 +19,7 @@ def is_sale(transaction_type: Column) -> Column:
 
 
 def exact_price(price: Column) -> Column:
-    return price.cast(PRICE_DECIMAL)
+    return price.try_cast(PRICE_DECIMAL)
 
 
 def gross_amount(units: Column, price: Column) -> Column:

@@ -35,7 +35,8 @@ def piece(pieces: Column, index: int) -> Column:
 
 def parse_log_time(text: Column) -> Column:
     """A `yyyy-MM-dd HH:mm:ss` text read as a UTC time; anything else, or an impossible date, is null."""
-    return F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT))
+    shaped = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), text)
+    return F.try_to_timestamp(shaped, F.lit(LOG_TIME_FORMAT))
 
 
 def detail_tokens(details: Column) -> Column:

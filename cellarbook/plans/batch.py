@@ -39,7 +39,7 @@ class BatchStopped(RuntimeError):
 
 def run_batch(
     spark: SparkSession, log_lines: DataFrame, sku_lines: DataFrame, quotes: DataFrame, out: str,
-    stop_after: int | None = None,
+    stop_after: int | None = None, run: str | None = None,
 ) -> DataFrame:
     """Run the batch from raw input rows into ``out``; return the stored fact rows.
 
@@ -47,10 +47,12 @@ def run_batch(
     and the intermediate trace_messages table.
 
     ``log_lines`` are (source_file, line_no, line), ``sku_lines`` are (line) and ``quotes`` are
-    (timestamp, quote_id, price_usd). Steps already published under ``out`` are skipped, so
-    calling this again after a stop resumes where the last run ended. ``stop_after`` stops the run
-    after that many steps have been run or skipped, which is how restarts are exercised.
+    (timestamp, quote_id, price_usd). Outputs of earlier runs under ``out`` are replaced. ``run``
+    names this run: called again with the same name after a stop, it skips the steps it has
+    published. ``stop_after`` stops the run after that many steps have been run or skipped, which
+    is how restarts are exercised.
     """
+    run = run or uuid.uuid4().hex
     prepare_session(spark)
     done = 0
 
@@ -63,31 +65,33 @@ def run_batch(
 
     # Deduplicated messages are stored once, so the log is parsed in one pass and the three
     # branches of trace cleaning each read only their columns of this much smaller table.
-    step("trace_messages", lambda p: publish_parquet(spark, traces.trace_messages(parse_log_lines(log_lines)), p))
+    step("trace_messages", lambda p: publish_parquet(spark, traces.trace_messages(parse_log_lines(log_lines)), p, run=run))
     step("clean_logs", lambda p: publish_parquet(
-        spark, traces.clean_logs_from_messages(spark.read.parquet(f"{out}/trace_messages")), p))
-    step("flat_skus", lambda p: publish_parquet(spark, flatten_catalog(parse_catalog_lines(sku_lines)), p))
-    step("daily_prices", lambda p: publish_parquet(spark, prices.daily_prices(quotes), p))
+        spark, traces.clean_logs_from_messages(spark.read.parquet(f"{out}/trace_messages")), p, run=run))
+    step("flat_skus", lambda p: publish_parquet(spark, flatten_catalog(parse_catalog_lines(sku_lines)), p, run=run))
+    step("daily_prices", lambda p: publish_parquet(spark, prices.daily_prices(quotes), p, run=run))
     step("trade_fact", lambda p: publish_parquet(spark, trade_fact(
         spark.read.parquet(f"{out}/clean_logs"),
         spark.read.parquet(f"{out}/flat_skus"),
         spark.read.parquet(f"{out}/daily_prices"),
-    ), p))
+    ), p, run=run))
     fact = spark.read.parquet(f"{out}/trade_fact")
     step("volume_leaders_quarterly", lambda p: publish_csv_report(
-        spark, reports.volume_leaders_quarterly(fact), p, ["code", "year", "quarter", "region_name"]))
+        spark, reports.volume_leaders_quarterly(fact), p, ["code", "year", "quarter", "region_name"], run=run))
     step("volume_leaders_yearly", lambda p: publish_csv_report(
-        spark, reports.volume_leaders_yearly(fact), p, ["code", "year", "region_name"]))
+        spark, reports.volume_leaders_yearly(fact), p, ["code", "year", "region_name"], run=run))
     step("top_brands_first_21_weeks", lambda p: publish_csv_report(
-        spark, reports.top_brands(fact), p, ["brand_name"]))
+        spark, reports.top_brands(fact), p, ["brand_name"], run=run))
     return spark.read.parquet(f"{out}/trade_fact").select(*TRADE_FACT_COLUMNS)
 
 
-def run_nightly_batch(spark: SparkSession, base: str, out: str, stop_after: int | None = None) -> DataFrame:
+def run_nightly_batch(
+    spark: SparkSession, base: str, out: str, stop_after: int | None = None, run: str | None = None
+) -> DataFrame:
     """The batch over the raw Parquet tables under ``base``."""
     return run_batch(
         spark, read_log_lines(spark, base), read_sku_lines(spark, base), read_price_quotes(spark, base),
-        out, stop_after,
+        out, stop_after, run,
     )
 
 
@@ -106,13 +110,13 @@ def nightly_trade_batch(spark: SparkSession, base: str) -> DataFrame:
 
 def restart_trade_batch(spark: SparkSession, base: str, stops: tuple[int, ...] = (2, 5)) -> DataFrame:
     """The batch stopped after each count in ``stops`` and restarted until it completes."""
-    out = run_dir(spark, "restart_trade_batch")
+    out, run = run_dir(spark, "restart_trade_batch"), uuid.uuid4().hex
     for stop in stops:
         try:
-            run_nightly_batch(spark, base, out, stop_after=stop)
+            run_nightly_batch(spark, base, out, stop_after=stop, run=run)
         except BatchStopped:
             pass
-    return run_nightly_batch(spark, base, out)
+    return run_nightly_batch(spark, base, out, run=run)
 
 
 def with_trade_month(fact: DataFrame) -> DataFrame:
@@ -122,12 +126,13 @@ def with_trade_month(fact: DataFrame) -> DataFrame:
 def export_partitioned_fact(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
     """Store the fact table partitioned by trade year and month, published whole or not at all.
 
-    Rows are clustered by their partition values before the write, so each task writes few files.
+    Rows are clustered by their partition values before the write, so each task writes few files;
+    a month too large for one task is split over several.
     Reports that filter on date ranges then read only the months they need.
     """
     by_month = with_trade_month(fact)
     publish_parquet(
-        spark, by_month.repartition("trade_year", "trade_month"), path, ["trade_year", "trade_month"]
+        spark, by_month.hint("rebalance", F.col("trade_year"), F.col("trade_month")), path, ["trade_year", "trade_month"]
     )
     return spark.read.parquet(path)
 

@@ -61,7 +61,7 @@ class TraceStore:
         self.daily = self._fixed(daily, "daily_prices")
 
     def _fixed(self, df: DataFrame, name: str) -> DataFrame:
-        publish_parquet(self.spark, df, self._path(name))
+        publish_parquet(self.spark, df, self._path(name), run="fixed")
         return self.spark.read.parquet(self._path(name))
 
     def _path(self, name: str) -> str:
@@ -80,11 +80,11 @@ class TraceStore:
         return self.spark.read.parquet(self._path("done")) if exists(self.spark, self._path("done")) else None
 
     def new_lines(self, lines: DataFrame) -> DataFrame:
-        """Raw lines of files not ingested by an earlier batch."""
+        """Raw lines not ingested by an earlier batch; a file's lines may arrive over several batches."""
         if not exists(self.spark, self._path("ingested")):
             return lines
-        seen = self.spark.read.parquet(self._path("ingested")).select("source_file")
-        return lines.join(seen, "source_file", "left_anti")
+        seen = self.spark.read.parquet(self._path("ingested")).select("source_file", "line_no")
+        return lines.join(seen, ["source_file", "line_no"], "left_anti")
 
     def apply(self, lines: DataFrame, batch: int) -> None:
         """Apply one batch of raw lines (source_file, line_no, line) as batch number ``batch``."""
@@ -122,7 +122,7 @@ class TraceStore:
         )
         self._write_version("trade_fact", facts, touched, traces_in_batch, batch)
         self._write(touched.withColumn("batch", F.lit(batch)), "versions", ["batch"])
-        files = fresh.select("source_file").distinct().withColumn("batch", F.lit(batch))
+        files = fresh.select("source_file", "line_no").distinct().withColumn("batch", F.lit(batch))
         self._write(files, "ingested", ["batch"])
         finished = self.spark.range(1).select(F.current_timestamp().alias("finished_at"), F.lit(batch).alias("batch"))
         self._write(finished, "done", ["batch"])

@@ -28,13 +28,17 @@ def prepare_session(spark: SparkSession) -> SparkSession:
       Estimates are unreliable here: daily prices come from an explode that multiplies the quote
       rows, which the estimate does not see. Adaptive execution measures each shuffle stage and
       broadcasts a side only when it is under :data:`RUNTIME_BROADCAST_BYTES`, otherwise keeping
-      the sort-merge join (and splitting skewed partitions).
+      the sort-merge join (and splitting skewed partitions, even where a report's grouping by
+      the same key then needs another shuffle: one product can hold a tenth of all trades).
+    - A catalog object that repeats a key is read with the key's last value, as JSON readers do.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(RUNTIME_BROADCAST_BYTES))
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -62,9 +62,12 @@ def _id_name(doc: Column, path: str) -> Column:
 def _whole_object(doc: Column) -> Column:
     """The line parsed as a JSON object and is nothing but that object."""
     text = F.trim(F.col("line"), F.lit(" \t\r\n"))
-    # The variant parser stops after the first complete value, so a line must also close its object.
+    # The variant parser stops after the first complete value. As the only element of an array, the
+    # line must be one value to its end.
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = array.isNotNull() & F.try_variant_get(array, "$[1]", "variant").isNull()
     return F.coalesce(
-        text.startswith("{") & text.endswith("}") & _kind(doc, "$").startswith("OBJECT"), F.lit(False)
+        text.startswith("{") & text.endswith("}") & alone & _kind(doc, "$").startswith("OBJECT"), F.lit(False)
     )
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from cellarbook import jobs
 from cellarbook.functions.calendar import iso_week_window, iso_year
-from cellarbook.functions.parsing import nanos_to_timestamp, order_fields, parse_units, quote_code
+from cellarbook.functions.money import signed_amount, to_double
+from cellarbook.functions.parsing import nanos_to_timestamp, order_fields, parse_log_time, parse_units, quote_code
 from cellarbook.operators import prices, traces
+from cellarbook.session import prepare_session
 from cellarbook.sources.catalog import parse_catalog_lines
 from cellarbook.sources.logs import parse_log_lines
 from tests.conftest import write_tables
@@ -23,6 +25,25 @@ def test_units_parse_without_ansi_errors(spark):
     assert got == [12, 12, 5, -3, None, None, None, None, 12, None, 7, None, 2147483647]
 
 
+def test_log_times_need_their_exact_shape(spark):
+    texts = ["2023-01-01 00:00:00", "+12023-01-01 00:00:00", "2023-01-01 00:00:00\n", "2023-1-1 0:0:0", "2023-02-30 00:00:00", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.ok for r in df.select(parse_log_time(F.col("t")).isNotNull().alias("ok")).collect()] == [True] + [False] * 5
+
+
+def test_huge_price_does_not_stop_a_report(spark):
+    df = spark.createDataFrame([("sell", 2, 1e13), ("sell", 1, 1e30), ("buy", 1, 0.5)], "side string, units int, price double")
+    got = df.select(to_double(signed_amount(F.col("side"), F.col("units"), F.col("price"))).alias("a")).collect()
+    assert [r.a for r in got] == [2e13, None, -0.5]
+
+
+def test_catalog_line_must_be_one_object(spark):
+    lines = ['{"code":"A"}', '{"code":"B"}{"code":"C"}', '{"code":"D"} junk }', '{"code":"E"},{"code":"F"}', '{"code":"G","code":"H"}', ' {"code":"I"} ']
+    prepare_session(spark)
+    rows = parse_catalog_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [r.code for r in rows] == ["A", None, None, None, "H", "I"]
+
+
 def test_order_details_keep_empty_tokens(spark):
     df = spark.createDataFrame([("buy  WINE-AAA-001 5",), ("sell X 3 extra",), ("buy",), (None,)], "d string")
     side, code, units = order_fields(F.col("d"))

@@ -14,7 +14,8 @@ from cellarbook.operators.facts import TRADE_FACT_COLUMNS
 from cellarbook.plans.batch import (
     BATCH_REPORTS, BATCH_STEPS, BatchStopped, backfill_dates, export_partitioned_fact, run_nightly_batch,
 )
-from cellarbook.plans.incremental import incremental_fact_by_landing_day
+from cellarbook.plans.incremental import TraceStore, incremental_fact_by_landing_day
+from cellarbook.plans.publish import publish_parquet
 from cellarbook.sources.tables import read_log_lines
 from tests import golden
 from tests.conftest import bag, write_tables
@@ -52,8 +53,12 @@ def test_nightly_batch_outputs(spark, ledger, fact_rows, tmp_path):
 def test_restart_after_any_stop(spark, ledger, fact_rows, tmp_path, stop):
     out = str(tmp_path / "run")
     with pytest.raises(BatchStopped):
-        run_nightly_batch(spark, ledger, out, stop_after=stop)
-    assert bag(run_nightly_batch(spark, ledger, out).collect()) == fact_rows
+        run_nightly_batch(spark, ledger, out, stop_after=stop, run="night")
+    finished = {name for name in BATCH_STEPS if os.path.exists(f"{out}/{name}/_run-night")}
+    written = {name: os.stat(f"{out}/{name}/_run-night").st_ino for name in finished}
+    assert len(finished) == stop
+    assert bag(run_nightly_batch(spark, ledger, out, run="night").collect()) == fact_rows
+    assert all(os.stat(f"{out}/{name}/_run-night").st_ino == inode for name, inode in written.items())
     straight = str(tmp_path / "straight")
     run_nightly_batch(spark, ledger, straight)
     for report in BATCH_REPORTS:
@@ -61,6 +66,27 @@ def test_restart_after_any_stop(spark, ledger, fact_rows, tmp_path, stop):
         assert len(a) == 1 and open(a[0]).read() == open(b[0]).read()
 
 
+def test_new_run_replaces_all_outputs(spark, ledger, sf0001, fact_rows, tmp_path):
+    out = str(tmp_path / "run")
+    run_nightly_batch(spark, sf0001, out)
+    os.makedirs(f"{out}/unfinished/part")
+    with pytest.raises(BatchStopped):
+        run_nightly_batch(spark, ledger, out, stop_after=3, run="second")
+    assert bag(run_nightly_batch(spark, ledger, out, run="second").collect()) == fact_rows
+    assert all(os.path.exists(f"{out}/{name}/_run-second") for name in BATCH_STEPS)
+    publish_parquet(spark, spark.range(3), f"{out}/unfinished")
+    assert spark.read.parquet(f"{out}/unfinished").count() == 3 and not os.path.exists(f"{out}/unfinished/part")
+
+
+def test_log_file_split_over_two_batches(spark, ledger, fact_rows, tmp_path):
+    lines = read_log_lines(spark, ledger)
+    flat, daily = jobs.flatten_sku_catalog(spark, ledger), jobs.build_daily_prices(spark, ledger)
+    store = TraceStore(spark, str(tmp_path / "store"), flat, daily)
+    store.apply(lines.where("line_no % 2 = 1"), 1)
+    store.apply(lines.where("line_no % 2 = 0 OR line_no = 1"), 2)
+    assert bag(store.trade_fact().collect()) == fact_rows
+
+
 def test_partitioned_export_round_trip(spark, ledger, fact_rows, tmp_path):
     stored = export_partitioned_fact(spark, jobs.build_trade_fact(spark, ledger), str(tmp_path / "fact"))
     assert stored.columns == TRADE_FACT_COLUMNS + ["trade_year", "trade_month"]
