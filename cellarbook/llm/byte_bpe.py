@@ -33,7 +33,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that the split pattern's \s matches.
-SPACES = "\t-\r \x85\xa0  -     　"
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LONG_SPACE = re.compile(f"[{SPACES}]{{1000,}}")
 SAFE_BOUNDARY = re.compile(f"(?<=[^{SPACES}])(?= [^{SPACES}])")
 #: Characters encoded by one call, up to the next safe boundary.
