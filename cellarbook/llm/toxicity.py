@@ -22,12 +22,10 @@ Defined results for unusual input:
 
 from __future__ import annotations
 
-import math
 import pickle
 import re
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -52,41 +50,51 @@ FOLDS = 5
 THRESHOLD = 0.3
 #: Word inputs that a task remembers before it starts afresh, and windows it scores together.
 CACHED_WORDS = 300_000
-WINDOWS_AT_ONCE = 4096
+WINDOWS_AT_ONCE = 512
 
 
-@lru_cache(maxsize=50_000)
-def grams(word: str) -> frozenset[str]:
-    """The character n-grams of a word with its ends marked."""
+#: Inputs of the network for each word.
+INPUTS = 4
+
+
+def word_keys(word: str) -> list[str]:
+    """What is counted of a word: itself, behind a space, and its n-grams with the ends marked."""
     marked = f"<{word}>"
-    return frozenset(marked[i : i + n] for n in GRAM_CHARS for i in range(len(marked) - n + 1))
+    return [" " + word] + [marked[i : i + n] for n in GRAM_CHARS for i in range(len(marked) - n + 1)]
 
 
-class WordInputs:
-    """Log-odds of words and character n-grams, and the network's inputs made of them."""
+def log_odds(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Log-odds of keys that so many documents of either class hold; 0 for those that say nothing."""
+    if not n_toxic or not n_clean:
+        return np.zeros(len(toxic))
+    prior = SMOOTHING / (n_toxic + n_clean)
+    odds = np.log((toxic + prior * n_toxic) / (n_toxic + SMOOTHING) / (clean + prior * n_clean) * (n_clean + SMOOTHING))
+    return np.where((toxic + clean >= MIN_DOCUMENTS) & (np.abs(odds) >= LEAST_ODDS), odds, 0.0)
 
-    SIZE = 4
 
-    def __init__(self, toxic: Counter, clean: Counter, n_toxic: int, n_clean: int):
-        self.odds = {}
-        for key, total in (toxic + clean).items():
-            if total >= MIN_DOCUMENTS:
-                a = (toxic[key] + SMOOTHING * n_toxic / (n_toxic + n_clean)) / (n_toxic + SMOOTHING)
-                b = (clean[key] + SMOOTHING * n_clean / (n_toxic + n_clean)) / (n_clean + SMOOTHING)
-                odds = math.log(a / b)
-                if abs(odds) >= LEAST_ODDS:
-                    self.odds[key] = odds
+def word_inputs(odds: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """The network's inputs of words, from the log-odds of their keys one after the other.
+
+    These are the word's own log-odds, whether it has any, and the highest and the mean of its n-grams.
+    """
+    first = np.cumsum(sizes) - sizes
+    own, parts = odds[first], odds.copy()
+    parts[first] = 0
+    telling = np.add.reduceat((parts != 0).astype(np.int32), first)
+    highest = np.maximum.reduceat(np.where(parts != 0, parts, -np.inf), first)
+    mean = np.add.reduceat(parts, first) / np.maximum(telling, 1)
+    return np.stack([own / 3, own != 0, np.where(telling > 0, highest, 0) / 3, mean / 3], axis=1).astype(np.float32)
 
-    def vector(self, word: str) -> tuple[float, ...]:
-        own = self.odds.get(("word", word))
-        parts = [self.odds[g] for g in grams(word) if g in self.odds] or [0.0]
-        return (own or 0.0) / 3, float(own is not None), max(parts) / 3, sum(parts) / len(parts) / 3
 
+class Numbers(dict):
+    """Numbers from 0 for keys in the order in which they are first looked up."""
 
-def _counted(words: list[str]) -> set:
-    """What a document says once, however often: its words and their n-grams."""
-    distinct = set(words)
-    return {("word", w) for w in distinct}.union(*map(grams, distinct))
+    def __missing__(self, key: str) -> int:
+        number = self[key] = len(self)
+        return number
+
+    def of(self, keys: list[str]) -> np.ndarray:
+        return np.array(list(map(self.__getitem__, keys)), np.int64)
 
 
 def windows(n_words: int) -> np.ndarray:
@@ -95,39 +103,39 @@ def windows(n_words: int) -> np.ndarray:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
 class Network:
     """Bidirectional gated recurrent units, attention pooling and a logistic output.
 
-    Arrays of both directions are stacked: axis 0 is forward and backward.
+    Arrays are stacked by gate (update, reset and candidate state), then by direction (forward and
+    backward), so that each step works on whole blocks of memory.
     """
 
     def __init__(self, seed: int = 0):
         rng = np.random.default_rng(seed)
         new = lambda *shape: rng.normal(0, 1 / np.sqrt(shape[-2]), shape).astype(np.float32)
         self.p = {
-            "wx": new(2, WordInputs.SIZE, 3 * HIDDEN), "wh": new(2, HIDDEN, 3 * HIDDEN), "b": np.zeros((2, 1, 3 * HIDDEN), np.float32),
+            "wx": new(3, 2, INPUTS, HIDDEN), "wh": new(3, 2, HIDDEN, HIDDEN), "b": np.zeros((3, 2, 1, HIDDEN), np.float32),
             "wa": new(2 * HIDDEN, HIDDEN), "va": new(HIDDEN, 1), "wo": new(2 * HIDDEN, 1), "bo": np.zeros(1, np.float32),
         }
 
     def project(self, inputs: np.ndarray) -> np.ndarray:
-        """The part of the gates that depends on the words alone, of shape (2, words, gates)."""
+        """The part of the gates that depends on the words alone, of shape (3, 2, words, hidden)."""
         return inputs @ self.p["wx"] + self.p["b"]
 
     def forward(self, gates: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Logits of windows from their projected inputs (2, steps, windows, gates)."""
-        steps, count = gates.shape[1:3]
+        """Logits of windows from their projected inputs (3, 2, steps, windows, hidden)."""
+        steps, count = gates.shape[2:4]
         h = np.zeros((2, count, HIDDEN), np.float32)
         states, kept = np.empty((2, steps, count, HIDDEN), np.float32), []
         for t in range(steps):
-            x = np.stack([gates[0, t], gates[1, steps - 1 - t]])
+            x = np.stack([gates[:, 0, t], gates[:, 1, steps - 1 - t]], axis=1)
             u = h @ self.p["wh"]
-            zr = _sigmoid(x[..., : 2 * HIDDEN] + u[..., : 2 * HIDDEN])
-            z, r = zr[..., :HIDDEN], zr[..., HIDDEN:]
-            n = np.tanh(x[..., 2 * HIDDEN :] + r * u[..., 2 * HIDDEN :])
-            kept.append((h, z, r, n, u[..., 2 * HIDDEN :]))
+            z, r = _sigmoid(x[:2] + u[:2])
+            n = np.tanh(x[2] + r * u[2])
+            kept.append((h, z, r, n, u[2]))
             h = n + z * (h - n)
             states[0, t], states[1, steps - 1 - t] = h[0], h[1]
         both = np.concatenate([states[0], states[1]], axis=-1)
@@ -141,7 +149,7 @@ class Network:
         """Gradients of the mean log loss over windows of ``inputs`` (steps, windows, size)."""
         steps, count = inputs.shape[:2]
         flat = inputs.reshape(-1, inputs.shape[-1])
-        logits, (kept, both, hidden, weight, pooled) = self.forward(self.project(flat).reshape(2, steps, count, -1))
+        logits, (kept, both, hidden, weight, pooled) = self.forward(self.project(flat).reshape(3, 2, steps, count, -1))
         g = {k: np.zeros_like(v) for k, v in self.p.items()}
         out = ((_sigmoid(logits) - target) / count)[:, None].astype(np.float32)
         g["wo"], g["bo"] = pooled.T @ out, out.sum(axis=0)
@@ -160,12 +168,12 @@ class Network:
             d_h = d_h + np.stack([d_states[0, t], d_states[1, steps - 1 - t]])
             d_n = d_h * (1 - z) * (1 - n**2)
             d_z, d_r = d_h * (h - n) * z * (1 - z), d_n * un * r * (1 - r)
-            d_x, d_u = np.concatenate([d_z, d_r, d_n], axis=-1), np.concatenate([d_z, d_r, d_n * r], axis=-1)
+            d_x, d_u = np.stack([d_z, d_r, d_n]), np.stack([d_z, d_r, d_n * r])
             x = np.stack([inputs[t], inputs[steps - 1 - t]])
             g["wx"] += x.transpose(0, 2, 1) @ d_x
             g["wh"] += h.transpose(0, 2, 1) @ d_u
-            g["b"] += d_x.sum(axis=1, keepdims=True)
-            d_h = d_h * z + d_u @ self.p["wh"].transpose(0, 2, 1)
+            g["b"] += d_x.sum(axis=2, keepdims=True)
+            d_h = d_h * z + (d_u @ self.p["wh"].swapaxes(2, 3)).sum(axis=0)
         return g
 
     def fit(self, inputs: np.ndarray, target: np.ndarray, steps: int = 500, batch: int = 256, rate: float = 0.01) -> None:
@@ -181,34 +189,29 @@ class Network:
 
 
 class ToxicityModel:
-    """Word inputs, network and calibration; scores lists of texts."""
+    """Log-odds by key, network and calibration; scores lists of texts."""
 
-    def __init__(self, inputs: WordInputs, network: Network, slope: float, offset: float):
-        self.inputs, self.network, self.slope, self.offset = inputs, network, slope, offset
+    def __init__(self, odds: dict[str, float], network: Network, slope: float, offset: float):
+        self.odds, self.network, self.slope, self.offset = odds, network, slope, offset
         self._forget()
 
     def _forget(self) -> None:
-        self.rows, self.vectors, self.gates = {}, [(0.0,) * WordInputs.SIZE], None
+        # The empty word, which has no log-odds, fills up windows.
+        self.rows, self.gates = Numbers({"": 0}), np.empty((0, 3, 2, HIDDEN), np.float32)
 
     def __getstate__(self) -> dict:
-        return {k: getattr(self, k) for k in ("inputs", "network", "slope", "offset")}
+        return {k: getattr(self, k) for k in ("odds", "network", "slope", "offset")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
         self._forget()
 
-    def _row(self, word: str) -> int:
-        if (row := self.rows.get(word)) is None:
-            row = self.rows[word] = len(self.vectors)
-            self.vectors.append(self.inputs.vector(word))
-        return row
-
     def _projected(self) -> np.ndarray:
         """The gates of all words met so far, row by row; only new words are computed."""
-        done = 0 if self.gates is None else self.gates.shape[1]
-        if done < len(self.vectors):
-            new = self.network.project(np.array(self.vectors[done:], np.float32))
-            self.gates = new if self.gates is None else np.concatenate([self.gates, new], axis=1)
+        if new := [word_keys(word) for word in islice(self.rows, len(self.gates), None)]:
+            odds = np.array(list(map(self.odds.get, chain.from_iterable(new), repeat(0.0))))
+            gates = self.network.project(word_inputs(odds, list(map(len, new))))
+            self.gates = np.concatenate([self.gates, np.moveaxis(gates, 2, 0)])
         return self.gates
 
     def logits(self, texts: list[str]) -> np.ndarray:
@@ -218,17 +221,18 @@ class ToxicityModel:
         best = np.full(len(texts), -np.inf, np.float32)
         starts, owners, flat, at = [], [], [], 0
         for i, text in enumerate(texts):
-            rows = [self._row(w) for w in WORD.findall(text.lower())]
-            own = windows(len(rows)) + at
-            starts.append(own)
+            rows = self.rows.of(WORD.findall(text.lower()))
+            own = windows(len(rows))
+            starts.append(own + at)
             owners.append(np.full(len(own), i))
-            rows += [0] * (own[-1] + WINDOW_WORDS - at - len(rows))
-            flat.append(np.array(rows, np.int64))
-            at += len(rows)
+            flat.append(np.pad(rows, (0, own[-1] + WINDOW_WORDS - len(rows))))
+            at += len(flat[-1])
         gates, flat, starts, owners = self._projected(), *map(np.concatenate, (flat, starts, owners))
         for i in range(0, len(starts), WINDOWS_AT_ONCE):
-            words = flat[starts[i : i + WINDOWS_AT_ONCE] + np.arange(WINDOW_WORDS)[:, None]]
-            np.maximum.at(best, owners[i : i + WINDOWS_AT_ONCE], self.network.forward(gates[:, words])[0])
+            own = starts[i : i + WINDOWS_AT_ONCE]
+            near = gates.take(flat[own[0] : own[-1] + WINDOW_WORDS], axis=0)
+            words = near.take(own - own[0] + np.arange(WINDOW_WORDS)[:, None], axis=0)
+            np.maximum.at(best, owners[i : i + WINDOWS_AT_ONCE], self.network.forward(words.transpose(2, 3, 0, 1, 4))[0])
         return best
 
     def scores(self, texts: list[str]) -> np.ndarray:
@@ -238,7 +242,7 @@ class ToxicityModel:
 def _windowed(vectors: np.ndarray) -> np.ndarray:
     """All windows (windows, WINDOW_WORDS, size) of one document's word inputs."""
     starts = windows(len(vectors))
-    padded = np.zeros((starts[-1] + WINDOW_WORDS, WordInputs.SIZE), np.float32)
+    padded = np.zeros((starts[-1] + WINDOW_WORDS, INPUTS), np.float32)
     padded[: len(vectors)] = vectors
     return padded[starts[:, None] + np.arange(WINDOW_WORDS)]
 
@@ -248,26 +252,28 @@ def train(texts: list[str], toxic: list[int], weights: list[float]) -> ToxicityM
     target, weight = np.array(toxic), np.array(weights, dtype=np.float64)
     if not len(target) or target.min() == target.max():
         return None
-    words = [WORD.findall(t.lower()) for t in texts]
+    words, keys = Numbers(), Numbers()
+    rows = [words.of(WORD.findall(t.lower())) for t in texts]
+    held = [keys.of(word_keys(word)) for word in words]
     fold = np.arange(len(texts)) % FOLDS
-    counts = {(f, c): Counter() for f in range(FOLDS) for c in (0, 1)}
-    for own, f, c in zip(words, fold.tolist(), toxic):
-        counts[f, c].update(_counted(own))
-    sizes = {(f, c): int(((fold == f) & (target == c)).sum()) for f, c in counts}
-
-    def inputs_without(left: int | None) -> WordInputs:
+    counts = np.zeros((FOLDS, 2, len(keys)), np.int32)
+    for own, f, c in zip(rows, fold, toxic):
+        if len(own):
+            # What a document says counts once, however often it says it.
+            counts[f, c, np.unique(np.concatenate([held[w] for w in np.unique(own)]))] += 1
+    sizes = np.array([[((fold == f) & (target == c)).sum() for c in (0, 1)] for f in range(FOLDS)])
+
+    def odds_without(left: int | None) -> np.ndarray:
         rest = [f for f in range(FOLDS) if f != left]
-        sums = [sum((counts[f, c] for f in rest), Counter()) for c in (1, 0)]
-        return WordInputs(*sums, *(sum(sizes[f, c] for f in rest) for c in (1, 0)))
+        (clean, hits), (n_clean, n_toxic) = counts[rest].sum(axis=0), sizes[rest].sum(axis=0)
+        return log_odds(hits, clean, n_toxic, n_clean)
 
     documents: list[np.ndarray] = [np.empty(0)] * len(texts)
+    flat, lengths = np.concatenate([*held, np.empty(0, np.int64)]), list(map(len, held))
     for f in range(FOLDS):
-        inputs, seen = inputs_without(f), {}
+        inputs = word_inputs(odds_without(f)[flat], lengths) if held else np.empty((0, INPUTS), np.float32)
         for i in np.flatnonzero(fold == f):
-            for w in words[i]:
-                if w not in seen:
-                    seen[w] = inputs.vector(w)
-            documents[i] = _windowed(np.array([seen[w] for w in words[i]], np.float32).reshape(-1, WordInputs.SIZE))
+            documents[i] = _windowed(inputs[rows[i]])
     # A toxic document has its toxic passage in some window: at first the one whose inputs stand out
     # most, then the one that the network itself picks. All windows of clean documents are clean.
     owners = np.repeat(np.arange(len(texts)), [len(d) for d in documents])
@@ -279,13 +285,15 @@ def train(texts: list[str], toxic: list[int], weights: list[float]) -> ToxicityM
         rank[order] = np.arange(len(order)) - np.searchsorted(owners, owners[order])
         chosen = np.flatnonzero(np.where(target[owners] == 1, rank < 1, rank < 4))
         network.fit(everything[chosen], target[owners[chosen]], steps)
-        gates = lambda part: network.project(part.reshape(-1, WordInputs.SIZE)).reshape(2, *part.shape[:2], -1)
+        gates = lambda part: network.project(part.reshape(-1, INPUTS)).reshape(3, 2, *part.shape[:2], -1)
         parts = [everything[i : i + WINDOWS_AT_ONCE].transpose(1, 0, 2) for i in range(0, len(everything), WINDOWS_AT_ONCE)]
         heat = np.concatenate([network.forward(gates(part))[0] for part in parts])
     best = np.full(len(texts), -np.inf)
     np.maximum.at(best, owners, heat)
     slope, offset = _calibrate(best, target, weight)
-    return ToxicityModel(inputs_without(None), network, slope, offset)
+    odds = odds_without(None)
+    telling = {key: value for key, value in zip(keys, odds.tolist()) if value}
+    return ToxicityModel(telling, network, slope, offset)
 
 
 def _calibrate(logits: np.ndarray, target: np.ndarray, weight: np.ndarray) -> tuple[float, float]:

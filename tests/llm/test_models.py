@@ -49,13 +49,19 @@ def test_toxicity(spark, odd_rows):
     assert toxicity.learn(documents, labels.where("toxic = 0")) is None
 
 
+def test_toxicity_learned_from_one_toxic_text():
+    texts = [text for _, text in labelled(12)[0]] + ["", "!"]
+    model = toxicity.train(texts, [1] + [0] * 13, [1.0] * 14)
+    assert np.isfinite(model.scores(texts + ["word " * 1000])).all()
+
+
 def test_gradients_match_differences():
     rng, network = np.random.default_rng(0), toxicity.Network()
     network.p = {k: v.astype(np.float64) for k, v in network.p.items()}
-    inputs, target = rng.normal(size=(6, 5, toxicity.WordInputs.SIZE)), np.array([0, 1, 0, 1, 1])
+    inputs, target = rng.normal(size=(6, 5, toxicity.INPUTS)), np.array([0, 1, 0, 1, 1])
 
     def loss():
-        gates = network.project(inputs.reshape(-1, inputs.shape[-1])).reshape(2, 6, 5, -1)
+        gates = network.project(inputs.reshape(-1, inputs.shape[-1])).reshape(3, 2, 6, 5, -1)
         p = 1 / (1 + np.exp(-network.forward(gates)[0]))
         return -np.mean(np.log(np.where(target == 1, p, 1 - p)))
 
