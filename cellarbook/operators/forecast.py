@@ -1,11 +1,12 @@
 """Weekly volume forecasts per product for restocking.
 
 Weekly traded units (buys and sells alike, ISO weeks starting on Monday) are smoothed with an
-exponentially weighted moving average; weeks without trades count as zero between a product's
-first and last trading week. The level is the forecast for each of the next ``horizon`` weeks.
+exponentially weighted moving average; weeks without trades count as zero from a product's first
+trading week to the last week in which anything was traded, so a product that stopped trading fades
+out. The level is the forecast for each of the ``horizon`` weeks after that last week.
 
 The smoothing needs no ordered window: the weight of a week depends only on its distance from the
-product's last week, so the level is one grouped sum, combined map-side, with the weight of the
+newest week, so the level is one grouped sum, combined map-side, with the weight of the
 zero weeks added in closed form.
 """
 
@@ -29,28 +30,32 @@ def weekly_volume(fact: DataFrame) -> DataFrame:
 
 
 def forecast_weekly_volume(fact: DataFrame, alpha: float = DEFAULT_ALPHA, horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """Forecast units for the ``horizon`` weeks after each product's last trading week.
+    """Forecast units per product for the ``horizon`` weeks after the last week of all trades.
 
-    Columns: code, last_week, history_weeks, week_start, horizon, forecast_units.
+    Columns: code, last_week (of the product's own trades), history_weeks, week_start, horizon,
+    forecast_units.
     """
     weeks = weekly_volume(fact)
     span = weeks.groupBy("code").agg(
         F.min("week_start").alias("_first"), F.max("week_start").alias("last_week")
     )
+    newest = weeks.agg(F.max("week_start")).scalar()
+    span = span.withColumn("_newest", newest)
     decay = 1.0 - alpha
     aged = weeks.join(span, "code").withColumn(
-        "_age", (F.datediff("last_week", "week_start") / 7).cast("int")
+        "_age", (F.datediff("_newest", "week_start") / 7).cast("int")
     )
-    level = aged.groupBy("code", "last_week", "_first").agg(
+    level = aged.groupBy("code", "last_week", "_first", "_newest").agg(
         F.sum(F.col("units") * F.pow(F.lit(decay), F.col("_age"))).alias("_weighted")
     )
-    history = (F.datediff("last_week", "_first") / 7).cast("int") + 1
+    history = (F.datediff("_newest", "_first") / 7).cast("int") + 1
     # Sum of decay^k for k = 0 .. history-1: the weights of every week in the span, zero weeks too.
     weight_total = (1 - F.pow(F.lit(decay), history)) / F.lit(alpha)
     steps = F.sequence(F.lit(1), F.lit(horizon))
     return level.select(
         "code",
         "last_week",
+        "_newest",
         history.alias("history_weeks"),
         (F.col("_weighted") / weight_total).alias("_level"),
         F.explode(steps).alias("horizon"),
@@ -58,7 +63,7 @@ def forecast_weekly_volume(fact: DataFrame, alpha: float = DEFAULT_ALPHA, horizo
         "code",
         "last_week",
         "history_weeks",
-        F.date_add("last_week", F.col("horizon") * 7).alias("week_start"),
+        F.date_add("_newest", F.col("horizon") * 7).alias("week_start"),
         "horizon",
         F.col("_level").alias("forecast_units"),
     )

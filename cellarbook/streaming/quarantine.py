@@ -3,7 +3,8 @@
 Lines are judged alone, so each micro-batch is classified on its own: quarantined lines are
 appended to the quarantine table with their reason, the others to the clean input table. Both
 writes replace only the micro-batch's own partition, so a replay after a restart gives the same
-tables. Each (source_file, line_no) is taken once.
+tables. Each (source_file, line_no) is taken once: lines that an earlier micro-batch stored in either
+table are left out, however long ago that was and whatever their file is called.
 """
 
 from __future__ import annotations
@@ -12,36 +13,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellarbook.functions.parsing import landing_day
 from cellarbook.operators.quality import QUARANTINE_LOG_LINES_SQL, classify_log_lines
+from cellarbook.plans.publish import exists
 
-DEDUP_HORIZON = "30 days"
+LINE_KEY = ["source_file", "line_no"]
+
+
+def _new_lines(batch: DataFrame, batch_id: int, tables: tuple[str, ...]) -> DataFrame:
+    """Each line of the micro-batch once, without those that other micro-batches stored in ``tables``."""
+    # The smallest text, so that both writes below see the same line should a key have two texts.
+    spark, lines = batch.sparkSession, batch.groupBy(*LINE_KEY).agg(F.min("line").alias("line"))
+    for path in tables:
+        if exists(spark, path):
+            stored = spark.read.schema("source_file string, line_no bigint, batch int").parquet(path)
+            lines = lines.join(stored.where(F.col("batch") != batch_id).select(*LINE_KEY), LINE_KEY, "left_anti")
+    return lines
 
 
 def _write_batch(batch: DataFrame, batch_id: int, quarantine: str, usable: str) -> None:
-    classified = classify_log_lines(batch).withColumn("batch", F.lit(batch_id)).persist()
-    try:
-        for rows, path in (
-            (classified.where(F.col("reason").isNotNull()), quarantine),
-            (classified.where(F.col("reason").isNull()).drop("reason"), usable),
-        ):
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "batch"
-            ).parquet(path)
-    finally:
-        classified.unpersist()
+    lines = _new_lines(batch, batch_id, (quarantine, usable))
+    classified = classify_log_lines(lines).withColumn("batch", F.lit(batch_id))
+    for rows, path in (
+        (classified.where(F.col("reason").isNotNull()), quarantine),
+        (classified.where(F.col("reason").isNull()).drop("reason"), usable),
+    ):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
 
 def start_log_quarantine(lines: DataFrame, quarantine: str, usable: str, checkpoint: str) -> StreamingQuery:
     """Start splitting landed lines into the quarantine table and the usable-lines table."""
-    unique = (
-        lines.withColumn("_landed", landing_day(F.col("source_file")).cast("timestamp"))
-        .withWatermark("_landed", DEDUP_HORIZON)
-        .dropDuplicatesWithinWatermark(["source_file", "line_no"])
-        .drop("_landed")
-    )
     return (
-        unique.writeStream.option("checkpointLocation", checkpoint)
+        lines.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: _write_batch(batch, int(batch_id), quarantine, usable))
         .trigger(availableNow=True)
         .start()

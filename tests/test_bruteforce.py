@@ -249,6 +249,16 @@ def test_forecast_of_a_steady_series_is_the_level(spark):
     assert str(got[0].week_start) == "2024-02-05"
 
 
+def test_forecast_of_a_product_that_stopped_trading(spark):
+    rows = [("A", "2024-01-01", 10), ("A", "2024-01-08", 20), ("B", "2024-01-01", 5), ("B", "2024-01-22", 5)]
+    fact = spark.createDataFrame(rows, "code string, date string, units int").withColumn("date", F.to_date("date"))
+    got = {r.code: r for r in forecast_weekly_volume(fact, alpha=0.5, horizon=1).collect()}
+    assert {str(r.week_start) for r in got.values()} == {"2024-01-29"}
+    # Weeks from the newest back: 0, 0, 20, 10 with weights 1, 1/2, 1/4, 1/8.
+    assert got["A"].forecast_units == pytest.approx((20 / 4 + 10 / 8) / (1 + 1 / 2 + 1 / 4 + 1 / 8))
+    assert got["A"].history_weeks == 4 and str(got["A"].last_week) == "2024-01-08"
+
+
 def test_forecast_beats_the_overall_mean_on_a_level_shift(spark):
     # Made-up weekly units: 40 weeks at 10, then 12 at 50; the held-out next weeks stay at 50.
     weeks = [10] * 40 + [50] * 12

@@ -98,3 +98,17 @@ def test_quarantine_stream(spark, ledger, tmp_path):
     start_log_quarantine(log_line_stream(spark, landed), q, u, str(tmp_path / "ckpt")).awaitTermination()
     assert bag(spark.read.parquet(q).drop("batch").collect()) == bag(jobs.quarantine_log_lines(spark, ledger).collect())
     assert spark.read.parquet(q).count() + spark.read.parquet(u).count() == read_log_lines(spark, ledger).count()
+
+
+def test_quarantine_takes_late_files_and_repeats_once(spark, tmp_path):
+    landed, q, u = (str(tmp_path / name) for name in ("landed", "quarantine", "usable"))
+    good, bad = "2024-01-05 10:00:00 | STATUS | 00000000000000aa | COMPLETED", "cut off"
+    # Made-up files: a new one, one dated two months earlier, one without a day in its path, and repeats.
+    files = ["logs/2024/03/02/a.log", "logs/2024/01/05/b.log", "other/c.log", "logs/2024/03/02/a.log"]
+    for name in files:
+        rows = [(name, 1, good), (name, 2, bad), (name, 2, bad)]
+        spark.createDataFrame(rows, "source_file string, line_no bigint, line string").coalesce(1).write.mode("append").parquet(landed)
+        start_log_quarantine(log_line_stream(spark, landed), q, u, str(tmp_path / "ckpt")).awaitTermination()
+    for path, line_no in ((q, 2), (u, 1)):
+        found = sorted((r.source_file, r.line_no) for r in spark.read.parquet(path).collect())
+        assert found == sorted((name, line_no) for name in set(files))
