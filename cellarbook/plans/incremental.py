@@ -15,7 +15,7 @@ Storage is plain partitioned Parquet, without a table format and without deletin
 - ``versions`` records which batch holds the current rows of each bucket. It is written last, so
   a reader never sees a half-applied batch, and a bucket that became empty is simply current at a
   batch with no rows.
-- ``ingested`` and ``done`` record the files and batches already applied, so re-delivered files
+- ``ingested``, written after it, records the lines of each applied batch, so re-delivered lines
   are skipped and a restart resumes after the last finished batch.
 
 Writing a batch again overwrites only its own partitions, which makes every batch idempotent, as
@@ -25,6 +25,8 @@ separate compaction removes them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +38,12 @@ from cellarbook.operators.traces import CLEAN_LOG_COLUMNS
 from cellarbook.plans.publish import exists, publish_parquet
 from cellarbook.session import run_dir, prepare_session
 from cellarbook.sources.logs import parse_log_lines
-from cellarbook.sources.tables import read_log_lines
+from cellarbook.sources.tables import LOG_LINES_SCHEMA, read_log_lines
 
 # Trace buckets: each batch rewrites the buckets it touches, so more buckets mean smaller rewrites
 # on a cluster and more, smaller files on a single machine.
 DEFAULT_BUCKETS = 16
+INGESTED_SCHEMA = "source_file string, line_no bigint, batch int"
 
 
 def trace_bucket(trace_id: F.Column, buckets: int) -> F.Column:
@@ -59,6 +62,11 @@ class TraceStore:
         # batch recomputes them and a restart reads the same ones.
         self.flat_skus = self._fixed(flat_skus, "flat_skus")
         self.daily = self._fixed(daily, "daily_prices")
+        # Tables may have no file yet after a batch without orders, so their schemas are worked out here.
+        typed = parse_log_lines(spark.createDataFrame([], LOG_LINES_SCHEMA))
+        clean = traces.clean_logs(typed)
+        tables = {"landed": typed, "clean_logs": clean, "trade_fact": trade_fact(clean, self.flat_skus, self.daily)}
+        self.schemas = {name: table.schema.add("bucket", "integer").add("batch", "integer") for name, table in tables.items()}
 
     def _fixed(self, df: DataFrame, name: str) -> DataFrame:
         publish_parquet(self.spark, df, self._path(name), run="fixed")
@@ -76,14 +84,21 @@ class TraceStore:
             .parquet(self._path(name))
         )
 
-    def done_batches(self) -> DataFrame | None:
-        return self.spark.read.parquet(self._path("done")) if exists(self.spark, self._path("done")) else None
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schemas[name]).parquet(self._path(name))
+
+    def next_batch(self) -> int:
+        """The number after that of the last finished batch, from 0."""
+        if not exists(self.spark, self._path("ingested")):
+            return 0
+        last = self.spark.read.schema(INGESTED_SCHEMA).parquet(self._path("ingested")).agg(F.max("batch")).first()[0]
+        return 0 if last is None else last + 1
 
     def new_lines(self, lines: DataFrame) -> DataFrame:
         """Raw lines not ingested by an earlier batch; a file's lines may arrive over several batches."""
         if not exists(self.spark, self._path("ingested")):
             return lines
-        seen = self.spark.read.parquet(self._path("ingested")).select("source_file", "line_no")
+        seen = self.spark.read.schema(INGESTED_SCHEMA).parquet(self._path("ingested")).select("source_file", "line_no")
         return lines.join(seen, ["source_file", "line_no"], "left_anti")
 
     def apply(self, lines: DataFrame, batch: int) -> None:
@@ -91,22 +106,23 @@ class TraceStore:
         # The batch's new lines feed two writes; keep them for the batch instead of rereading.
         fresh = self.new_lines(lines).persist()
         try:
-            self._apply(fresh, batch)
+            self.apply_new(fresh, batch)
         finally:
             fresh.unpersist()
 
-    def _apply(self, fresh: DataFrame, batch: int) -> None:
+    def apply_new(self, fresh: DataFrame, batch: int) -> None:
+        """Apply one batch of raw lines of which none was ingested before."""
         typed = parse_log_lines(fresh).where(F.col("trace_id").isNotNull())
         landed = typed.withColumns(
             {"bucket": trace_bucket(F.col("trace_id"), self.buckets), "batch": F.lit(batch)}
         )
         self._write(landed, "landed", ["bucket", "batch"])
-        this_batch = self.spark.read.parquet(self._path("landed")).where(F.col("batch") == batch)
+        this_batch = self._read("landed").where(F.col("batch") == batch)
         touched = this_batch.select("bucket").distinct()
         traces_in_batch = this_batch.select("bucket", "trace_id").distinct()
         # All landed lines of the traces in this batch; only these traces are recomputed.
         history = (
-            self.spark.read.parquet(self._path("landed"))
+            self._read("landed")
             .join(F.broadcast(touched), "bucket", "left_semi")
             .join(traces_in_batch, ["bucket", "trace_id"], "left_semi")
             .dropDuplicates(["source_file", "line_no"])
@@ -115,7 +131,7 @@ class TraceStore:
             "bucket", trace_bucket(F.col("trace_id"), self.buckets)
         )
         self._write_version("clean_logs", recomputed, touched, traces_in_batch, batch)
-        clean_now = self.spark.read.parquet(self._path("clean_logs")).where(F.col("batch") == batch)
+        clean_now = self._read("clean_logs").where(F.col("batch") == batch)
         touched_clean = clean_now.join(traces_in_batch, ["bucket", "trace_id"], "left_semi").drop("batch")
         facts = trade_fact(touched_clean, self.flat_skus, self.daily).withColumn(
             "bucket", trace_bucket(F.col("trace_id"), self.buckets)
@@ -124,8 +140,6 @@ class TraceStore:
         self._write(touched.withColumn("batch", F.lit(batch)), "versions", ["batch"])
         files = fresh.select("source_file", "line_no").distinct().withColumn("batch", F.lit(batch))
         self._write(files, "ingested", ["batch"])
-        finished = self.spark.range(1).select(F.current_timestamp().alias("finished_at"), F.lit(batch).alias("batch"))
-        self._write(finished, "done", ["batch"])
 
     def _write_version(self, name: str, recomputed: DataFrame, touched: DataFrame,
                        traces_in_batch: DataFrame, batch: int) -> None:
@@ -147,7 +161,7 @@ class TraceStore:
         self._write(recomputed.withColumn("batch", F.lit(batch)), name, ["bucket", "batch"])
 
     def _current(self, name: str, before: int | None = None) -> DataFrame:
-        versions = self.spark.read.parquet(self._path("versions"))
+        versions = self.spark.read.schema("bucket int, batch int").parquet(self._path("versions"))
         if before is not None:
             versions = versions.where(F.col("batch") < before)
         current = (
@@ -156,7 +170,7 @@ class TraceStore:
             .agg(F.max("batch").alias("batch"))
         )
         # One row per bucket: a side whose size is fixed by the bucket count.
-        return self.spark.read.parquet(self._path(name)).join(F.broadcast(current), ["bucket", "batch"], "left_semi")
+        return self._read(name).join(F.broadcast(current), ["bucket", "batch"], "left_semi")
 
     def clean_logs(self) -> DataFrame:
         return self._current("clean_logs").select(*CLEAN_LOG_COLUMNS)
@@ -168,30 +182,25 @@ class TraceStore:
         return self._current("trade_fact", before).select(*TRADE_FACT_COLUMNS)
 
 
-def landing_batches(lines: DataFrame, batch_days: int) -> DataFrame:
-    """Raw lines with ``batch``: their landing day's position in ``batch_days``-day steps."""
-    day = landing_day(F.col("source_file"))
-    return lines.withColumn("batch", F.floor(F.unix_date(day) / batch_days).cast("int"))
-
-
 def incremental_fact_by_landing_day(
     spark: SparkSession, lines: DataFrame, flat_skus: DataFrame, daily: DataFrame, root: str,
     batch_days: int = 1, buckets: int = DEFAULT_BUCKETS,
 ) -> TraceStore:
-    """Apply log files batch by batch in ascending landing day; resume after the last done batch.
+    """Apply the log lines that ``root`` has not ingested yet, in batches by ascending landing day.
 
-    The driver loops over batch numbers only (one per landing day or group of days, bounded by
-    the calendar); every batch's work runs on the cluster.
+    The new lines are first dealt out into one folder per batch, so each batch reads only its own.
+    Lines whose path names no landing day form the last batch. The driver loops over batches only
+    (one per landing day or group of days, bounded by the calendar); their work runs on the cluster.
     """
     store = TraceStore(spark, root, flat_skus, daily, buckets)
-    batched = landing_batches(lines, batch_days)
-    numbers = sorted(r.batch for r in batched.select("batch").distinct().collect() if r.batch is not None)
-    done_df = store.done_batches()
-    done = {r.batch for r in done_df.collect()} if done_df is not None else set()
-    for number in numbers:
-        if number in done:
-            continue
-        store.apply(batched.where(F.col("batch") == number).drop("batch"), number)
+    period = F.floor(F.unix_date(landing_day(F.col("source_file"))) / batch_days).cast("int")
+    waiting = f"{store.root}/waiting/{uuid.uuid4().hex}"
+    fresh = store.new_lines(lines).select("source_file", "line_no", "line", period.alias("period"))
+    fresh.hint("rebalance", "period").write.partitionBy("period").parquet(waiting)
+    dealt = spark.read.schema(fresh.schema).parquet(waiting)
+    periods = sorted((r.period for r in dealt.select("period").distinct().collect()), key=lambda p: (p is None, p))
+    for number, own in enumerate(periods, store.next_batch()):
+        store.apply_new(dealt.where(F.col("period").eqNullSafe(F.lit(own))).drop("period"), number)
     return store
 
 

@@ -126,6 +126,26 @@ def test_incremental_by_day_equals_full_build(spark, ledger, fact_rows, tmp_path
     assert bag(store.clean_logs().collect()) == bag(jobs.clean_trade_logs(spark, ledger).collect())
 
 
+def test_incremental_takes_late_and_undated_files(spark, tmp_path):
+    # Made-up files: heartbeats alone, a trade split over three days, and a path without a landing day.
+    rows = [
+        ("logs/2024/01/02/a.log", 1, "2024-01-02 08:00:00 | HEARTBEAT | - | ok"),
+        ("logs/2024/01/04/a.log", 1, "2024-01-03 09:05:00 | STATUS | t01 | COMPLETED"),
+        ("other/b.log", 1, "2024-01-03 10:00:00 | ORDER | t02 | sell WINE-AAA-001 3"),
+        ("other/b.log", 2, "2024-01-03 10:05:00 | STATUS | t02 | COMPLETED"),
+    ]
+    late = [("logs/2024/01/02/b.log", 1, "2024-01-03 09:00:00 | ORDER | t01 | buy WINE-AAA-001 5")]
+    folder = write_tables(spark, str(tmp_path / "in"), rows + late, golden.SKU_LINES, golden.QUOTES, golden.STOCK)
+    lines, root = read_log_lines(spark, folder), str(tmp_path / "store")
+    flat, daily = jobs.flatten_sku_catalog(spark, folder), jobs.build_daily_prices(spark, folder)
+    store = incremental_fact_by_landing_day(spark, lines.where("source_file <> 'logs/2024/01/02/b.log'"), flat, daily, root)
+    assert {r.trace_id for r in store.trade_fact().collect()} == {"t02"}
+    # A file of a day that was applied before still counts.
+    store = incremental_fact_by_landing_day(spark, lines, flat, daily, root)
+    want = bag(jobs.build_trade_fact(spark, folder).collect())
+    assert bag(store.trade_fact().collect()) == want and sum(want.values()) == 2
+
+
 def test_batch_from_delivered_files(spark, ledger, fact_rows, tmp_path):
     """Log text files and JSON Lines files read back to the same rows and the same fact table."""
     logs, skus = tmp_path / "logs_in", tmp_path / "skus_in"
