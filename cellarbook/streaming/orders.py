@@ -1,16 +1,21 @@
 """Daily ordered units from the live log, counting lines that land at most two days late.
 
 A line counts only when its file's landing day is at most ``max_delay_days`` after the line's own
-day. The day is the event time: with a watermark of ``max_delay_days + 1`` days behind the latest
-day seen, a day's row is emitted once, in append mode, when no counted line can still arrive, and
-its aggregation state is dropped. Re-delivered lines are removed by a deduplication bounded by
-the same watermark.
+day. The stream's clock is the landing day, not the time written in a line, so a line dated far in
+the future closes nothing. A day's row is emitted once, in append mode, when files have landed that
+are too late for it, and its state (three numbers) is dropped. Re-delivered lines are removed by a
+deduplication bounded by the same clock.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cellarbook.functions.parsing import landing_day
 from cellarbook.operators.traces import with_order_fields
@@ -18,31 +23,49 @@ from cellarbook.sources.logs import parse_log_lines
 from cellarbook.tables_sql import with_tables
 
 MAX_DELAY_DAYS = 2
+#: Files may arrive a day out of order. Half a day keeps the clock off midnight, where landing days lie.
+ARRIVAL_SLACK = "36 hours"
+#: Later landing days count as this one, as pandas has no times after it.
+LAST_LANDING = "2262-01-01"
+UNITS_SCHEMA = "code string, day date, orders bigint, units bigint"
 
 
 def order_units_with_lateness(lines: DataFrame, max_delay_days: int = MAX_DELAY_DAYS) -> DataFrame:
-    """Streaming (or batch) daily orders and units per product; columns code, day, orders, units.
-
-    One watermark, on the order day, bounds both stateful steps: copies of a line share its file
-    and so its day, so deduplication state can expire with the day's aggregation state.
-    """
+    """Streaming (or batch) daily orders and units per product; columns code, day, orders, units."""
     typed = parse_log_lines(lines)
     orders = with_order_fields(typed.where(F.col("message_type") == "ORDER")).where(
         F.col("timestamp").isNotNull() & F.col("code").isNotNull()
     )
-    counted = orders.withColumn("day", F.to_date("timestamp")).where(
-        landing_day(F.col("source_file")) <= F.date_add("day", max_delay_days)
-    )
-    timed = counted.withColumn("_day_time", F.col("day").cast("timestamp")).withWatermark(
-        "_day_time", f"{max_delay_days + 1} days"
-    )
+    counted = orders.select(
+        "source_file", "line_no", "code", F.to_date("timestamp").alias("day"), F.col("units").cast("bigint").alias("units"),
+        landing_day(F.col("source_file")).cast("timestamp").alias("landed"),
+    ).where(F.col("landed") <= F.date_add("day", max_delay_days))
     key = ["source_file", "line_no"]
-    unique = timed.dropDuplicatesWithinWatermark(key) if lines.isStreaming else timed.dropDuplicates(key)
+    if not lines.isStreaming:
+        totals = (F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"))
+        return counted.dropDuplicates(key).groupBy("code", "day").agg(*totals)
+
+    def add_up(group: tuple[str, dt.date], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Add a batch's orders to a product's day, or emit the day once it has closed."""
+        orders, known, units = state.get if state.exists else (0, 0, 0)
+        if state.hasTimedOut:
+            state.remove()
+            row = pd.DataFrame({"code": [group[0]], "day": [group[1]], "orders": [orders]})
+            yield row.assign(units=pd.array([units if known else None], "Int64"))
+            return
+        for part in parts:
+            orders, known, units = orders + len(part), known + int(part.units.count()), units + int(part.units.sum())
+        state.update((orders, known, units))
+        last_landing = group[1] - dt.date(1970, 1, 1) + dt.timedelta(days=max_delay_days)
+        state.setTimeoutTimestamp(last_landing // dt.timedelta(milliseconds=1))
+
+    clock = F.least("landed", F.lit(LAST_LANDING).cast("timestamp"))
     return (
-        unique
-        .groupBy("code", "_day_time")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"))
-        .select("code", F.to_date("_day_time").alias("day"), "orders", "units")
+        counted.withColumn("landed", clock).withWatermark("landed", ARRIVAL_SLACK).dropDuplicatesWithinWatermark(key)
+        .groupBy("code", "day")
+        .applyInPandasWithState(
+            add_up, UNITS_SCHEMA, "orders bigint, known bigint, units bigint", "append", GroupStateTimeout.EventTimeTimeout
+        )
     )
 
 

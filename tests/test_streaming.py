@@ -80,6 +80,31 @@ def test_order_units_with_lateness(spark, ledger, tmp_path):
     assert got[("WINE-AAA-001", "2024-01-03")] == (4, 12)
 
 
+def test_future_dated_order_closes_no_other_day(spark, tmp_path):
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    # Made-up lines: the first is dated months after its file landed; one file is delivered twice.
+    files = [
+        ("logs/2024/01/02/a.log", 1, "2025-06-01 08:00:00 | ORDER | t1 | buy WINE-AAA-001 1"),
+        ("logs/2024/01/03/a.log", 1, "2024-01-03 08:00:00 | ORDER | t2 | buy WINE-AAA-001 2"),
+        ("logs/2024/01/05/a.log", 1, "2024-01-03 09:00:00 | ORDER | t3 | buy WINE-AAA-001 many"),
+        ("logs/2024/01/05/a.log", 1, "2024-01-03 09:00:00 | ORDER | t3 | buy WINE-AAA-001 many"),
+        ("logs/2024/01/06/a.log", 1, "2024-01-03 10:00:00 | ORDER | t4 | buy WINE-AAA-001 4"),
+        ("logs/2024/01/06/b.log", 1, "2024-01-04 10:00:00 | ORDER | t5 | sell WINE-AAA-001 many"),
+        ("logs/2999/12/31/end.log", 1, "2999-12-31 00:00:00 | ORDER | end | buy END-END-000 1"),
+    ]
+    for row in files:
+        rows = spark.createDataFrame([row], "source_file string, line_no bigint, line string")
+        rows.coalesce(1).write.mode("append").parquet(landed)
+    query = (
+        order_units_with_lateness(log_line_stream(spark, landed))
+        .writeStream.outputMode("append").option("checkpointLocation", str(tmp_path / "ckpt"))
+        .trigger(availableNow=True).format("parquet").option("path", out).start()
+    )
+    query.awaitTermination()
+    got = sorted((str(r.day), r.orders, r.units) for r in spark.read.parquet(out).collect())
+    assert got == [("2024-01-03", 2, 2), ("2024-01-04", 1, None), ("2025-06-01", 1, 1)]
+
+
 def test_latest_price_ignores_arrival_order(spark, ledger, tmp_path):
     quotes = read_price_quotes(spark, ledger)
     landed = str(tmp_path / "quotes")
