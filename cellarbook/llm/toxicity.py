@@ -320,7 +320,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
     for toxic, size in sizes.items():
         share = F.when(F.col("toxic") == toxic, F.lit(min(1.0, SAMPLE_PER_CLASS / size))).otherwise(share)
     picked = labels.withColumn("share", share).where(chance < F.col("share"))
-    return rows.join(picked, "doc_id").select("doc_id", "text", "toxic", (1 / F.col("share")).alias("weight"))
+    # The picked labels are bounded by the sample's size; sent to the texts, they spare shuffling those.
+    return rows.join(F.broadcast(picked), "doc_id").select("doc_id", "text", "toxic", (1 / F.col("share")).alias("weight"))
 
 
 def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
