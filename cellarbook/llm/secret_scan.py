@@ -1,10 +1,13 @@
 """Scans for secrets: candidate strings judged by a random forest.
 
-Candidates are long unbroken strings of letters, digits and the signs that keys are written with,
-with at least one digit. Most are harmless: hashes of commits, identifiers, file names, numbers. A
-random forest removes those false positives. It looks at a candidate's length, how often its
-characters change between lower case, upper case, digits and signs, how much of it dictionary words
-cover, the path it comes from, and the words before it.
+Candidates are of two kinds. One is any value that follows a word such as ``password`` or ``token``,
+whatever its length and characters: quoted, or unquoted as in .env files, URLs and command lines. The
+other is, anywhere else, a long unbroken string of letters, digits and the signs that keys are written
+with, with at least one digit. Most are harmless: hashes of commits, identifiers, file names, numbers,
+variables, plain words. A random forest removes those false positives. It looks at a candidate's
+length, how often its characters change between lower case, upper case, digits and signs, how much of
+it dictionary words cover, whether it only refers to a value kept elsewhere, the path it comes from,
+and the words before it.
 
 The forest is trained on labelled findings, rows of (path, before, value, secret). A set of made-up
 ones comes with the module, written by rule; pass reviewed findings of your own to replace it.
@@ -33,16 +36,34 @@ from pyspark.sql import functions as F
 
 from cellarbook.llm.common import read_documents
 
-CANDIDATE = re.compile(r"(?<![\w+/=-])(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/=-]{12,}(?![\w+/=-])", re.ASCII)
+#: Long strings; "=" is part of one only as padding at its end, so that "name=" may stand before it.
+CANDIDATE = re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}={0,2}(?![\w+/=-])", re.ASCII)
+SECRET = r"(?:secret|token|passw|passphrase|pwd|api.?key|access.?key|private|credential|auth(?!or(?!i))|bearer)"
+SECRET_WORDS = re.compile(SECRET, re.I)
+#: The rest of a name that holds a secret word, and what parts it from its value.
+NAMED = re.compile(SECRET + r"""[\w.-]*+(?:[ ]key)?\\?["'`\]]*+(?:[ \t]*+(?::=|=>|==?|:)[ \t]*+|[ \t]++)(?:(?:bearer|basic)[ \t]++)?""", re.I)
+#: A value in quotes (closed, or cut off by the text's end), which may hold spaces, or one that ends at white space, a quote or the next "&name=".
+VALUE = re.compile(
+    r"""(?P<quote>\\?["'`])(?P<quoted>(?:(?!(?P=quote))(?:\\.|[^\n]))++)(?:(?P=quote)|\Z)"""
+    r"""|\\?["'`]?(?P<plain>(?:(?![&;,][\w.-]+=|[.,;:!?)\]}]*(?:\\?["'`]|\s|\Z))\S)++[!?]*)"""
+)
+#: A line of a settings file up to its value, which then runs to the next white space.
+SETTING = re.compile(r"[ \t]*(?:(?:export|set)[ \t]+)?[\w.-]+=")
+SETTING_VALUE = re.compile(r"""(?P<plain>(?!\S*[&;][\w.-]+=)[^\s"'`]\S*)""")
+#: Values made of parts, such as addresses, calls and lists; their parts are looked at one by one.
+COMPOSITE = re.compile(r"""\w+://|[A-Za-z_][\w.]*[(\[]|[\[{(]+["'\[{]""")
 #: Words that identifiers and file names are made of.
 DICTIONARY = (
     "account admin backup build class client code config count data date default error event file final handler image "
     "index item label list local model name number object order page part path product project record release report "
-    "result sample server session start state status table test text time user value version"
+    "result sample server session start state status table test text time user value version "
+    "argument bool bytes change empty env expired false field forgot get input invalid key login missing none null "
+    "optional param password request required reset response self set str string token true type undefined your"
 ).split()
 WORDS = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
-SECRET_WORDS = re.compile(r"secret|token|passw|pwd|api.?key|access.?key|private|credential|auth|bearer", re.I)
-HARMLESS_WORDS = re.compile(r"commit|sha|md5|checksum|uuid|digest|revision|order|isbn|invoice|version|build", re.I)
+HARMLESS_WORDS = re.compile(r"commit|sha|md5|checksum|uuid|digest|revision|order|isbn|invoice|version|build|count|max|limit", re.I)
+#: Variables, placeholders and masks that stand for a value kept elsewhere.
+REFERENCE = re.compile(r"\$\{?[A-Za-z_]\w*\}?|\$\{.*|\$\(.*|<.*|\{+.*|%\(?\w+.*|[*.xX-]+|[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+")
 TRIAL_PATHS = re.compile(r"test|example|sample|fixture|mock|docs?/", re.I)
 BEFORE_CHARS = 32
 THRESHOLD = 0.5
@@ -60,44 +81,79 @@ def features(path: str, before: str, value: str) -> list[float]:
     kinds, counts = [_kind(c) for c in value], Counter(value)
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
     covered = sum(len(word) for word in WORDS.findall(value.lower()))
+    named = [match.end() for match in SECRET_WORDS.finditer(before)]
     return [
         float(len(value)),
-        sum(a != b for a, b in zip(kinds, kinds[1:])) / (len(value) - 1),
+        sum(a != b for a, b in zip(kinds, kinds[1:])) / max(len(value) - 1, 1),
         entropy,
         kinds.count(2) / len(value),
         covered / len(value),
-        float(bool(SECRET_WORDS.search(before))),
-        float(bool(HARMLESS_WORDS.search(before))),
+        float(bool(named)),
+        float(bool(HARMLESS_WORDS.search(before, named[-1] if named else 0))),
         float(before.rstrip(" \"'").endswith(("=", ":"))),
         float(bool(TRIAL_PATHS.search(path))),
+        kinds.count(3) / len(value),
+        float(bool(REFERENCE.fullmatch(value))),
     ]
 
 
+def proposed(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start and end of every candidate, and where the words before it begin."""
+    at, values = 0, []
+    while name := NAMED.search(text, at):
+        at = name.end()
+        line = text.rfind("\n", max(name.start() - 200, 0), name.start()) + 1
+        value = SETTING.fullmatch(text, line, at) and SETTING_VALUE.match(text, at) or VALUE.match(text, at)
+        if value and not COMPOSITE.match(text, value.start(value.lastgroup)):
+            start, stop = value.span(value.lastgroup)
+            values.append((start, stop, min(name.start(), max(start - BEFORE_CHARS, 0))))
+            at = stop
+    yield from values
+    following = 0
+    for match in CANDIDATE.finditer(text):
+        while following < len(values) and values[following][1] <= match.start():
+            following += 1
+        if following == len(values) or match.end() <= values[following][0]:
+            yield *match.span(), max(match.start() - BEFORE_CHARS, 0)
+
+
 def made_up_findings(count: int = 3000, seed: int = 0) -> list[tuple[str, str, str, int]]:
     """Labelled findings (path, before, value, secret), invented by rule; none is a real secret."""
     rng = random.Random(seed)
     pick = lambda letters, low, high: "".join(rng.choices(letters, k=rng.randint(low, high)))
     hexadecimal, letters = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    small, joined = letters[26:52], [" = \"", "=", ": ", "='", ": \"", "\": \""]
     findings = []
     for _ in range(count):
-        path = rng.choice(["src/app.py", "deploy/prod.env", "notes/a.txt", "src7", "web", "test/fixture.json", "docs/example.md"])
-        lead = rng.choice(["the ", "", "a set of ", "see ", "| "])
+        path = rng.choice(["src/app.py", "deploy/prod.env", "notes/a.txt", "src7", "web", "", "test/fixture.json", "docs/example.md"])
+        lead = rng.choice(["the ", "", "a set of ", "see ", "| ", "VERSION=2\n", "?order=7&"])
+        word = rng.choice(["token", "password", "secret", "api_key", "access_key", "auth", "private key", "pwd", "PASSWORD", "API_KEY"])
         if rng.random() < 0.5:
-            word = rng.choice(["token", "password", "secret", "api_key", "access_key", "auth", "private key", "pwd"])
-            value = rng.choice([pick(hexadecimal, 16, 64), pick(letters, 16, 48), pick(letters + "+/", 20, 64)])
-            findings.append((path, lead + word + rng.choice([" = \"", "=", ": ", "='", " "]), value, 1))
+            key = rng.choice([pick(hexadecimal, 16, 64), pick(letters, 16, 48), pick(letters + "+/", 20, 64)])
+            chosen = pick(small, 3, 9) + rng.choice(["", pick("0123456789", 1, 4)]) + rng.choice(["", pick("!@#$%^&*.?", 1, 3)])
+            phrase = " ".join(pick(small, 3, 8) for _ in range(4))
+            mixed = pick(letters + "!@#$%^&*.?-_", 6, 24)
+            value, ends = rng.choice([(key, [*joined, " "]), (key, [*joined, " "]), (mixed, joined), (chosen, joined), (phrase, [" = \"", "='"])])
+            findings.append((path, lead + word + rng.choice(ends), value, 1))
             continue
         identifier = "_".join(rng.choices(DICTIONARY, k=rng.randint(2, 4))) + f"_{rng.randint(1, 9999)}"
-        value, word = rng.choice(
+        plain = rng.choice(["_", ".", ""]).join(rng.choices(DICTIONARY, k=rng.randint(1, 3)))
+        reference = rng.choice(["${%s}", "$%s", "<%s>", "{{%s}}", "self.%s", "%%(%s)s"]) % rng.choice(DICTIONARY).upper()
+        value, before = rng.choice(
             [
                 (pick(hexadecimal, 40, 40), rng.choice(["commit ", "sha1: ", "revision ", "checksum = "])),
                 (pick(hexadecimal, 32, 32), rng.choice(["md5 ", "digest: ", "uuid = "])),
                 (identifier, rng.choice(["", "token = ", "file ", "name = ", "call "])),
                 (pick("0123456789", 12, 20), rng.choice(["", "order ", "number ", "invoice: ", "isbn "])),
                 (pick("x*0", 6, 20).replace("*", "x") + "0000000", rng.choice(["password=", "key = "])),
+                (plain, word + rng.choice([*joined, " "])),
+                (reference, word + rng.choice(joined)),
+                (pick(small, 1, 12), word + " "),
+                (pick("0123456789", 1, 6), rng.choice(["max_tokens=", "token_count = ", "token limit: "])),
+                (rng.choice("*xX") * rng.randint(3, 12), word + rng.choice(joined)),
             ]
         )
-        findings.append((path, lead + word, value, 0))
+        findings.append((path, lead + before, value, 0))
     return findings
 
 
@@ -119,10 +175,10 @@ def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
             found = []
             for doc_id, text, source in zip(*(batch.column(c) for c in ("doc_id", "text", "path"))):
                 body = text.as_py()
-                for match in CANDIDATE.finditer(body):
-                    before = body[max(match.start() - BEFORE_CHARS, 0) : match.start()]
-                    digest = hashlib.sha256(match[0].encode()).hexdigest()
-                    found.append((doc_id.as_py(), match.start(), match.end(), digest, features(source.as_py(), before, match[0])))
+                for start, stop, lead in proposed(body):
+                    value = body[start:stop]
+                    digest = hashlib.sha256(value.encode()).hexdigest()
+                    found.append((doc_id.as_py(), start, stop, digest, features(source.as_py(), body[lead:start], value)))
             columns = list(zip(*found)) or [()] * len(fields)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], fields)
 
