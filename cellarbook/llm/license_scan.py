@@ -1,8 +1,8 @@
 """Licence scans by a positional index of rare words, in DataFrame operations only.
 
 The licences' notices are short templates. Their words are indexed by position: a posting says that
-a licence's notice has this word at this place. Of each text only the words that occur in some
-notice are looked at, and of those the rarest by inverse document frequency over the whole corpus.
+a licence's notice has this word at this place. Each notice is indexed by the rarer half of its words,
+by inverse document frequency over the whole corpus, and all indexed words of a text are looked up.
 Each rare word votes for every notice that holds it, shifted to where that notice would start in the
 text; words of a real notice agree on the start, whatever surrounds them. Where enough rare words
 agree, the licence is named if its mandatory key phrase stands at the expected place as well.
@@ -52,8 +52,6 @@ NOTICES = {
     "all-rights-reserved": ("all rights reserved", "all rights reserved"),
 }
 NOT_WORD = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
-#: Rare words looked up in each text: its rarest words of the index.
-RARE_WORDS = 8
 #: Share of the inverse document frequency of a notice's rare words that must agree on a start.
 MIN_AGREEMENT = 0.5
 
@@ -116,14 +114,11 @@ def rare_postings(idf: dict[str, float]) -> dict[str, list[tuple[str, int]]]:
     return found
 
 
-def with_hits(texts: DataFrame, idf: dict[str, float], index: dict[str, list[tuple[str, int]]]) -> DataFrame:
-    """``texts`` with ``hits``: word and place of the text's rarest index words and of the words
-    that begin an exact phrase."""
-    weight = F.create_map(*(F.lit(x) for word in sorted(index) for x in (word, idf[word])))
-    ranked = F.transform(F.array_intersect("words", _lit_words(sorted(index))), lambda word: F.struct(-weight[word], word.alias("word")))
-    rare = F.transform(F.slice(F.array_sort(ranked), 1, RARE_WORDS), lambda r: r["word"])
-    first = F.array_intersect("words", _lit_words([phrase.split()[0] for phrase in PHRASES]))
-    texts = _settled(texts, looked_up=F.array_union(rare, first))
+def with_hits(texts: DataFrame, index: dict[str, list[tuple[str, int]]]) -> DataFrame:
+    """``texts`` with ``hits``: word and place of all index words and of the words that begin an
+    exact phrase."""
+    words = sorted({*index, *(phrase.split()[0] for phrase in PHRASES)})
+    texts = _settled(texts, looked_up=F.array_intersect("words", _lit_words(words)))
     places = F.transform("words", lambda word, i: F.when(F.array_contains("looked_up", word), F.struct(word.alias("word"), i.alias("at"))))
     none = F.array().cast("array<struct<word:string,at:int>>")
     hits = F.when(F.size("looked_up") > 0, F.array_compact(places)).otherwise(none)
@@ -169,7 +164,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     total, counts = document_frequencies(texts)
     idf = {word: math.log((total + 1) / (counts.get(word, 0) + 1)) + 1e-6 for word in _notice_words()}
     index = rare_postings(idf)
-    found = with_hits(texts, idf, index)
+    found = with_hits(texts, index)
     notices = F.filter(F.array(*(_notice_score(label, idf, index) for label in NOTICES)), lambda n: n["score"] >= MIN_AGREEMENT)
     none = F.array().cast("array<struct<label:string,score:double>>")
     base = F.array(*(F.struct(F.lit(label).alias("label"), _phrase_places(phrase).alias("places")) for phrase, label in PHRASES.items()))
