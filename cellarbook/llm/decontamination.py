@@ -6,7 +6,9 @@ only where it shares such an n-gram with an item. Rarity is judged from the freq
 words, counted over all documents, not of the n-gram, so an item that thousands of documents copy
 is found in all of them. Around its seeds, the text is then aligned with the whole item by
 Smith-Waterman local alignment of words, which allows for changed, added and left-out words, and
-the pair is reported when the alignment reaches ``MIN_SCORE`` of the score of an exact copy.
+the pair is reported when the alignment reaches ``MIN_SCORE`` of the score of an exact copy. A long
+excerpt is reported too, however small its share of the item: one that still scores ``LONG_COPY``
+words when each difference costs so much that only nearly equal passages add up.
 
 Items are taken in blocks of bounded size, each compared with all documents in two passes (word
 frequencies, then alignment); neither shuffles texts.
@@ -40,27 +42,30 @@ SEED_WORDS = (3, 5, 8)
 #: Most probable n-gram that may seed: the product of its words' shares of the corpus.
 MAX_CHANCE = 1e-8
 MIN_SCORE = 0.6
-MISMATCH = GAP = 0.5
+#: Cost of a changed, added or left-out word, in matching words.
+DIFFERENCE = 0.5
+#: Score from which an excerpt counts by its length alone, and the cost of a difference within it.
+LONG_COPY, LONG_COPY_DIFFERENCE = 30, 2.0
 #: Characters of items compared with the documents in one go.
 BLOCK_CHARS = 10_000_000
 
 RESULT = "doc_id bigint, item_id bigint, score double, first_word bigint, n_words bigint"
 
 
-def alignment(text: np.ndarray, item: np.ndarray) -> tuple[float, int, int]:
+def alignment(text: np.ndarray, item: np.ndarray, difference: float = DIFFERENCE) -> tuple[float, int, int]:
     """Best local alignment of two word sequences: its score and where it starts and ends in ``text``.
 
-    A match scores 1, a changed, added or left-out word costs half of that. One row of the score
+    A match scores 1, a changed, added or left-out word costs ``difference``. One row of the score
     table is computed at a time; a running maximum carries gaps along the row.
     """
-    slope = GAP * np.arange(len(text) + 1)
+    slope = difference * np.arange(len(text) + 1)
     above, start_above = np.zeros(len(text) + 1), np.arange(len(text) + 1)
     best = (0.0, 0, 0)
     for word in item:
         row = np.zeros(len(text) + 1)
         start = np.arange(len(text) + 1)
-        diagonal = above[:-1] + np.where(text == word, 1.0, -MISMATCH)
-        skip = above[1:] - GAP
+        diagonal = above[:-1] + np.where(text == word, 1.0, -difference)
+        skip = above[1:] - difference
         row[1:] = np.maximum(0, np.maximum(diagonal, skip))
         start[1:] = np.where(row[1:] == 0, start[1:], np.where(diagonal >= skip, start_above[:-1], start_above[1:]))
         reach = row + slope
@@ -128,15 +133,22 @@ class ItemIndex:
                         offsets[number].append(int(known[hit]) - at)
         for number, starts in offsets.items():
             item_id, item = self.items[number]
-            best, slack = (0.0, 0, 0), len(item) // 2 + 4
+            best, excerpt, slack = (0.0, 0, 0), (0.0, 0, 0), len(item) // 2 + 4
             starts = sorted(set(starts))
             groups = np.split(starts, np.flatnonzero(np.diff(starts) > slack) + 1)
             for group in groups:
                 low = max(int(group[0]) - slack, 0)
-                score, start, stop = alignment(ids[low : int(group[-1]) + len(item) + slack], item)
+                passage = ids[low : int(group[-1]) + len(item) + slack]
+                score, start, stop = alignment(passage, item)
                 best = max(best, (score / len(item), low + start, stop - start))
+                if score >= LONG_COPY and best[0] < MIN_SCORE:
+                    score, start, stop = alignment(passage, item, LONG_COPY_DIFFERENCE)
+                    if score >= LONG_COPY:
+                        excerpt = max(excerpt, (score / len(item), low + start, stop - start))
             if best[0] >= MIN_SCORE:
                 yield item_id, *best
+            elif excerpt[0]:
+                yield item_id, *excerpt
 
 
 def _word_shares(texts: DataFrame, index: ItemIndex) -> np.ndarray:
