@@ -6,8 +6,9 @@ instead: by the longest ones of which any are known, then progressively shorter
 with the highest sum over all words of the text wins; its score is its posterior probability under
 equal priors, by the mean over words so that it doesn't saturate on long texts.
 
-The tables are counted by Spark over a bounded sample of the labelled documents, picked by a hash
-of their id, and keep a bounded number of words and n-grams.
+The tables are counted by Spark over a bounded sample of each language's labelled documents, picked by
+a hash of their id. Each language brings in a bounded number of its own most frequent words and
+n-grams, so a rare language is known as well as a dominant one.
 
 Defined results for unusual input:
 
@@ -21,13 +22,14 @@ Defined results for unusual input:
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.llm.common import id_remainder, read_documents
@@ -36,10 +38,10 @@ UNKNOWN = "und"
 #: Runs of letters (and letter-like numerals).
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
-#: Bounds of the sample and of the model.
-SAMPLE_DOCUMENTS = 20_000
-KEPT_WORDS = 60_000
-KEPT_GRAMS = 60_000
+#: Bounds of the sample and of the model, for each language.
+SAMPLE_DOCUMENTS = 5_000
+KEPT_WORDS = 15_000
+KEPT_GRAMS = 15_000
 SMOOTHING = 0.5
 CACHED_WORDS = 300_000
 
@@ -57,34 +59,48 @@ class LanguageModel:
         """counts: (language, word or gram, count); grams are prefixed by their length and a colon."""
         self.languages = sorted({language for language, _, _ in counts})
         column = {language: i for i, language in enumerate(self.languages)}
-        table: dict[str, np.ndarray] = defaultdict(lambda: np.full(len(column), SMOOTHING))
-        for language, key, count in counts:
-            table[key][column[language]] += count
+        table: dict[str, dict[int, int]] = defaultdict(dict)
         totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(column)))
-        for key, row in table.items():
-            totals[key[0]] += row
-        self.known = {key: np.log(row / totals[key[0]]) for key, row in table.items()}
+        for language, key, count in counts:
+            table[key][column[language]] = count
+            totals[key[0]][column[language]] += count
+        for key in table:
+            totals[key[0]] += SMOOTHING
+        # Most keys occur in few languages; all others share the score of a key never counted.
+        self.unseen = {kind: np.log(SMOOTHING / total) for kind, total in totals.items()}
+        self.known = {
+            key: tuple((i, math.log((count + SMOOTHING) / totals[key[0]][i])) for i, count in row.items())
+            for key, row in table.items()
+        }
         self._forget()
 
     def _forget(self) -> None:
         self.rows: dict[str, int] = {}
+        self.scores: dict[str, np.ndarray] = {}
         self.vectors = np.zeros((1024, len(self.languages)))
 
     def __getstate__(self) -> dict:
-        return {"languages": self.languages, "known": self.known}
+        return {"languages": self.languages, "unseen": self.unseen, "known": self.known}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
         self._forget()
 
+    def _scores(self, key: str) -> np.ndarray:
+        if (scores := self.scores.get(key)) is None:
+            scores = self.scores[key] = self.unseen[key[0]].copy()
+            for i, score in self.known[key]:
+                scores[i] = score
+        return scores
+
     def word_score(self, word: str) -> np.ndarray:
         """The word's log frequency in each language, or that of its longest known n-grams."""
-        if (own := self.known.get(f"w:{word}")) is not None:
-            return own
+        if (own := f"w:{word}") in self.known:
+            return self._scores(own)
         for n in range(LONGEST_GRAM, 0, -1):
-            found = [self.known[key] for g in grams(word, n) if (key := f"{n}:{g}") in self.known]
+            found = [self._scores(key) for g in grams(word, n) if (key := f"{n}:{g}") in self.known]
             if found:
-                return np.mean(found, axis=0)
+                return sum(found) / len(found)
         return np.zeros(len(self.languages))
 
     def _row(self, word: str) -> int:
@@ -109,10 +125,18 @@ class LanguageModel:
 
 
 def _sampled(documents: DataFrame) -> DataFrame:
-    """``lang`` and ``text`` of at most about ``SAMPLE_DOCUMENTS`` labelled documents."""
+    """``lang`` and ``text`` of at most about ``SAMPLE_DOCUMENTS`` labelled documents of each language."""
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (id_remainder("doc_id", 5) != 0))
-    share = min(1.0, SAMPLE_DOCUMENTS / max(labelled.count(), 1))
-    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(share * 1_000_003)).select("lang", "text")
+    sizes = labelled.groupBy("lang").count().where(F.col("count") > SAMPLE_DOCUMENTS).collect()
+    share = _by_language({r.lang: SAMPLE_DOCUMENTS / r["count"] for r in sizes}, 1.0)
+    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).select("lang", "text")
+
+
+def _by_language(values: dict[str, float], default: float) -> Column:
+    """The value of the row's language."""
+    if not values:
+        return F.lit(default)
+    return F.coalesce(F.create_map(*(F.lit(x) for pair in values.items() for x in pair))[F.col("lang")], F.lit(default))
 
 
 def _count_words(sample: DataFrame) -> DataFrame:
@@ -131,8 +155,25 @@ def _count_words(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(table: DataFrame, limit: int) -> DataFrame:
+    """The keys that are among about ``limit`` most frequent of some language, with the counts of all languages.
+
+    The counts alone decide where each language's list ends, so no task sorts a whole language. Of
+    the keys that tie there, a hash picks as many as still fit.
+    """
+    left: dict[str, int] = defaultdict(lambda: limit)
+    edge, share = {}, {}
+    for row in sorted(table.groupBy("lang", "n").count().collect(), key=lambda row: -row.n):
+        if left[row.lang] > 0:
+            edge[row.lang], share[row.lang] = float(row.n), min(1.0, left[row.lang] / row["count"])
+            left[row.lang] -= row["count"]
+    last, part = _by_language(edge, 0.0), F.pmod(F.xxhash64("key"), F.lit(1_000_003))
+    own = table.where((F.col("n") > last) | ((F.col("n") == last) & (part < _by_language(share, 1.0) * 1_000_003)))
+    return table.join(own.select("key").distinct(), "key", "left_semi").select("lang", "key", "n")
+
+
 def learn(documents: DataFrame) -> LanguageModel:
-    """Count the words and n-grams of each language in the sample and keep the most frequent."""
+    """Count the words and n-grams in the sample and keep the most frequent of each language."""
     words = _count_words(_sampled(documents)).persist()
     marked = F.concat(F.lit("<"), "word", F.lit(">"))
     grams_of = lambda n: F.transform(
@@ -142,8 +183,9 @@ def learn(documents: DataFrame) -> LanguageModel:
     pieces = F.flatten(F.array(*(F.when(F.length(marked) >= n, grams_of(n)).otherwise(F.array()) for n in range(1, LONGEST_GRAM + 1))))
     pieces = words.select("lang", F.explode(pieces).alias("key"), "n").groupBy("lang", "key").agg(F.sum("n").alias("n"))
     whole = words.select("lang", F.concat(F.lit("w:"), "word").alias("key"), "n").where("n > 1")
-    most = lambda table, limit: table.orderBy(F.desc("n"), "lang", "key").limit(limit).collect()
-    counts = [tuple(r) for table, limit in ((whole, KEPT_WORDS), (pieces, KEPT_GRAMS)) for r in most(table, limit)]
+    pieces = pieces.persist()
+    counts = [tuple(r) for table, limit in ((whole, KEPT_WORDS), (pieces, KEPT_GRAMS)) for r in most_frequent(table, limit).collect()]
+    pieces.unpersist()
     words.unpersist()
     return LanguageModel(counts)
 

@@ -29,6 +29,17 @@ def test_languages(spark, odd_rows):
     assert language_id.learn(table(spark, odd_rows)).predict("text") == ("und", 0.0)
 
 
+def test_rare_language_beside_a_dominant_one(spark, monkeypatch):
+    for name, limit in (("SAMPLE_DOCUMENTS", 60), ("KEPT_WORDS", 20), ("KEPT_GRAMS", 40)):
+        monkeypatch.setattr(language_id, name, limit)
+    rng = random.Random(3)
+    rows = [(i, prose(i % 50, 40), "en") for i in range(3000)]
+    rows += [(5000 + i, " ".join(rng.choices(WORDS["de"], k=6)), "de") for i in range(20)]
+    model = language_id.learn(table(spark, rows))
+    assert model.languages == ["de", "en"] and len(model.known) <= 2 * (20 + 40)
+    assert model.predict("wasser und haus")[0] == "de" and model.predict(prose(7))[0] == "en"
+
+
 def labelled(count):
     rng = random.Random(2)
     texts = [prose(i, 80).split() for i in range(count)]
