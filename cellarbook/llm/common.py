@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,15 +11,17 @@ def read_documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
-def without(documents: DataFrame, dropped: DataFrame, unique: bool = False) -> DataFrame:
+def without(documents: DataFrame, dropped: DataFrame, content: Column | None = None) -> DataFrame:
     """``documents`` without the rows whose doc_id is in ``dropped``; rows without a doc_id stay.
 
-    With ``unique``, rows that repeat a doc_id leave one row, as do rows without a doc_id that have
-    the same text. Both steps deal rows out by the same key, so the table is shuffled once.
+    With ``content``, a string that tells the texts of one doc_id apart, only rows whose content is in
+    the column ``content`` of ``dropped`` as well go, and rows that repeat both leave one row. Both
+    steps deal rows out by the same key, so the table is shuffled once.
     """
-    content = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.lit(0))
-    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), content.alias("content"))
-    dropped = dropped.select(F.col("doc_id").alias("id"), F.lit(0).cast("bigint").alias("content"))
+    unique = content is not None
+    own = content if unique else F.when(F.col("doc_id").isNull(), F.xxhash64("text").cast("string")).otherwise(F.lit(""))
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), own.alias("content"))
+    dropped = dropped.select(F.col("doc_id").alias("id"), F.col("content") if unique else F.lit("").alias("content"))
     rows = rows.join(dropped, ["id", "content"], "left_anti")
     if unique:
         rows = rows.dropDuplicates(["id", "content"])

@@ -158,8 +158,10 @@ def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` without all but one of each group of equal texts.
 
-    Rows that repeat a doc_id leave one row. Rows without a doc_id can't be told apart by it: of
+    Rows that repeat a doc_id with an equal text leave one row; other texts of that id stay. Rows without a doc_id can't be told apart by it: of
     those with the same text, white space included, one stays.
     """
-    dropped = equal_texts(documents).where(~F.col("kept")).select("doc_id")
-    return without(documents, dropped, unique=True)
+    dropped = equal_texts(documents).where(~F.col("kept")).select("doc_id", F.col("text_sha256").alias("content"))
+    plain = F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE.decode(), "")
+    content = F.when(F.col("doc_id").isNull(), F.xxhash64("text").cast("string")).otherwise(F.sha2(plain.cast("binary"), 256))
+    return without(documents, dropped, content)

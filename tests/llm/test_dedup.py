@@ -92,3 +92,9 @@ def test_empty_tables(spark):
     empty = table(spark, [])
     assert exact_dedup.equal_texts(empty).isEmpty() and simhash_dedup.near_duplicate_groups(empty).isEmpty()
     assert simhash_dedup.drop_near_duplicates(empty).columns == empty.columns
+
+
+def test_texts_that_share_an_id_stay(spark):
+    rows = [(1, "é one"), (3, "é\none"), (3, "two"), (4, "three"), (4, "four"), (4, "four")]
+    left = exact_dedup.drop_exact_duplicates(table(spark, rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(1, "é one"), (3, "two"), (4, "four"), (4, "three")]
