@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: A table of at most this many rows may be sent to all tasks instead of being joined by a shuffle.
+SENT_ROWS = 100_000
+
+
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """``table`` marked to be broadcast if its rows, which are counted for that, are few."""
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+
+
 def read_documents(spark: SparkSession, base: str) -> DataFrame:
     """The ``documents`` table (doc_id, text, lang, source, n_chars) under ``base``."""
     return spark.read.parquet(f"{base}/documents.parquet")
