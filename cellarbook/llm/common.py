@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-#: A table of at most this many rows may be sent to all tasks instead of being joined by a shuffle.
-SENT_ROWS = 100_000
+#: A table of at most this many bytes may be sent to all tasks instead of being joined by a shuffle.
+SENT_BYTES = 16_000_000
 
 
 def sent_if_small(table: DataFrame) -> DataFrame:
-    """``table`` marked to be broadcast if its rows, which are counted for that, are few."""
-    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+    """``table`` marked to be broadcast if it is small; its texts and numbers are added up for that."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
+    size = table.agg(F.sum(sum(texts, F.lit(16 * len(table.columns))))).first()[0] or 0
+    return F.broadcast(table) if size <= SENT_BYTES else table
 
 
 def read_documents(spark: SparkSession, base: str) -> DataFrame:

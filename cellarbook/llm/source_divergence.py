@@ -35,48 +35,54 @@ TOP_TERMS = 10
 SHARE_UNITS = 1_000_000_000
 #: Added to every count, so that absent terms have a share.
 SMOOTHING = 2
-#: Distinct chunks that a task counts before it passes them on.
-CHUNKS_HELD = 400_000
+#: Chunks of documents, each counted once a document, that a task takes in before it passes its counts on.
+CHUNKS_HELD = 1_200_000
 #: Terms times sources in one tile, about.
 TILE_CELLS = 500_000
 
-COUNT_SCHEMA = "lang string, source string, chunk string, n bigint, documents bigint, rows array<bigint>"
+COUNT_SCHEMA = "lang string, chunk string, documents bigint, rows array<bigint>, sources array<string>, counts array<bigint>"
 TILE_SCHEMA = "part string, lang string, source string, item string, value bigint"
 
 
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of every chunk by source; the documents themselves while they are few."""
-    groups: dict[tuple[str, str], dict[bytes, list]] = {}
-    held = 0
+def _chunk_rows(lang: str, holders: dict[bytes, list[int]], uses: dict[str, Counter]) -> pa.RecordBatch:
+    """A row for each chunk of a language, with its occurrences by source."""
+    sources, counts = {chunk: [] for chunk in holders}, {chunk: [] for chunk in holders}
+    for source, own in uses.items():
+        for chunk, n in own.items():
+            sources[chunk].append(source)
+            counts[chunk].append(n)
+    return pa.RecordBatch.from_pydict({
+        "lang": pa.array([lang] * len(holders), pa.string()),
+        "chunk": pa.array(list(holders), pa.binary()).cast(pa.string()),
+        "documents": pa.array(map(len, holders.values()), pa.int64()),
+        "rows": pa.array([rows if len(rows) < MIN_DOCUMENTS else None for rows in holders.values()], pa.list_(pa.int64())),
+        "sources": pa.array(sources.values(), pa.list_(pa.string())),
+        "counts": pa.array(counts.values(), pa.list_(pa.int64())),
+    })
 
-    def counted() -> Iterator[pa.RecordBatch]:
-        for (lang, source), chunks in groups.items():
-            n, documents, rows = zip(*chunks.values()) if chunks else ((), (), ())
-            yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * len(chunks), pa.string()), pa.array([source] * len(chunks), pa.string()),
-                pa.array(list(chunks), pa.binary()).cast(pa.string()), pa.array(n, pa.int64()), pa.array(documents, pa.int64()),
-                pa.array([r if len(r) == d else None for r, d in zip(rows, documents)], pa.list_(pa.int64())),
-            ], ["lang", "source", "chunk", "n", "documents", "rows"])
 
+def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of every chunk by source, and the documents that hold it, of which MIN_DOCUMENTS are enough to know."""
+    holders: dict[str, dict[bytes, list[int]]] = {}
+    uses: dict[str, dict[str, Counter]] = {}
+    held = 0
     for batch in batches:
         for lang, source, text, row in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "body", "row"))):
-            chunks = groups.setdefault((lang, source), {})
-            held -= len(chunks)
             # On bytes, lower() changes A to Z alone and split() cuts at ASCII white space alone.
-            for chunk, n in Counter(text.lower().split()).items():
-                known = chunks.get(chunk)
-                if known is None:
-                    chunks[chunk] = [n, 1, [row]]
-                else:
-                    known[0] += n
-                    known[1] += 1
-                    if known[1] < MIN_DOCUMENTS:
-                        known[2].append(row)
-            held += len(chunks)
+            chunks = text.lower().split()
+            uses.setdefault(lang, {}).setdefault(source, Counter()).update(chunks)
+            known, distinct = holders.setdefault(lang, {}), set(chunks)
+            for chunk in distinct:
+                rows = known.get(chunk)
+                if rows is None:
+                    known[chunk] = [row]
+                elif len(rows) < MIN_DOCUMENTS:
+                    rows.append(row)
+            held += len(distinct)
             if held > CHUNKS_HELD:
-                yield from counted()
-                groups, held = {}, 0
-    yield from counted()
+                yield from (_chunk_rows(lang, holders[lang], uses[lang]) for lang in holders)
+                holders, uses, held = {}, {}, 0
+    yield from (_chunk_rows(lang, holders[lang], uses[lang]) for lang in holders)
 
 
 def _kept_terms(counts: DataFrame, chunk_terms: DataFrame) -> DataFrame:
@@ -161,9 +167,11 @@ def compare_sources(documents: DataFrame) -> DataFrame:
     chunk_terms = stored(counts.select("chunk").distinct().select("chunk", terms), "chunk-terms")
     kept = stored(_kept_terms(counts, chunk_terms), "kept-terms")
 
-    by_source = counts.groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n"))
-    uses = by_source.join(chunk_terms, "chunk").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
-    uses = stored(uses.join(kept, ["lang", "term"]), "term-uses")
+    # Most distinct chunks hold no term that is kept, and go here.
+    kept_chunks = stored(chunk_terms.join(sent_if_small(kept), "term"), "kept-chunks")
+    uses = counts.select("lang", "chunk", F.arrays_zip("sources", "counts").alias("uses")).join(sent_if_small(kept_chunks), ["lang", "chunk"])
+    uses = uses.select("lang", "term", F.explode("uses").alias("use")).groupBy("lang", F.col("use.sources").alias("source"), "term")
+    uses = stored(uses.agg(F.sum("use.counts").alias("n")), "term-uses")
     # The language as a whole stands beside its sources, with a null for its name.
     whole = uses.groupBy("lang", "term").agg(F.sum("n").alias("n")).withColumn("source", F.lit(None).cast("string"))
     uses = uses.unionByName(whole)

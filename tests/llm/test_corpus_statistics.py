@@ -63,7 +63,7 @@ def test_source_divergence_matches_a_plain_version(spark, monkeypatch):
     assert len(got) == len({tuple(r) for r in got}) and {tuple(r) for r in got} == plain_divergence(rows)
     # The same in many tiles, with every join shuffled.
     monkeypatch.setattr(source_divergence, "TILE_CELLS", 20)
-    monkeypatch.setattr(common, "SENT_ROWS", 0)
+    monkeypatch.setattr(common, "SENT_BYTES", 0)
     assert {tuple(r) for r in source_divergence.compare_sources(corpus(spark, rows)).collect()} == plain_divergence(rows)
 
 
@@ -118,7 +118,7 @@ def test_collocations_match_a_plain_version(spark, monkeypatch):
     got = phrase_mining.collocations(corpus(spark, rows), 20, 30).collect()
     assert len(got) == len(want) > 30 and {tuple(r) for r in got} == want
     # The same in many small blocks and slices, with every join shuffled.
-    monkeypatch.setattr(common, "SENT_ROWS", 0)
+    monkeypatch.setattr(common, "SENT_BYTES", 0)
     small = corpus(spark, rows).repartition(20)
     assert {tuple(r) for r in phrase_mining.collocations(small, 20, 30).collect()} == want
 
