@@ -15,8 +15,9 @@ LOG_FIELD_SEPARATOR = r" \| "
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Message types the trade log is known to carry.
 KNOWN_MESSAGE_TYPES = ("ORDER", "STATUS", "HEARTBEAT", "ERROR")
-# A unit count: optional sign, ASCII digits, then an optional dot and digits that are dropped.
-UNITS_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+# A unit count: optional sign, ASCII digits, then an optional dot and digits that are dropped. Nothing may
+# follow, a carriage return included.
+UNITS_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # A quote id is a product code (letters-letters-three digits) followed by a hyphen and a number.
 QUOTE_ID_PATTERN = r"^([A-Z]+-[A-Z]+-[0-9]{3})-[0-9]+\z"
 # Log files are stored as logs/YYYY/MM/DD/<collector>.log, dated by the day they landed.

@@ -11,12 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellarbook.operators import approx, fifo, forecast, inventory, market, prices, quality, reports, traces
+from cellarbook.operators import approx, catalog, facts, fifo, forecast, inventory, market, price_model, prices
+from cellarbook.operators import quality, reports, restatements, shortfalls, traces
 from cellarbook.operators.catalog import flatten_catalog
 from cellarbook.operators.facts import trade_fact, unpriced_trades as _unpriced_trades
 from cellarbook.operators.resolution import catalog_entity_resolution as _entity_resolution
-from cellarbook.session import prepare_session
+from cellarbook.session import prepare_session, stored
 from cellarbook.sources.catalog import ingest_sku_catalog as _ingest_catalog
 from cellarbook.sources.logs import dedup_redelivered, ingest_trade_logs as _ingest_logs
 from cellarbook.sources.quotes import ingest_price_quotes as _ingest_quotes
@@ -43,8 +45,13 @@ def ingest_price_quotes(spark: SparkSession, base: str) -> DataFrame:
 # ---- cleaned tables ---------------------------------------------------------------------------
 
 def clean_trade_logs(spark: SparkSession, base: str) -> DataFrame:
-    """Messages of ordered traces paired with their orders, times repaired, repeats dropped."""
-    return traces.clean_logs(ingest_trade_logs(spark, base))
+    """Messages of ordered traces paired with their orders, times repaired, repeats dropped.
+
+    The log is read once: its distinct messages are stored in the shared folder, and each step of the
+    cleaning reads only its columns of them.
+    """
+    messages = stored(traces.trace_messages(ingest_trade_logs(spark, base)), "trace_messages")
+    return traces.clean_logs_from_messages(messages)
 
 
 def flatten_sku_catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -348,3 +355,57 @@ def fifo_realized_profit(spark: SparkSession, base: str) -> DataFrame:
 
 def forecast_weekly_volume(spark: SparkSession, base: str) -> DataFrame:
     return forecast.forecast_weekly_volume(build_trade_fact(spark, base))
+
+
+def fifo_realized_profit_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Realised first-in, first-out profit per product and day with sales."""
+    return fifo.fifo_realized_profit_daily(build_trade_fact(spark, base))
+
+
+def stock_lot_ageing(spark: SparkSession, base: str) -> DataFrame:
+    """Purchase lots that no sale has consumed, with their age and unrealised profit."""
+    priced = build_daily_prices(spark, base).where("price_usd is not null")
+    latest = priced.groupBy("code").agg(F.max_by("price_usd", "date").alias("last_price"))
+    return fifo.stock_lot_ageing(build_trade_fact(spark, base), latest)
+
+
+def unify_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """One catalog record per product code, merged from all its listings."""
+    return catalog.unify_catalog(flatten_sku_catalog(spark, base))
+
+
+def category_price_index(spark: SparkSession, base: str) -> DataFrame:
+    """Daily price index per product category."""
+    return market.category_price_index(daily_price_returns(spark, base), flatten_sku_catalog(spark, base))
+
+
+def value_trades_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Every completed trade of a listed product at the last known price on or before its day."""
+    trades = facts.listed_trades(clean_trade_logs(spark, base), flatten_sku_catalog(spark, base))
+    return facts.value_trades_as_of(stored(trades, "listed_trades"), kept_quotes(spark, base))
+
+
+def estimate_missing_prices(spark: SparkSession, base: str) -> DataFrame:
+    """A likely market price for every product day on which trades lack one."""
+    return price_model.estimate_missing_prices(
+        unpriced_trades(spark, base), build_daily_prices(spark, base), unify_catalog(spark, base)
+    )
+
+
+def explain_stock_shortfalls(spark: SparkSession, base: str) -> DataFrame:
+    """For products whose stock ends below zero, the dropped or misread trades that could account for it."""
+    clean = stored(clean_trade_logs(spark, base), "clean_logs")
+    flat, daily = flatten_sku_catalog(spark, base), build_daily_prices(spark, base)
+    fact = stored(trade_fact(clean, flat, daily), "trade_fact")
+    short = inventory.stock_shortfalls(read_opening_stock(spark, base), inventory.net_inventory(fact))
+    return shortfalls.explain_stock_shortfalls(short, clean, fact, _unpriced_trades(clean, flat, kept_quotes(spark, base), daily), flat)
+
+
+def month_close_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Trade totals of each month as known when it ended and as known now."""
+    messages = stored(restatements.landed_messages(ingest_trade_logs(spark, base)), "landed_messages")
+    # The same messages without their landing month give the cleaned log of all lines.
+    clean = traces.clean_logs_from_messages(
+        messages.groupBy("trace_id", "message_type", "details").agg(F.max("timestamp").alias("latest_time"))
+    )
+    return restatements.month_close_restatements(messages, clean, flatten_sku_catalog(spark, base), build_daily_prices(spark, base))

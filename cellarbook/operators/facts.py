@@ -8,7 +8,7 @@ of a side is under the configured threshold, and otherwise keeps the sort-merge
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.operators.catalog import PRODUCT_ATTRIBUTE_COLUMNS
@@ -74,6 +74,50 @@ def unpriced_trades(clean: DataFrame, flat_skus: DataFrame, kept: DataFrame, dai
     ).where(F.col("reason").isNotNull())
 
 
+def listed_trades(clean: DataFrame, flat_skus: DataFrame) -> DataFrame:
+    """Completed trades, once for every catalog listing of their code, priced or not."""
+    trades = completed_trades(clean).select("trace_id", "code", "transaction_type", "units", "date")
+    return trades.join(flat_skus.where(F.col("code").isNotNull()).select("code"), "code")
+
+
+def prices_as_of(days: DataFrame, kept: DataFrame) -> DataFrame:
+    """The last known price on or before each (code, date) of ``days``: price_usd and the day it was quoted.
+
+    A backward as-of join on the quotes themselves: each product's quotes and asked days are laid in one
+    line by date and every asked day takes the last quote before it. No quote is spread over the days it
+    holds. A product has at most one quote and one asked day per calendar day, which bounds each line.
+    """
+    quotes = kept.where(F.col("price_usd").isNotNull()).select(
+        "code", F.col("day").alias("date"), F.struct("price_usd", F.col("day").alias("price_day")).alias("quote"), F.lit(False).alias("asked")
+    )
+    asked = days.where(F.col("date").isNotNull()).select("code", "date").distinct().select(
+        "code", "date", F.lit(None).cast(quotes.schema["quote"].dataType).alias("quote"), F.lit(True).alias("asked")
+    )
+    line = Window.partitionBy("code").orderBy("date", "asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = quotes.unionByName(asked).withColumn("quote", F.last("quote", ignorenulls=True).over(line))
+    return found.where("asked").select("code", "date", "quote.price_usd", "quote.price_day")
+
+
+def value_trades_as_of(trades: DataFrame, kept: DataFrame) -> DataFrame:
+    """Every trade valued at the last known price on or before its day, however old the quote is.
+
+    ``trades`` are :func:`listed_trades`, read twice here, so store them first. Prices come back to the
+    trades by code and day, which spreads a busy product over its days.
+    """
+    priced = trades.join(prices_as_of(trades, kept), ["code", "date"], "left")
+    return priced.select(
+        "trace_id", "code", "transaction_type", "units", "date", "price_usd", "price_day",
+        F.date_diff("date", "price_day").alias("age_days"), (F.col("units") * F.col("price_usd")).alias("trade_value"),
+    )
+
+
+VALUE_TRADES_AS_OF_SQL = with_tables("""
+SELECT t.trace_id, t.code, t.transaction_type, t.units, t.date, q.price_usd, q.day AS price_day,
+       CAST(t.date - q.day AS INTEGER) AS age_days, t.units * q.price_usd AS trade_value
+FROM (SELECT c.* FROM trade_candidates c JOIN flat_skus s ON c.code = s.code) t
+ASOF LEFT JOIN (SELECT * FROM kept_quotes WHERE price_usd IS NOT NULL) q ON t.code = q.code AND t.date >= q.day""")
+
+
 # DuckDB statement of the unpriced trades, over the raw tables.
 UNPRICED_TRADES_SQL = with_tables("""
 SELECT trace_id, code, transaction_type, units, date, reason FROM (

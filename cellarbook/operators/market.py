@@ -130,6 +130,26 @@ def price_jump_alerts(kept: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def category_price_index(returns: DataFrame, flat: DataFrame) -> DataFrame:
+    """Daily price index per product category, chained from the geometric mean of its products' changes.
+
+    ``returns`` are the rows of :func:`daily_price_returns`; only positive prices count. A product belongs to
+    every category that the catalog gives its code, once each. The first day's index is 100 times its change.
+    """
+    changes = returns.where((F.col("price_usd") > 0) & (F.col("prev_price") > 0)).select(
+        "code", "date", F.ln(F.col("price_usd") / F.col("prev_price")).alias("_change")
+    )
+    members = flat.where(F.col("code").isNotNull()).select("code", "product_category_name").distinct()
+    days = changes.join(members, "code").groupBy("product_category_name", "date").agg(
+        F.count(F.lit(1)).alias("products"), F.avg("_change").alias("_change")
+    )
+    to_date = Window.partitionBy("product_category_name").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "product_category_name", "date", "products", F.exp("_change").alias("price_ratio"),
+        (100 * F.exp(F.sum("_change").over(to_date))).alias("index_value"),
+    )
+
+
 # ---- DuckDB statements of what each market report returns, over the raw tables ---------------
 
 MONTHLY_PRICE_STATS_SQL = with_tables("""
@@ -176,3 +196,13 @@ SELECT * FROM (
          price_usd / lag(price_usd) OVER w - 1 AS change
   FROM kept_quotes WHERE price_usd > 0 WINDOW w AS (PARTITION BY code ORDER BY day)
 ) WHERE prev_day IS NOT NULL AND abs(change) > 0.5""")
+
+CATEGORY_PRICE_INDEX_SQL = with_tables("""
+SELECT product_category_name, date, products, price_ratio,
+       100 * product(price_ratio) OVER (PARTITION BY product_category_name ORDER BY date) AS index_value
+FROM (SELECT product_category_name, date, count(*) AS products, exp(avg(ln(price_usd / prev_price))) AS price_ratio
+      FROM (SELECT p.code, p.date, p.price_usd, q.price_usd AS prev_price
+            FROM daily_prices p JOIN daily_prices q ON p.code = q.code AND q.date = p.date - 1
+            WHERE p.price_usd > 0 AND q.price_usd > 0)
+      JOIN (SELECT DISTINCT code, product_category_name FROM flat_skus) USING (code)
+      GROUP BY product_category_name, date)""")

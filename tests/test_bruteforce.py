@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellarbook import jobs
-from cellarbook.operators.fifo import fifo_realized_profit
+from cellarbook.operators.fifo import fifo_realized_profit, fifo_realized_profit_daily, stock_lot_ageing
 from cellarbook.operators.forecast import forecast_weekly_volume
 from cellarbook.operators.resolution import catalog_entity_resolution
 from cellarbook.sources.tables import read_sku_lines
@@ -75,6 +75,85 @@ def test_fifo_short_sales_and_same_day_buys(spark):
     assert (got.remaining_units, got.remaining_cost) == (6, pytest.approx(10.0 + 4 * 12.0 + 1 * 20.0))
 
 
+def daily_profit_by_hand(rows):
+    """(code, date) -> sold and matched units and profit, and (code, date) -> units left of the day's lot and its price."""
+    days, left = {}, {}
+    lots = defaultdict(deque)
+    for code, date, side, units, price in sorted((r for r in rows if r[3] is not None and r[3] > 0), key=lambda r: (r[0], r[1], r[2] == "sell")):
+        if side != "sell":
+            lots[code].append([units, price, date])
+            continue
+        sold, matched, profit = days.get((code, date), (0, 0, 0.0))
+        need = units
+        while need and lots[code]:
+            take = min(need, lots[code][0][0])
+            profit, matched, need = profit + take * (price - lots[code][0][1]), matched + take, need - take
+            lots[code][0][0] -= take
+            if not lots[code][0][0]:
+                lots[code].popleft()
+        days[code, date] = sold + units, matched, profit
+    for code, own in lots.items():
+        for units, price, date in own:
+            left[code, date] = left.get((code, date), (0, price))[0] + units, price
+    return days, left
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_daily_fifo_profit_and_open_lots(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    fact = jobs.build_trade_fact(spark, base)
+    rows = [(r.code, r.date, r.transaction_type, r.units, r.price_usd) for r in fact.collect()]
+    days, left = daily_profit_by_hand(rows)
+    got = {(r.code, r.date): (r.sold_units, r.matched_units, round(r.realized_profit, 3)) for r in fifo_realized_profit_daily(fact).collect()}
+    assert got == {k: (s, m, round(p, 3)) for k, (s, m, p) in days.items()} and got
+    latest = {}
+    for r in jobs.build_daily_prices(spark, base).where("price_usd is not null").orderBy("date").collect():
+        latest[r.code] = r.price_usd
+    last_day = max(r[1] for r in rows)
+    lots = {(r.code, r.purchase_date): tuple(r)[2:] for r in stock_lot_ageing(fact, spark.createDataFrame(list(latest.items()), "code string, last_price double")).collect()}
+    assert lots.keys() == left.keys()
+    for (code, day), (units, price) in left.items():
+        assert lots[code, day] == (units, pytest.approx(price), (last_day - day).days, latest[code], pytest.approx(units * (latest[code] - price), abs=1e-4))
+
+
+def test_a_huge_price_stops_no_profit_report(spark):
+    rows = [("A", "2024-01-01", "buy", 5, 1e20), ("A", "2024-01-02", "sell", 5, 3.0), ("B", "2024-01-02", "buy", 1, 2.0), ("B", "2024-01-03", "sell", 1, 3.0)]
+    fact = spark.createDataFrame(rows, "code string, date string, transaction_type string, units int, price_usd double").withColumn("date", F.to_date("date"))
+    totals = {r.code: (r.matched_units, r.realized_profit) for r in fifo_realized_profit(fact).collect()}
+    assert totals == {r.code: (r.matched_units, r.realized_profit) for r in fifo_realized_profit_daily(fact).collect()}
+    assert totals["A"][0] == 5 and totals["B"] == (1, 1.0)
+
+
+def hidden_price_errors(spark, base, hide):
+    """Median log error of estimates for daily prices that vanish with the quotes in ``hide``, and of a plain guess."""
+    from cellarbook.operators import prices
+    from cellarbook.operators.catalog import unify_catalog
+    from cellarbook.operators.price_model import estimate_missing_prices
+
+    quotes = jobs.ingest_price_quotes(spark, base)
+    every = prices.daily_prices(quotes).where("price_usd > 0").select("code", "date", F.col("price_usd").alias("true_price"))
+    left = prices.daily_prices(quotes.where(~F.coalesce(hide, F.lit(False))))
+    unified = unify_catalog(jobs.flatten_sku_catalog(spark, base))
+    lost = every.join(left, ["code", "date"], "left_anti").join(unified.select("code", "product_category_name"), "code").checkpoint()
+    estimates = estimate_missing_prices(lost, left, unified)
+    known = left.where("price_usd > 0")
+    typical = known.join(unified, "code").groupBy("product_category_name").agg(F.median("price_usd").alias("typical"))
+    last = known.groupBy("code").agg(F.max_by("price_usd", "date").alias("last"))
+    rows = lost.join(estimates, ["code", "date"]).join(typical, "product_category_name", "left").join(last, "code", "left")
+    guess = F.coalesce("last", "typical", F.lit(known.agg(F.median("price_usd")).first()[0]))
+    return rows.agg(*[F.median(F.abs(F.ln(c / F.col("true_price")))) for c in (F.col("estimated_price"), guess)]).first()
+
+
+def test_estimated_prices_of_hidden_quotes(spark, data_root):
+    from cellarbook.functions.parsing import quote_code
+
+    errors = [hidden_price_errors(spark, f"{data_root}/sf0.01", F.pmod(F.xxhash64(quote_code(F.col("quote_id")), F.lit(draw)), F.lit(10)) == 0) for draw in range(3)]
+    assert sum(e[0] for e in errors) <= 1.1 * sum(e[1] for e in errors)
+    last_day = jobs.ingest_price_quotes(spark, f"{data_root}/sf0.01").agg(F.max("timestamp")).first()[0]
+    model, carried = hidden_price_errors(spark, f"{data_root}/sf0.01", F.col("timestamp") > last_day - 90 * 86_400 * 10**9)
+    assert model <= 1.1 * carried
+
+
 def clusters_by_hand(pairs):
     parent = {}
 

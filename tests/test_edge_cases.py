@@ -14,7 +14,7 @@ from cellarbook.operators import prices, traces
 from cellarbook.session import prepare_session
 from cellarbook.sources.catalog import parse_catalog_lines
 from cellarbook.sources.logs import parse_log_lines
-from tests.conftest import write_tables
+from tests.conftest import bag, write_tables
 from tests.golden import nanos
 
 
@@ -173,14 +173,49 @@ def test_latest_quote_is_last_day(spark, tmp_path):
 def test_log_folder_paths_and_line_numbers(spark, tmp_path):
     from cellarbook.sources.text import read_log_folder
 
-    # Made-up log files under a folder that is itself inside a "logs" directory.
+    # Made-up log files under a folder that is itself inside a "logs" directory. The line separator is the
+    # line feed alone.
     day = tmp_path / "logs" / "archive" / "logs" / "2024" / "01" / "02"
     day.mkdir(parents=True)
-    (day / "collector-00-n1.log").write_text("a | b\r\nc | d\r\n")
+    (day / "collector-00-n1.log").write_text("a | b\r\nc | d\r\n", newline="")
     (day / "collector-00-n2.log").write_text("e | f")
-    rows = sorted(tuple(r) for r in read_log_folder(spark, str(tmp_path / "logs")).collect())
+    rows = sorted(tuple(r) for r in read_log_folder(spark, str(tmp_path / "logs" / "archive")).collect())
     assert rows == [
-        ("logs/2024/01/02/collector-00-n1.log", 1, "a | b"),
-        ("logs/2024/01/02/collector-00-n1.log", 2, "c | d"),
+        ("logs/2024/01/02/collector-00-n1.log", 1, "a | b\r"),
+        ("logs/2024/01/02/collector-00-n1.log", 2, "c | d\r"),
         ("logs/2024/01/02/collector-00-n2.log", 1, "e | f"),
     ]
+
+
+def test_large_log_files_are_read_in_parts(spark, tmp_path):
+    from cellarbook.sources.text import read_log_folder
+
+    # Made-up files; the limits make Spark cut them into ranges of about a kilobyte.
+    files = {
+        "logs/2024/01/02/one é.log": "\ufeffa\r\n\n b \"q\"\n" + "".join(f"line {i}\n" for i in range(900)) + "end",
+        "x=1/two+%20.log": "\n\n", "long.log": "".join(f"{'z' * (i % 50)}\n" for i in range(2000)), "empty.log": "",
+    }
+    want = []
+    for name, text in files.items():
+        (tmp_path / "in b+c" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in b+c" / name).write_text(text, newline="")
+        lines = text.split("\n")
+        want += [(name, i, line) for i, line in enumerate(lines if lines[-1] else lines[:-1], 1)]
+    limits = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        assert spark.read.option("recursiveFileLookup", "true").text(str(tmp_path)).rdd.getNumPartitions() > 10
+        got = read_log_folder(spark, str(tmp_path / "in b+c")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert bag(got) == bag(want)
+
+
+def test_units_followed_by_white_space_are_unreadable(spark):
+    from cellarbook.operators.traces import with_order_fields
+
+    rows = [("buy A 12\r",), ("buy A 7\t",), ("buy A 5",), ("buy A 12.5\n",)]
+    assert [r.units for r in with_order_fields(spark.createDataFrame(rows, "details string")).collect()] == [None, None, 5, None]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cellarbook import jobs
-from cellarbook.operators import reports
+from cellarbook.operators import reports, traces
 
 
 def plan(df) -> str:
@@ -18,13 +18,23 @@ def test_fact_plan_has_no_pairwise_joins_or_python(spark, sf0001):
 
 def test_no_static_broadcast_of_estimated_sides(spark, sf0001):
     text = plan(jobs.build_trade_fact(spark, sf0001))
-    assert "BroadcastHashJoin" not in text.split("Final Plan")[0] or "isFinalPlan=false" in text
+    assert "Join" in text and "BroadcastHashJoin" not in text
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
 
 
 def test_log_scan_reads_only_the_line(spark, sf0001):
-    text = plan(jobs.clean_trade_logs(spark, sf0001))
-    assert "ReadSchema: struct<line:string>" in text
+    text = plan(traces.trace_messages(jobs.ingest_trade_logs(spark, sf0001)))
+    assert text.count("FileScan") == 1 and "ReadSchema: struct<line:string>" in text
+
+
+def test_fact_reads_stored_messages_not_the_log(spark, sf0001):
+    text = plan(jobs.build_trade_fact(spark, sf0001))
+    assert "log_lines" not in text and "trace_messages" in text
+
+
+def test_pricing_as_of_spreads_no_quote_over_days(spark, sf0001):
+    text = plan(jobs.value_trades_as_of(spark, sf0001))
+    assert "Generate" not in text and "NestedLoop" not in text
 
 
 def test_catalog_scan_reads_only_the_line(spark, sf0001):

@@ -184,3 +184,22 @@ def test_ingest_and_quarantine_tables(spark, ledger, tmp_path):
     assert quarantined.count() + usable.count() == len(golden.log_rows())
     assert {r.reason for r in quarantined.collect()} == {"no_trace", "long_trace", "bad_order"}
     assert {r.reason for r in spark.read.parquet(f"{out}/quote_quarantine").collect()} == {"bad_id"}
+
+
+def test_reports_follow_the_stored_table(spark, ledger, tmp_path):
+    from cellarbook.plans.refresh import current_report, refresh_reports
+
+    fact, store, out = jobs.build_trade_fact(spark, ledger), str(tmp_path / "fact"), str(tmp_path / "reports")
+    fact.write.parquet(store)
+    first = {r.report: (r.row_count, r.control_total) for r in refresh_reports(spark, store, out).collect()}
+    assert first == {r.report: (r.row_count, r.control_total) for r in refresh_reports(spark, store, out).collect()}
+    assert first["net_inventory"] == (fact.select("code").distinct().count(), jobs.net_inventory(spark, ledger).agg(F.sum("total")).first()[0])
+    old = current_report(spark, out, "net_inventory")
+    # The stored table loses all trades of one product; no report keeps them, and an open old one stays readable.
+    gone = fact.select("code").first().code
+    fact.where(F.col("code") != gone).write.mode("overwrite").parquet(store)
+    second = {r.report: r.row_count for r in refresh_reports(spark, store, out).collect()}
+    assert second["net_inventory"] == first["net_inventory"][0] - 1
+    codes = {r.code for r in spark.read.option("header", "true").csv(current_report(spark, out, "net_inventory")).collect()}
+    assert gone not in codes and len(codes) == second["net_inventory"]
+    assert spark.read.option("header", "true").csv(old).count() == first["net_inventory"][0]

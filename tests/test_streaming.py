@@ -11,12 +11,13 @@ from cellarbook.operators.prices import latest_quotes
 from cellarbook.plans.incremental import TraceStore
 from cellarbook.sources.tables import read_log_lines, read_price_quotes
 from cellarbook.streaming.orders import order_units_with_lateness
+from cellarbook.streaming.overdue import OVERDUE_ORDERS_SQL, overdue_orders, start_overdue_orders
 from cellarbook.streaming.prices import read_latest_prices, start_latest_price
 from cellarbook.streaming.quarantine import start_log_quarantine
 from cellarbook.streaming.sources import log_line_stream, quote_stream
 from cellarbook.streaming.upserts import BrandCashFlow, start_brand_cash_flow, start_trace_upserts
 from tests import golden
-from tests.conftest import bag, write_tables
+from tests.conftest import bag, duck, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +138,36 @@ def test_quarantine_takes_late_files_and_repeats_once(spark, tmp_path):
     for path, line_no in ((q, 2), (u, 1)):
         found = sorted((r.source_file, r.line_no) for r in spark.read.parquet(path).collect())
         assert found == sorted((name, line_no) for name in set(files))
+
+
+def test_overdue_orders_and_restart(spark, tmp_path):
+    # Made-up lines, one file a day: t1 never ends, t2 ends in time, t3 too late, t4 before its order, t5 is ordered
+    # again later, t6 is not due yet, and one file has no landing day.
+    days = {
+        1: ["ORDER | t1 | buy A 1", "ORDER | t2 | buy A 1", "ORDER | t3 | buy A 1", "STATUS | t4 | FAILED", "ORDER |  | buy A 1"],
+        2: ["ORDER | t4 | buy A 1", "ORDER | t5 | buy A 1"], 4: ["STATUS | t2 | COMPLETED", "STATUS | t5 | CANCELLED", "STATUS | t1 | PENDING"],
+        6: ["STATUS | t3 | COMPLETED", "ORDER | t5 | buy A 1", "ORDER | t1 | buy A 1", "ORDER | t6 | buy A 1"], 9: ["HEARTBEAT | - | ok"],
+    }
+    schema, landed, every = "source_file string, line_no bigint, line string", str(tmp_path / "landed"), []
+    alerts, undated = str(tmp_path / "alerts"), str(tmp_path / "undated")
+
+    def run(rows):
+        every.extend(rows)
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landed)
+        for query in start_overdue_orders(log_line_stream(spark, landed), alerts, undated, str(tmp_path / "checkpoint")):
+            query.awaitTermination()
+        return sorted(r.trace_id for r in spark.read.schema("trace_id string, order_day date, due_day date").parquet(alerts).collect())
+
+    found = [run([(f"logs/2024/01/0{day}/a.log", i, f"2024-01-01 00:00:00 | {text}") for i, text in enumerate(lines, 1)]) for day, lines in days.items()]
+    assert found == [[], [], [], ["t1", "t3"], ["t1", "t3"]]
+    assert run([("logs/2024/01/01/a.log", 1, "2024-01-01 00:00:00 | ORDER | t1 | buy A 1"), ("other/b.log", 1, "x | ORDER | t9 | buy A 1")]) == ["t1", "t3"]
+    assert run([("logs/2024/01/10/a.log", 1, "2024-01-01 00:00:00 | HEARTBEAT | - | ok")]) == ["t1", "t3", "t6"]
+    assert [r.source_file for r in spark.read.parquet(undated).collect()] == ["other/b.log"]
+    batch = overdue_orders(spark.createDataFrame(every, schema))
+    assert bag(batch.collect()) == bag(spark.read.parquet(alerts).collect())
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_overdue_orders_of_a_table_match_sql(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    assert bag(overdue_orders(read_log_lines(spark, base)).collect()) == bag(duck(base).sql(OVERDUE_ORDERS_SQL).fetchall())
