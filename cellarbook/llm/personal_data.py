@@ -3,12 +3,12 @@
 E-mail addresses, IP addresses, card numbers and phone numbers in their exact formats always count
 (the base spans). Beside them, generators of high recall propose wider spans, which may overlap:
 anything with an at sign, grouped digits, digits with the punctuation of phone numbers. Gradient
-boosted trees judge these by format and by the words before them. The trees are trained on a bounded
-sample of candidates from the texts themselves, labelled by whether a candidate is a base span; the
-exact checks (Luhn's digit, number ranges) are not among the features, so the trees learn what
-personal data looks like and also pick mistyped or unusually written items. For each kind, the
-threshold is the lowest at which held-out candidates reach ``MIN_PRECISION``; without one, the kind
-adds nothing.
+boosted trees judge these by format and by the words before them. They are trained on labelled
+candidates in forms that the exact patterns miss: addresses with letters outside ASCII, cards parted by
+dots or with a mistyped digit, phone numbers without a country code; and on what looks like them: dates,
+amounts, versions, order numbers. These come made up by rule with the module; pass reviewed ones of your
+own to replace them. For each kind, the threshold is the lowest at which held-out candidates reach
+``MIN_PRECISION``; without one, the kind adds nothing.
 
 Everything is DataFrame operations and JVM-side learning. Spans are found within a text's own row
 and no text is shuffled. Patterns are possessive, so that texts of any length and repetition are
@@ -21,6 +21,7 @@ result; other columns are ignored, whatever their names.
 
 from __future__ import annotations
 
+import random
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -47,10 +48,12 @@ WIDE = {
     "card": (r"(?<![0-9])[0-9]{4}(?:[\x20./-]?[0-9]{4}){2}(?:[\x20./-]?[0-9]{1,7})?+", r"[0-9]{4}[\x20./-]?[0-9]{4}"),
     "phone": (r"(?<![0-9+(])[+(]?[0-9][0-9\x20()./-]{7,20}[0-9]", r"[0-9][0-9\x20()./-]{7}"),
 }
+#: Tiles whose lengths are added up together.
+BLOCK_PARTS = 64
 CONTEXT_CHARS = 24
 CONTEXT = r"(?i)(mail|phone|tel|call|mobile|fax|card|visa|account|pay|ip|host|server|address|contact)[^\n]*$"
-SAMPLE_DOCUMENTS = 20_000
-SAMPLE_CANDIDATES = 4000
+#: Characters of text whose exact spans are kept together, to look up what a candidate overlaps.
+NEAR_CHARS = 4096
 MIN_PRECISION = 0.95
 TREES, DEPTH = 6, 3
 
@@ -72,20 +75,33 @@ def _matches(pattern: str, gate: str) -> Column:
     return F.when(F.col("text").rlike(gate), parts).otherwise(F.array().cast("array<struct<tile:string,found:string>>"))
 
 
-def _spans(kind: str, parts: str) -> Column:
-    """Matches with their places in the text, in code points; tiles cover the text without gaps."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+def _block_starts(lengths: str) -> Column:
+    """Where each run of BLOCK_PARTS tiles starts in the text."""
+    count = F.size(lengths)
+    blocks = F.when(count > 0, F.sequence(F.lit(0), F.expr(f"(size({lengths}) - 1) div {BLOCK_PARTS}"))).otherwise(F.array().cast("array<int>"))
+    sums = F.transform(blocks, lambda block: F.aggregate(F.slice(lengths, block * BLOCK_PARTS + 1, BLOCK_PARTS), F.lit(0), lambda a, b: a + b))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    add = lambda state, size: F.struct((state["at"] + size).alias("at"), F.array_append(state["starts"], state["at"]).alias("starts"))
+    return F.aggregate(sums, start, add, lambda state: state["starts"])
 
-    def add(state: Column, part: Column) -> Column:
-        stop = state["at"] + F.length(part["tile"])
+
+def _spans(kind: str, parts: str, lengths: str, starts: str) -> Column:
+    """Matches with their places in the text, in code points; tiles cover the text without gaps.
+
+    A tile ends where its run of tiles starts, plus the lengths within the run up to its own. That keeps
+    the work for a text with many matches in proportion to them.
+    """
+
+    def span(part: Column, i: Column) -> Column:
+        first = F.floor(i / BLOCK_PARTS).cast("int")
+        stop = F.get(starts, first) + F.aggregate(F.slice(lengths, first * BLOCK_PARTS + 1, i % BLOCK_PARTS + 1), F.lit(0), lambda a, b: a + b)
         found = part["found"]
         before = F.right(F.left(part["tile"], F.length(part["tile"]) - F.length(found)), F.lit(CONTEXT_CHARS))
-        span = F.struct(
+        return F.struct(
             (stop - F.length(found)).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), stop.alias("stop"), found.alias("found"), before.alias("before")
         )
-        return F.struct(stop.alias("at"), F.concat(state["spans"], F.array(span)).cast(f"array<{SPAN}>").alias("spans"))
 
-    return F.aggregate(parts, start, add, lambda state: state["spans"])
+    return F.transform(parts, span).cast(f"array<{SPAN}>")
 
 
 def _digits(text: Column) -> Column:
@@ -110,7 +126,10 @@ def with_spans(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     parts = {f"{name}_{kind}": _matches(*patterns[kind]) for name, patterns in (("base", BASE), ("wide", WIDE)) for kind in KINDS}
     texts = _settled(texts, **parts).drop("text")
-    spans = {name: F.concat(*(_spans(kind, f"{name}_{kind}") for kind in KINDS)) for name in ("base", "wide")}
+    texts = _settled(texts, **{f"lengths_{name}": F.transform(name, lambda part: F.length(part["tile"])) for name in parts})
+    texts = _settled(texts, **{f"starts_{name}": _block_starts(f"lengths_{name}") for name in parts})
+    found = {name: _spans(name[5:], name, f"lengths_{name}", f"starts_{name}") for name in parts}
+    spans = {side: F.concat(*(found[f"{side}_{kind}"] for kind in KINDS)) for side in ("base", "wide")}
     texts = _settled(texts, exact=F.filter(spans["base"], _valid), wide=spans["wide"])
     return texts.select("doc_id", "exact", "wide")
 
@@ -131,10 +150,6 @@ def _features(span: Column) -> list[Column]:
     ]
 
 
-def _is_base(span: Column) -> Column:
-    return F.exists("exact", lambda b: (b["kind"] == span["kind"]) & (b["start"] == span["start"]) & (b["stop"] == span["stop"]))
-
-
 def _tree(node, features: list[Column]) -> Column:
     """A regression tree of the fitted model as an expression."""
     if node.numDescendants() == 0:
@@ -149,18 +164,45 @@ def _margin(model: GBTClassificationModel, features: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, trees)
 
 
-def learn(found: DataFrame) -> tuple[GBTClassificationModel | None, dict[str, float]]:
-    """Boosted trees and each kind's threshold, from a bounded sample of candidates."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(found.count(), 1))
-    picked = found.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(share * 1_000_003))
-    rows = picked.select("exact", F.explode("wide").alias("span")).limit(SAMPLE_CANDIDATES)
-    rows = rows.select(F.array(*_features(F.col("span"))).alias("f"), _is_base(F.col("span")).cast("double").alias("label"), "span")
-    rows = stored(rows.select("f", "label", "span", (F.pmod(F.xxhash64("span"), F.lit(3)) == 0).alias("held_out")).coalesce(1), "personal-data")
-    fitted = rows.where(~F.col("held_out"))
-    if fitted.select("label").distinct().count() < 2:
-        return None, {}
+def made_up_candidates(count: int = 4000, seed: int = 0) -> list[tuple[int, str, str, int]]:
+    """Labelled candidates (kind, found, before, personal), invented by rule; none is real."""
+    rng = random.Random(seed)
+    number = lambda low, high: "".join(rng.choices("0123456789", k=rng.randint(low, high)))
+    name = lambda letters="abcdefghiklmnoprstu": "".join(rng.choices(letters, k=rng.randint(3, 9)))
+    neutral = ["", "the ", "and ", "on ", "total ", "order ", "version ", "about ", "since ", "| ", "from page "]
+    cards, phones = ["card ", "Visa: ", "pay with card no. ", "account "], ["phone ", "Tel. ", "call me at ", "mobile: ", "fax "]
+    hosts, mails = ["host ", "server at ", "IP address ", "ip: "], [*neutral, "mail ", "contact: ", "write to "]
+    rows = []
+    for _ in range(count):
+        kind, personal, sign = KINDS[rng.randrange(4)], rng.random() < 0.5, rng.choice(" ./-")
+        if kind == "email":
+            foreign = name("abcdeéèüöäñßøłç")
+            found = rng.choice([f"{foreign}@{name()}.{rng.choice(['com', 'de', 'org'])}", f"{name()}.{name()}@{foreign}.{rng.choice(['fr', 'es', 'net'])}"])
+            plain = rng.choice([f"{name()}@{name()}", f"{number(1, 3)}@{name()}", f"{foreign}@{name()}", f"{name()}@€{number(1, 2)}.{number(2, 2)}"])
+            found, before = (found if personal else plain), rng.choice(mails)
+        elif kind == "ip":
+            found = rng.choice(".,:").join(number(1, 3) for _ in range(4))
+            before = rng.choice(hosts if personal else neutral)
+        elif kind == "card":
+            found = sign.join(number(4, 4) for _ in range(4))
+            before = rng.choice(cards if personal else neutral)
+        else:
+            area = rng.choice([f"({number(3, 4)}) ", f"{number(3, 4)}/", f"{number(3, 4)}-", f"{number(3, 3)} "])
+            date = rng.choice([f"20{number(2, 2)}-{number(2, 2)}-{number(2, 2)}", f"{number(4, 4)}-{number(4, 4)}", f"{number(2, 2)}/{number(2, 2)}/{number(4, 4)}"])
+            found = area + number(3, 4) + rng.choice(" -") + number(3, 4) if personal or rng.random() < 0.5 else date
+            before = rng.choice(phones if personal else neutral)
+        rows.append((KINDS.index(kind), found, before, int(personal)))
+    return rows
+
+
+def learn(spark: SparkSession, labelled: list[tuple[int, str, str, int]]) -> tuple[GBTClassificationModel, dict[str, float]]:
+    """Boosted trees and each kind's threshold, from labelled candidates of both classes."""
+    rows = spark.createDataFrame(labelled, "kind int, found string, before string, personal int").coalesce(1)
+    span = F.struct("kind", "found", "before")
+    rows = rows.select(F.array(*_features(span)).alias("f"), F.col("personal").cast("double").alias("label"), span.alias("span"))
+    rows = stored(rows.withColumn("held_out", F.pmod(F.xxhash64("span"), F.lit(3)) == 0), "personal-data")
     booster = GBTClassifier(featuresCol="features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=1)
-    model = booster.fit(fitted.withColumn("features", array_to_vector("f")))
+    model = booster.fit(rows.where(~F.col("held_out")).withColumn("features", array_to_vector("f")))
     judged = rows.where("held_out").select("label", "span.kind", _margin(model, _features(F.col("span"))).alias("margin"))
     levels = judged.select("kind", "label", "margin", F.explode(F.array(*(F.lit(x / 10) for x in range(0, 15)))).alias("level"))
     good = levels.where("margin >= level").groupBy("kind", "level").agg(F.avg("label").alias("precision"))
@@ -183,15 +225,25 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     kind; ``base``, their places as ``kind:start:end``; and ``spans``, with those the trees add.
     """
     found = stored(with_spans(documents), "personal-data")
-    model, thresholds = learn(found)
-    added = F.array().cast(f"array<{SPAN}>")
-    if thresholds:
-        def chosen(span: Column) -> Column:
-            needed = reduce(lambda rest, k: F.when(span["kind"] == KINDS.index(k), thresholds[k]).otherwise(rest), thresholds, F.lit(float("inf")))
-            inside = F.exists("exact", lambda b: (b["start"] < span["stop"]) & (span["start"] < b["stop"]))
-            return ~inside & (_margin(model, _features(span)) >= needed)
-
-        added = F.filter("wide", chosen)
+    model, thresholds = learn(documents.sparkSession, made_up_candidates())
+
+    def overlapping(start: Column, stop: Column):
+        return lambda span: (span["start"] < stop) & (start < span["stop"])
+
+    last = F.coalesce(F.array_max(F.transform("exact", lambda span: span["stop"])), F.lit(0))
+    blocks = F.sequence(F.lit(0), F.floor(last / NEAR_CHARS).cast("int"))
+    near = F.transform(blocks, lambda i: F.filter("exact", overlapping(i * NEAR_CHARS, (i + 1) * NEAR_CHARS)))
+    found = _settled(found, near=near)
+
+    def chosen(span: Column) -> Column:
+        needed = reduce(lambda rest, k: F.when(span["kind"] == KINDS.index(k), thresholds[k]).otherwise(rest), thresholds, F.lit(float("inf")))
+        # A candidate is shorter than a block, so its ends tell all blocks that it touches.
+        ends = (span["start"], span["stop"] - 1)
+        beside = [F.get("near", F.floor(end / NEAR_CHARS).cast("int")) for end in ends]
+        inside = [F.coalesce(F.exists(spans, overlapping(span["start"], span["stop"])), F.lit(False)) for spans in beside]
+        return ~inside[0] & ~inside[1] & (_margin(model, _features(span)) >= needed)
+
+    added = F.filter("wide", chosen)
     counts = [F.size(_of_kind(number)).cast("bigint").alias(f"n_{kind}") for number, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, _written(F.col("exact")).alias("base"), _written(F.concat("exact", added)).alias("spans"))
 

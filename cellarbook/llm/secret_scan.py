@@ -9,6 +9,10 @@ length, how often its characters change between lower case, upper case, digits a
 it dictionary words cover, whether it only refers to a value kept elsewhere, the path it comes from,
 and the words before it.
 
+Keys that services issue in a format of their own, signed web tokens, private key blocks and passwords in
+addresses need no word before them: mixed letters and digits without order speak for themselves, while
+hashes and identifiers, written in hexadecimal digits or in words, do not.
+
 The forest is trained on labelled findings, rows of (path, before, value, secret). A set of made-up
 ones comes with the module, written by rule; pass reviewed findings of your own to replace it.
 
@@ -52,6 +56,14 @@ SETTING = re.compile(r"[ \t]*(?:(?:export|set)[ \t]+)?[\w.-]+=")
 SETTING_VALUE = re.compile(r"""(?P<plain>(?!\S*[&;][\w.-]+=)[^\s"'`]\S*)""")
 #: Values made of parts, such as addresses, calls and lists; their parts are looked at one by one.
 COMPOSITE = re.compile(r"""\w+://|[A-Za-z_][\w.]*[(\[]|[\[{(]+["'\[{]""")
+#: A private key from its first to its last line, a password in an address, and the rest of a signed web token.
+PRIVATE_KEY = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----.*?-----END \1-----", re.S)
+LOGIN = re.compile(r"://[^\s/:@]*:(?P<password>[^\s/@]+)@")
+AFTER_LOGIN = re.compile(r"://[^\s/:@]*:$")
+WEB_TOKEN = re.compile(r"eyJ[\w-]+\.eyJ[\w-]+(?:\.[\w-]*)?", re.ASCII)
+#: Prefixes of keys as services issue them.
+KEY_FORMAT = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsur]_\w+|github_pat_\w+|glpat-[\w-]+|xox[a-z]-[\w-]+|AIza[\w-]+|[a-z]{2}_live_\w+|eyJ.*|-----BEGIN.*", re.S)
+IDENTIFIER = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9a-f]+|[0-9A-F]+|[0-9/:-]+")
 #: Words that identifiers and file names are made of.
 DICTIONARY = (
     "account admin backup build class client code config count data date default error event file final handler image "
@@ -88,33 +100,57 @@ def features(path: str, before: str, value: str) -> list[float]:
         entropy,
         kinds.count(2) / len(value),
         covered / len(value),
-        float(bool(named)),
+        float(bool(named or AFTER_LOGIN.search(before))),
         float(bool(HARMLESS_WORDS.search(before, named[-1] if named else 0))),
         float(before.rstrip(" \"'").endswith(("=", ":"))),
         float(bool(TRIAL_PATHS.search(path))),
         kinds.count(3) / len(value),
         float(bool(REFERENCE.fullmatch(value))),
+        float(bool(KEY_FORMAT.fullmatch(value))),
+        float(bool(IDENTIFIER.fullmatch(value))),
+        min(kinds.count(0), kinds.count(1)) / len(value),
     ]
 
 
-def proposed(text: str) -> Iterator[tuple[int, int, int]]:
-    """Start and end of every candidate, and where the words before it begin."""
-    at, values = 0, []
+def _named_values(text: str) -> Iterator[tuple[int, int, int]]:
+    at = 0
     while name := NAMED.search(text, at):
         at = name.end()
         line = text.rfind("\n", max(name.start() - 200, 0), name.start()) + 1
         value = SETTING.fullmatch(text, line, at) and SETTING_VALUE.match(text, at) or VALUE.match(text, at)
         if value and not COMPOSITE.match(text, value.start(value.lastgroup)):
             start, stop = value.span(value.lastgroup)
-            values.append((start, stop, min(name.start(), max(start - BEFORE_CHARS, 0))))
+            yield start, stop, min(name.start(), max(start - BEFORE_CHARS, 0))
             at = stop
-    yield from values
-    following = 0
+
+
+def _long_strings(text: str) -> Iterator[tuple[int, int, int]]:
+    end = 0
     for match in CANDIDATE.finditer(text):
-        while following < len(values) and values[following][1] <= match.start():
-            following += 1
-        if following == len(values) or match.end() <= values[following][0]:
-            yield *match.span(), max(match.start() - BEFORE_CHARS, 0)
+        if match.start() >= end:
+            # A signed web token is three such strings with dots between them.
+            token = match[0].startswith("eyJ") and WEB_TOKEN.match(text, match.start()) or match
+            end = token.end()
+            yield match.start(), end, max(match.start() - BEFORE_CHARS, 0)
+
+
+def proposed(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start and end of every candidate, and where the words before it begin.
+
+    Where candidates of different kinds overlap, the first kind below stands.
+    """
+    blocks = [(*m.span(), max(m.start() - BEFORE_CHARS, 0)) for m in PRIVATE_KEY.finditer(text)] if "PRIVATE KEY-----" in text else []
+    logins = [(*m.span("password"), m.start()) for m in LOGIN.finditer(text)] if "://" in text else []
+    taken: list[tuple[int, int, int]] = []
+    for kind in (blocks, _named_values(text), logins, _long_strings(text)):
+        free, following = [], 0
+        for found in kind:
+            while following < len(taken) and taken[following][1] <= found[0]:
+                following += 1
+            if following == len(taken) or found[1] <= taken[following][0]:
+                free.append(found)
+        taken = sorted(taken + free)
+    yield from taken
 
 
 def made_up_findings(count: int = 3000, seed: int = 0) -> list[tuple[str, str, str, int]]:
@@ -128,7 +164,18 @@ def made_up_findings(count: int = 3000, seed: int = 0) -> list[tuple[str, str, s
         path = rng.choice(["src/app.py", "deploy/prod.env", "notes/a.txt", "src7", "web", "", "test/fixture.json", "docs/example.md"])
         lead = rng.choice(["the ", "", "a set of ", "see ", "| ", "VERSION=2\n", "?order=7&"])
         word = rng.choice(["token", "password", "secret", "api_key", "access_key", "auth", "private key", "pwd", "PASSWORD", "API_KEY"])
-        if rng.random() < 0.5:
+        chance = rng.random()
+        if chance < 0.2:
+            # Keys that stand alone, with and without a service's prefix.
+            issued = rng.choice(["AKIA" + pick(letters[:26] + "0123456789", 16, 16), f"ghp_{pick(letters, 36, 36)}", f"xoxb-{pick('0123456789', 10, 12)}-{pick(letters, 24, 24)}",
+                                 f"sk_live_{pick(letters, 24, 32)}", f"eyJ{pick(letters, 17, 33)}.eyJ{pick(letters, 30, 80)}.{pick(letters + '-_', 43, 43)}"])
+            before = rng.choice(["", "see ", "use ", "| ", "with ", "\n", "curl -u ", "https://a.example/", "key ", "id = "])
+            findings.append((path, lead + before, rng.choice([issued, pick(letters, 24, 64), pick(letters + "+/", 32, 64)]), 1))
+            continue
+        if chance < 0.25:
+            findings.append((path, f"{lead}{rng.choice(['https', 'postgres', 'amqp'])}://{pick(small, 3, 8)}:", pick(letters + "!$%*_-", 6, 24), 1))
+            continue
+        if chance < 0.55:
             key = rng.choice([pick(hexadecimal, 16, 64), pick(letters, 16, 48), pick(letters + "+/", 20, 64)])
             chosen = pick(small, 3, 9) + rng.choice(["", pick("0123456789", 1, 4)]) + rng.choice(["", pick("!@#$%^&*.?", 1, 3)])
             phrase = " ".join(pick(small, 3, 8) for _ in range(4))
@@ -143,6 +190,10 @@ def made_up_findings(count: int = 3000, seed: int = 0) -> list[tuple[str, str, s
             [
                 (pick(hexadecimal, 40, 40), rng.choice(["commit ", "sha1: ", "revision ", "checksum = "])),
                 (pick(hexadecimal, 32, 32), rng.choice(["md5 ", "digest: ", "uuid = "])),
+                (pick(hexadecimal, 12, 64), rng.choice(["", "see ", "use ", "key ", "id = ", "https://a.example/"])),
+                ("-".join(pick(hexadecimal, n, n) for n in (8, 4, 4, 4, 12)), rng.choice(["", "id = ", "see ", "request "])),
+                ("/".join(rng.choices(DICTIONARY, k=3)) + f"/{word.title().replace(' ', '')}{rng.randint(1, 99)}", rng.choice(["", "in ", "see "])),
+                ("".join(w.title() for w in rng.choices(DICTIONARY, k=rng.randint(2, 5))) + str(rng.randint(1, 9999)), rng.choice(["", "class ", "call "])),
                 (identifier, rng.choice(["", "token = ", "file ", "name = ", "call "])),
                 (pick("0123456789", 12, 20), rng.choice(["", "order ", "number ", "invoice: ", "isbn "])),
                 (pick("x*0", 6, 20).replace("*", "x") + "0000000", rng.choice(["password=", "key = "])),

@@ -7,8 +7,8 @@ reads each window in both directions, pools its states by attention and gives on
 score is that of its most toxic window, calibrated to a probability.
 
 The network is trained in numpy on a bounded sample of labelled documents: at most
-``SAMPLE_PER_CLASS`` toxic and as many clean ones, of up to ``SAMPLE_CHARS`` characters each,
-picked by a hash of their id. Log-odds are cross-fitted: a training document never contributes to
+``SAMPLE_PER_CLASS`` toxic and as many clean ones, picked by a hash of their id; of texts longer than
+``SAMPLE_CHARS`` characters, stretches spread over the whole text. Log-odds are cross-fitted: a training document never contributes to
 its own inputs. Scoring covers every window of every text.
 
 Defined results for unusual input:
@@ -39,7 +39,8 @@ WINDOW_WORDS = 32
 STRIDE_WORDS = 16
 GRAM_CHARS = (3, 4, 5, 6, 7)
 SAMPLE_PER_CLASS = 3000
-SAMPLE_CHARS = 8000
+SAMPLE_CHARS = 16_000
+STRETCH_CHARS = 1000
 #: Documents that must hold a word or n-gram before it counts, and pseudo-counts of its log-odds.
 MIN_DOCUMENTS = 4
 SMOOTHING = 1.0
@@ -312,7 +313,13 @@ def _calibrate(logits: np.ndarray, target: np.ndarray, weight: np.ndarray) -> tu
 
 def labelled_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``text``, ``toxic`` and ``weight`` of a bounded sample of the labelled documents."""
-    rows = documents.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
+    number = SAMPLE_CHARS // STRETCH_CHARS
+    stretches = F.transform(
+        F.sequence(F.lit(0), F.lit(number - 1)),
+        lambda i: F.col("text").substr((i * (F.length("text") - STRETCH_CHARS) / (number - 1)).cast("int") + 1, F.lit(STRETCH_CHARS)),
+    )
+    text = F.when(F.length("text") <= SAMPLE_CHARS, F.col("text")).otherwise(F.array_join(stretches, " "))
+    rows = documents.where(F.col("text").isNotNull()).select("doc_id", text.alias("text"))
     labels = labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1)).where(id_remainder("doc_id", 4) != 2)
     sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
@@ -321,7 +328,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
         share = F.when(F.col("toxic") == toxic, F.lit(min(1.0, SAMPLE_PER_CLASS / size))).otherwise(share)
     picked = labels.withColumn("share", share).where(chance < F.col("share"))
     # The picked labels are bounded by the sample's size; sent to the texts, they spare shuffling those.
-    return rows.join(F.broadcast(picked), "doc_id").select("doc_id", "text", "toxic", (1 / F.col("share")).alias("weight"))
+    return rows.join(F.broadcast(picked), "doc_id").select("doc_id", "text", "toxic", F.try_divide(F.lit(1.0), "share").alias("weight"))
 
 
 def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:

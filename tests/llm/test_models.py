@@ -97,3 +97,22 @@ def test_pipeline(spark, tmp_path, odd_rows):
     assert 502 in left and 501 not in left and len(left & {1, 500}) == 1
     clean = {i for i in range(120) if i % 3}
     assert len(clean & left) > 0.9 * len(clean) and len(left & set(range(0, 120, 3))) < 5
+
+
+def test_toxicity_without_usable_labels(spark):
+    documents = table(spark, [(i, prose(i)) for i in range(20)] + [(20, None)])
+    for rows in ([], [(i, None) for i in range(20)], [(i, 1) for i in range(20)]):
+        labels = spark.createDataFrame(rows, "doc_id bigint, toxic int, text string" if not rows else "doc_id bigint, toxic int")
+        scored = toxicity.score_documents(documents, toxicity.learn(documents, labels)).collect()
+        assert len(scored) == 21 and {r.score for r in scored} == {0.0}
+        assert toxicity.drop_toxic(documents, labels).count() == 21
+
+
+def test_toxicity_learns_from_long_texts(spark):
+    # Made-up insults in texts of which each is longer than what the sample takes of one.
+    texts = [(i, prose(i, 4000) + (" grobba snarft vileblab" * 200 if i % 2 else "") + prose(100 + i, 1000)) for i in range(60)]
+    documents = table(spark, texts)
+    model = toxicity.learn(documents, spark.createDataFrame([(i, i % 2) for i, _ in texts], "doc_id bigint, toxic int"))
+    fresh = table(spark, [(1, prose(500, 300) + " grobba snarft vileblab" * 20), (2, prose(501, 300))])
+    scores = {r.doc_id: r.score for r in toxicity.score_documents(fresh, model).collect()}
+    assert scores[1] > toxicity.THRESHOLD > scores[2]
