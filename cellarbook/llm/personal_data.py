@@ -21,6 +21,7 @@ result; other columns are ignored, whatever their names.
 
 from __future__ import annotations
 
+import json
 import random
 from functools import reduce
 
@@ -197,7 +198,11 @@ def made_up_candidates(count: int = 4000, seed: int = 0) -> list[tuple[int, str,
 
 def learn(spark: SparkSession, labelled: list[tuple[int, str, str, int]]) -> tuple[GBTClassificationModel, dict[str, float]]:
     """Boosted trees and each kind's threshold, from labelled candidates of both classes."""
-    rows = spark.createDataFrame(labelled, "kind int, found string, before string, personal int").coalesce(1)
+    given = F.from_json(F.lit(json.dumps(labelled)), "array<array<string>>")
+    columns = ("kind int", "found string", "before string", "personal int")
+    rows = spark.range(1).select(F.explode(given).alias("row")).select(
+        *[F.col("row")[i].cast(kind).alias(name) for i, (name, kind) in enumerate(map(str.split, columns))]
+    )
     span = F.struct("kind", "found", "before")
     rows = rows.select(F.array(*_features(span)).alias("f"), F.col("personal").cast("double").alias("label"), span.alias("span"))
     rows = stored(rows.withColumn("held_out", F.pmod(F.xxhash64("span"), F.lit(3)) == 0), "personal-data")
