@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.operators import approx, catalog, facts, fifo, forecast, inventory, market, price_model, prices
+from cellarbook.operators import approx, catalog, completeness, drivers, facts, fifo, forecast, inventory, market, price_model, prices
 from cellarbook.operators import quality, reports, restatements, shortfalls, traces
 from cellarbook.operators.catalog import flatten_catalog
 from cellarbook.operators.facts import trade_fact, unpriced_trades as _unpriced_trades
@@ -409,3 +409,25 @@ def month_close_restatements(spark: SparkSession, base: str) -> DataFrame:
         messages.groupBy("trace_id", "message_type", "details").agg(F.max("timestamp").alias("latest_time"))
     )
     return restatements.month_close_restatements(messages, clean, flatten_sku_catalog(spark, base), build_daily_prices(spark, base))
+
+
+def traded_value_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Prices, volumes and new or lost products behind each category's change in traded value."""
+    return drivers.traded_value_drivers(build_trade_fact(spark, base))
+
+
+def account_for_every_trace(spark: SparkSession, base: str) -> DataFrame:
+    """What became of every trace in the log."""
+    return completeness.account_for_every_trace(
+        ingest_trade_logs(spark, base), parsed_orders(spark, base), build_trade_fact(spark, base), flatten_sku_catalog(spark, base)
+    )
+
+
+def missing_log_days(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of days for which a log collector delivered no file."""
+    return completeness.missing_log_days(read_log_lines(prepare_session(spark), base))
+
+
+def suspected_double_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Trades that look like one order booked twice under different trace ids."""
+    return completeness.suspected_double_bookings(parsed_orders(spark, base), build_trade_fact(spark, base))
