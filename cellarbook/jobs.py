@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.operators import approx, catalog, completeness, drivers, facts, fifo, forecast, inventory, market, price_model, prices
-from cellarbook.operators import quality, reports, restatements, shortfalls, traces
+from cellarbook.operators import quality, reports, restatements, risk, shortfalls, traces
 from cellarbook.operators.catalog import flatten_catalog
 from cellarbook.operators.facts import trade_fact, unpriced_trades as _unpriced_trades
 from cellarbook.operators.resolution import catalog_entity_resolution as _entity_resolution
@@ -374,6 +374,13 @@ def unify_catalog(spark: SparkSession, base: str) -> DataFrame:
     return catalog.unify_catalog(flatten_sku_catalog(spark, base))
 
 
+def stock_value_at_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Value that the stock on hand could lose within four weeks, per product category and overall."""
+    categories = unify_catalog(spark, base).select("code", "product_category_name")
+    positions = stored(closing_stock_value(spark, base).join(categories, "code", "left"), "stock-positions")
+    return risk.stock_value_at_risk(positions, build_daily_prices(spark, base))
+
+
 def category_price_index(spark: SparkSession, base: str) -> DataFrame:
     """Daily price index per product category."""
     return market.category_price_index(daily_price_returns(spark, base), flatten_sku_catalog(spark, base))

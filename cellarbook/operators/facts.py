@@ -19,6 +19,7 @@ TRADE_FACT_COLUMNS = (
     + PRODUCT_ATTRIBUTE_COLUMNS
     + ["price_usd", "date"]
 )
+TRADE_COLUMNS = ["trace_id", "code", "transaction_type", "units", "date"]
 MAX_TRACE_ID_LENGTH = 16
 
 
@@ -40,7 +41,11 @@ def trade_fact(clean: DataFrame, flat_skus: DataFrame, daily: DataFrame) -> Data
     Trades before a product's first quote, after its last covered day or on a day whose quote has
     a null price drop out; a code listed n times in the catalog gives n rows.
     """
-    trades = completed_trades(clean).select("trace_id", "code", "transaction_type", "units", "date")
+    return price_trades(completed_trades(clean).select(TRADE_COLUMNS), flat_skus, daily)
+
+
+def price_trades(trades: DataFrame, flat_skus: DataFrame, daily: DataFrame) -> DataFrame:
+    """The fact rows of ``trades`` (:func:`completed_trades` in TRADE_COLUMNS)."""
     prices = daily.where(F.col("price_usd").isNotNull()).select("code", "date", "price_usd")
     priced = trades.join(prices, ["code", "date"])
     listings = flat_skus.where(F.col("code").isNotNull()).select(
