@@ -7,18 +7,20 @@ the thin rest as sorted coordinates. Counts of all blocks add up by pair. Freque
 turn and paired again: two neighbouring phrases of k words overlap in all but one, and so make one of
 k + 1. A phrase is frequent only if both are, so no count is lost.
 
-Blocks have a fixed size and everything that crosses them is summed before and after the shuffle, so
-neither a common word nor a common phrase gathers in one task.
+Blocks have a fixed size. A block's pairs are dealt by hash into parts, as many as there are blocks, and
+travel as packed arrays: each part adds up its pairs and tells each block which of them are frequent. A pair
+is in a block at most once, so neither a common word nor a common phrase gathers in one task.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,21 +43,51 @@ SLICE_BYTES = 4_000_000
 TILE_SIDE = 1024
 #: Pairs that make a tile worth a dense table.
 DENSE_PAIRS = TILE_SIDE * TILE_SIDE // 16
+#: An odd number near 2**64 divided by the golden ratio, which spreads ids over the parts.
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 #: Lower-cases A to Z, turns tabs into spaces and every character that ends a piece into a line feed.
 LETTERS = bytes.maketrans(
     bytes(range(65, 91)) + b"\t.,;:!?\x0b\x0c\r", bytes(range(97, 123)) + b" " + b"\n" * 9
 )
 WORD_SCHEMA = "block bigint, item bigint, lang string, text string, n bigint, codes binary"
-PAIR_SCHEMA = "block bigint, item bigint, first bigint, second bigint, n bigint, codes binary"
+MARK_SCHEMA = "block bigint, marks binary"
+PAIR_SCHEMA = "block bigint, part bigint, start bigint, pairs binary, codes binary"
+COUNT_SCHEMA = "block bigint, marks binary, id bigint, first bigint, second bigint, n bigint"
 
 
-def _rows(number: int, codes: np.ndarray, **items) -> pa.Table:
-    """The rows of one block: its items, numbered from 0, and one that holds its codes alone."""
-    n = len(items["n"])
-    known = pa.table({"block": np.full(n, number), "item": np.arange(n), **items})
-    coded = pa.table({"block": np.array([number]), "codes": pa.array([codes.astype(np.int32).tobytes()])})
-    return pa.concat_tables([known, coded], promote_options="default")
+def _arrow(**kinds: pa.DataType) -> pa.Schema:
+    return pa.schema(list(kinds.items()))
+
+
+WHOLE, BYTES = pa.int64(), pa.binary()
+WORDS = _arrow(block=WHOLE, item=WHOLE, lang=pa.string(), text=pa.string(), n=WHOLE, codes=BYTES)
+MARKS = _arrow(block=WHOLE, marks=BYTES)
+PAIRS = _arrow(block=WHOLE, part=WHOLE, start=WHOLE, pairs=BYTES, codes=BYTES)
+COUNTS = _arrow(block=WHOLE, marks=BYTES, id=WHOLE, first=WHOLE, second=WHOLE, n=WHOLE)
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers, compressed: bytes of equal weight lie together, so high ones cost nothing."""
+    planes = np.stack(columns).astype(np.int64).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(packed: bytes, columns: int) -> np.ndarray:
+    """The columns of :func:`pack`, one a row."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    planes = planes.reshape(columns, 8, len(planes) // columns // 8).transpose(0, 2, 1)
+    return np.ascontiguousarray(planes).view(np.int64)[:, :, 0]
+
+
+def _unpack_all(packed: pa.ChunkedArray, columns: int) -> np.ndarray:
+    return np.concatenate([np.empty((columns, 0), np.int64), *[unpack(own, columns) for own in packed.to_pylist()]], axis=1)
+
+
+def _table(schema: pa.Schema, **columns) -> pa.Table:
+    """A table with ``schema`` whose other columns are null."""
+    length = len(next(iter(columns.values())))
+    return pa.table([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(length, f.type) for f in schema], schema)
 
 
 def _slices(text: bytes) -> Iterator[bytes]:
@@ -76,10 +108,12 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         together = np.maximum(np.concatenate(codes) - 2, -1)
         known = sorted((code, lang, word) for lang, own in words.items() for word, code in own.items() if code > 1)
         _, langs, texts = zip(*known) if known else ((), (), ())
-        yield from _rows(
-            next(blocks), together, lang=pa.array(langs, pa.string()), text=pa.array(texts, pa.binary()).cast(pa.string()),
-            n=np.bincount(together[together >= 0], minlength=len(known)),
+        number = next(blocks)
+        yield from _table(
+            WORDS, block=np.full(len(known), number), item=np.arange(len(known)), lang=langs,
+            text=pa.array(texts, pa.binary()).cast(pa.string()), n=np.bincount(together[together >= 0], minlength=len(known)),
         ).to_batches()
+        yield from _table(WORDS, block=[number], codes=[pack(together)]).to_batches()
 
     numbers = itertools.count(2)
     for batch in batches:
@@ -123,27 +157,83 @@ def count_pairs(first: np.ndarray, second: np.ndarray, ranks: int) -> tuple[np.n
     return numbers, np.concatenate([*firsts, pairs // max(1, ranks)]), np.concatenate([*seconds, pairs % max(1, ranks)]), np.concatenate([*counts, table])
 
 
-def _pair_up(block: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Count the neighbours among a block's frequent items and put their pairs in the items' place."""
-    codes = np.frombuffer(block.column("codes")[0].as_py(), np.int32)
-    frequent = frequent.sort_by([("total", "descending"), ("id", "ascending")])
-    ids, items = frequent.column("id").to_numpy(), frequent.column("item").to_numpy()
-    # One place more, which code -1 stands for.
-    rank = np.full(max(codes.max(initial=-1), items.max(initial=-1)) + 2, -1)
-    rank[items] = np.arange(len(items))
-    ranked = rank[codes]
-    places = np.flatnonzero((ranked[:-1] >= 0) & (ranked[1:] >= 0))
-    numbers, first, second, counts = count_pairs(ranked[places], ranked[places + 1], len(items))
-    pairs = np.full(len(ranked), -1, dtype=np.int32)
-    pairs[places] = numbers
-    # One gap is enough to part two runs.
-    pairs = pairs[(pairs >= 0) | (np.append(0, pairs[:-1]) >= 0)]
-    return _rows(block.column("block")[0].as_py(), pairs, first=ids[first], second=ids[second], n=counts)
+def _pack_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (block, item, id), gathered by block."""
+    for batch in batches:
+        block, item, own = (batch.column(c).to_numpy() for c in ("block", "item", "id"))
+        order = np.lexsort((item, block))
+        blocks, starts = np.unique(block[order], return_index=True)
+        marks = [pack(item[places], own[places]) for places in np.split(order, starts[1:]) if len(places)]
+        yield from _table(MARKS, block=blocks, marks=marks).to_batches()
+
+
+def _pair_up(parts: int, last: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Counts the neighbours among a block's frequent items and puts their pairs in the items' place.
+
+    A block's pairs are numbered by the part that adds them up over all blocks, so each part's are together.
+    """
+    def pair_up(block: pa.Table, marks: pa.Table) -> pa.Table:
+        codes, (items, ids) = unpack(block.column("codes")[0].as_py(), 1)[0], _unpack_all(marks.column("marks"), 2)
+        uses = np.bincount(codes[codes >= 0], minlength=items.max(initial=-1) + 1)
+        order = np.lexsort((ids, -uses[items]))
+        items, ids = items[order], ids[order]
+        # One place more, which code -1 stands for.
+        rank = np.full(len(uses) + 1, -1)
+        rank[items] = np.arange(len(items))
+        ranked = rank[codes]
+        places = np.flatnonzero((ranked[:-1] >= 0) & (ranked[1:] >= 0))
+        if not len(places):
+            return PAIRS.empty_table()
+        numbers, first, second, counts = count_pairs(ranked[places], ranked[places + 1], len(items))
+        first, second = ids[first], ids[second]
+        mixed = (first.astype(np.uint64) * HASH_FACTOR + second.astype(np.uint64)) * HASH_FACTOR
+        part = ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        own, starts = np.unique(part[order], return_index=True)
+        number = block.column("block")[0].as_py()
+        packed = [pack(first[taken], second[taken], counts[taken]) for taken in np.split(order, starts[1:])]
+        counted = _table(PAIRS, block=np.full(len(own), number), part=own, start=starts, pairs=packed)
+        if last:
+            return counted
+        renumbered = np.empty(len(order), dtype=np.int64)
+        renumbered[order] = np.arange(len(order))
+        pairs = np.full(len(ranked), -1)
+        pairs[places] = renumbered[numbers]
+        # One gap is enough to part two runs.
+        pairs = pairs[(pairs >= 0) | (np.append(0, pairs[:-1]) >= 0)]
+        return pa.concat_tables([counted, _table(PAIRS, block=[number], codes=[pack(pairs)])])
+
+    return pair_up
+
 
+def _add_up(min_count: int, words: int, last: bool) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Adds up one part's pairs over all blocks; returns the frequent ones and marks them for each block."""
+    def add_up(key: tuple, part: pa.Table) -> pa.Table:
+        chunks = [unpack(packed, 3) for packed in part.column("pairs").to_pylist()]
+        first, second, n = np.concatenate(chunks, axis=1)
+        firsts, first = np.unique(first, return_inverse=True)
+        seconds, second = np.unique(second, return_inverse=True)
+        pairs, place = np.unique(first * len(seconds) + second, return_inverse=True)
+        totals = np.zeros(len(pairs), dtype=np.int64)
+        np.add.at(totals, place, n)
+        frequent = np.flatnonzero(totals >= min_count)
+        ids = np.full(len(pairs), -1)
+        ids[frequent] = ((key[0].as_py() << 32) + np.arange(len(frequent))) * 8 + words
+        found = _table(
+            COUNTS, id=ids[frequent], first=firsts[pairs[frequent] // len(seconds)], second=seconds[pairs[frequent] % len(seconds)], n=totals[frequent]
+        )
+        if last:
+            return found
+        blocks, marks = [], []
+        own = np.split(ids[place], np.cumsum([chunk.shape[1] for chunk in chunks])[:-1])
+        for block, start, known in zip(part.column("block").to_pylist(), part.column("start").to_pylist(), own):
+            marked = np.flatnonzero(known >= 0)
+            if len(marked):
+                blocks.append(block)
+                marks.append(pack(start + marked, known[marked]))
+        return pa.concat_tables([found, _table(COUNTS, block=blocks, marks=marks)])
 
-def _numbered(phrases: DataFrame, words: int) -> DataFrame:
-    """Frequent phrases of ``words`` words, each with an id of its own among phrases of all lengths."""
-    return stored(phrases.withColumns({"id": F.monotonically_increasing_id() * 8 + words, "words": F.lit(words)}), "phrases")
+    return add_up
 
 
 def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -158,19 +248,25 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> tuple[
     totals = stored(found.groupBy("lang", "text").agg(F.sum("n").alias("n")), "phrase-words")
     sizes = totals.groupBy("lang").agg(F.sum("n").alias("size"))
     none = F.lit(None).cast("bigint")
-    level = _numbered(totals.where(F.col("n") >= min_count).select("lang", "text", F.col("text").alias("last"), "n", none.alias("first"), none.alias("second")), 1)
-    phrases, key = level, ["lang", "text"]
+    level = stored(totals.where(F.col("n") >= min_count).select(
+        "lang", "text", F.col("text").alias("last"), "n", none.alias("first"), none.alias("second"),
+        (F.monotonically_increasing_id() * 8 + 1).alias("id"), F.lit(1).alias("words"),
+    ), "phrases")
+    phrases = level
+    marks = found.join(sent_if_small(level.select("lang", "text", "id")), ["lang", "text"]).select("block", "item", "id").mapInArrow(_pack_marks, MARK_SCHEMA)
+    # As many parts as full blocks, so that a part has no more pairs to add up than a block has words.
+    parts = (totals.agg(F.sum("n")).first()[0] or 0) // BLOCK_WORDS + 1
     for words in range(2, MAX_WORDS + 1):
-        frequent = found.join(sent_if_small(level.select(*key, "id", F.col("n").alias("total"))), key).select(F.col("block").alias("own"), "item", "id", "total")
+        last = words == MAX_WORDS
         codes = blocks.where("codes is not null").select("block", "codes")
-        paired = codes.groupBy("block").cogroup(frequent.groupBy("own")).applyInArrow(_pair_up, PAIR_SCHEMA)
-        blocks = stored(paired, "phrase-blocks")
-        found, key = blocks.where("item is not null").drop("codes"), ["first", "second"]
-        pairs = found.groupBy(*key).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        blocks = stored(codes.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(_pair_up(parts, last), PAIR_SCHEMA), "phrase-blocks")
+        pairs = blocks.where("pairs is not null").select("part", "block", "start", "pairs")
+        counted = stored(pairs.groupBy("part").applyInArrow(_add_up(min_count, words, last), COUNT_SCHEMA), "phrase-pairs")
+        marks = counted.where("marks is not null").select("block", "marks")
         start = level.select(F.col("id").alias("first"), "lang", F.col("text").alias("start"))
         end = level.select(F.col("id").alias("second"), "last")
-        named = pairs.join(start, "first").join(end, "second")
-        level = _numbered(named.select("lang", F.concat_ws(" ", "start", "last").alias("text"), "last", "n", *key), words)
+        named = counted.where("id is not null").drop("block", "marks").join(start, "first").join(end, "second")
+        level = stored(named.select("lang", F.concat_ws(" ", "start", "last").alias("text"), "last", "n", "first", "second", "id", F.lit(words).alias("words")), "phrases")
         phrases = phrases.unionByName(level)
     return phrases.drop("last"), sizes
 
