@@ -35,8 +35,8 @@ TOP_TERMS = 10
 SHARE_UNITS = 1_000_000_000
 #: Added to every count, so that absent terms have a share.
 SMOOTHING = 2
-#: Chunks of documents, each counted once a document, that a task takes in before it passes its counts on.
-CHUNKS_HELD = 1_200_000
+#: Pairs of a chunk and a document that a task holds before it passes its counts on.
+CHUNKS_HELD = 800_000
 #: Terms times sources in one tile, about.
 TILE_CELLS = 500_000
 
@@ -65,23 +65,25 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Occurrences of every chunk by source, and the documents that hold it, of which MIN_DOCUMENTS are enough to know."""
     holders: dict[str, dict[bytes, list[int]]] = {}
     uses: dict[str, dict[str, Counter]] = {}
+    # Chunks in enough documents already: most of what a text holds, and not looked at again.
+    common: dict[str, set[bytes]] = {}
     held = 0
     for batch in batches:
         for lang, source, text, row in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "body", "row"))):
             # On bytes, lower() changes A to Z alone and split() cuts at ASCII white space alone.
             chunks = text.lower().split()
             uses.setdefault(lang, {}).setdefault(source, Counter()).update(chunks)
-            known, distinct = holders.setdefault(lang, {}), set(chunks)
-            for chunk in distinct:
-                rows = known.get(chunk)
-                if rows is None:
-                    known[chunk] = [row]
-                elif len(rows) < MIN_DOCUMENTS:
-                    rows.append(row)
-            held += len(distinct)
+            known, enough = holders.setdefault(lang, {}), common.setdefault(lang, set())
+            rare = set(chunks) - enough
+            for chunk in rare:
+                rows = known.setdefault(chunk, [])
+                rows.append(row)
+                if len(rows) >= MIN_DOCUMENTS:
+                    enough.add(chunk)
+            held += len(rare)
             if held > CHUNKS_HELD:
                 yield from (_chunk_rows(lang, holders[lang], uses[lang]) for lang in holders)
-                holders, uses, held = {}, {}, 0
+                holders, uses, common, held = {}, {}, {}, 0
     yield from (_chunk_rows(lang, holders[lang], uses[lang]) for lang in holders)
 
 
