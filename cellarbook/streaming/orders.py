@@ -2,9 +2,9 @@
 
 A line counts only when its file's landing day is at most ``max_delay_days`` after the line's own
 day. The stream's clock is the landing day, not the time written in a line, so a line dated far in
-the future closes nothing. A day's row is emitted once, in append mode, when files have landed that
-are too late for it, and its state (three numbers) is dropped. Re-delivered lines are removed by a
-deduplication bounded by the same clock.
+the future closes nothing. A day's rows are emitted once, in append mode, when files have landed that
+are too late for it, and their state (three numbers a product) is dropped. Products share the state of a
+day in a fixed number of slices. Re-delivered lines are removed by a deduplication bounded by the same clock.
 """
 
 from __future__ import annotations
@@ -20,9 +20,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from cellarbook.functions.parsing import landing_day
 from cellarbook.operators.traces import with_order_fields
 from cellarbook.sources.logs import parse_log_lines
+from cellarbook.streaming.frames import STATE_SCHEMA, pack, unpack
 from cellarbook.tables_sql import with_tables
 
 MAX_DELAY_DAYS = 2
+#: Groups that the products of one day are dealt into.
+SLICES = 4
 #: Files may arrive a day out of order. Half a day keeps the clock off midnight, where landing days lie.
 ARRIVAL_SLACK = "36 hours"
 #: Later landing days count as this one, as pandas has no times after it.
@@ -45,27 +48,30 @@ def order_units_with_lateness(lines: DataFrame, max_delay_days: int = MAX_DELAY_
         totals = (F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"))
         return counted.dropDuplicates(key).groupBy("code", "day").agg(*totals)
 
-    def add_up(group: tuple[str, dt.date], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Add a batch's orders to a product's day, or emit the day once it has closed."""
-        orders, known, units = state.get if state.exists else (0, 0, 0)
+    def add_up(group: tuple[dt.date, int], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Add a batch's orders to a slice of a day, or emit the slice once the day has closed."""
         if state.hasTimedOut:
+            totals = unpack(state.get)
             state.remove()
-            row = pd.DataFrame({"code": [group[0]], "day": [group[1]], "orders": [orders]})
-            yield row.assign(units=pd.array([units if known else None], "Int64"))
+            units = totals.units.astype("Int64").where(totals.known > 0)
+            yield pd.DataFrame({"code": totals.code, "day": group[0], "orders": totals.orders, "units": units})
             return
-        for part in parts:
-            orders, known, units = orders + len(part), known + int(part.units.count()), units + int(part.units.sum())
-        state.update((orders, known, units))
-        last_landing = group[1] - dt.date(1970, 1, 1) + dt.timedelta(days=max_delay_days)
+        tables = [part[["code", "orders", "known", "units"]] for part in parts]
+        if state.exists:
+            tables.append(unpack(state.get))
+        state.update(pack(pd.concat(tables).groupby("code", as_index=False, sort=False).sum()))
+        last_landing = group[0] - dt.date(1970, 1, 1) + dt.timedelta(days=max_delay_days)
         state.setTimeoutTimestamp(last_landing // dt.timedelta(milliseconds=1))
 
     clock = F.least("landed", F.lit(LAST_LANDING).cast("timestamp"))
+    once = counted.withColumn("landed", clock).withWatermark("landed", ARRIVAL_SLACK).dropDuplicatesWithinWatermark(key)
     return (
-        counted.withColumn("landed", clock).withWatermark("landed", ARRIVAL_SLACK).dropDuplicatesWithinWatermark(key)
-        .groupBy("code", "day")
-        .applyInPandasWithState(
-            add_up, UNITS_SCHEMA, "orders bigint, known bigint, units bigint", "append", GroupStateTimeout.EventTimeTimeout
+        once.select(
+            "day", F.pmod(F.xxhash64("code"), F.lit(SLICES)).alias("slice"), "code", "landed", F.lit(1).cast("bigint").alias("orders"),
+            F.col("units").isNotNull().cast("bigint").alias("known"), F.coalesce("units", F.lit(0)).alias("units"),
         )
+        .groupBy("day", "slice")
+        .applyInPandasWithState(add_up, UNITS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
 
 

@@ -10,7 +10,7 @@ from cellarbook.functions.parsing import landing_day
 from cellarbook.operators.prices import latest_quotes
 from cellarbook.plans.incremental import TraceStore
 from cellarbook.sources.tables import read_log_lines, read_price_quotes
-from cellarbook.streaming.orders import order_units_with_lateness
+from cellarbook.streaming.orders import SLICES, order_units_with_lateness
 from cellarbook.streaming.overdue import OVERDUE_ORDERS_SQL, overdue_orders, start_overdue_orders
 from cellarbook.streaming.prices import read_latest_prices, start_latest_price
 from cellarbook.streaming.quarantine import start_log_quarantine
@@ -171,3 +171,25 @@ def test_overdue_orders_and_restart(spark, tmp_path):
 def test_overdue_orders_of_a_table_match_sql(spark, request, tables):
     base = request.getfixturevalue(tables)
     assert bag(overdue_orders(read_log_lines(spark, base)).collect()) == bag(duck(base).sql(OVERDUE_ORDERS_SQL).fetchall())
+
+
+def _kept_groups(query) -> int:
+    """The most groups that the stream's Python step kept state for, at any time."""
+    found = [op["numRowsTotal"] for progress in query.recentProgress for op in progress["stateOperators"] if "dedup" not in op["operatorName"]]
+    return max(found)
+
+
+def test_products_of_a_day_share_their_state(spark, tmp_path):
+    # Made-up lines: 300 products ordered twice on one day, and a file that closes the day.
+    lines = [("logs/2024/01/03/a.log", i, f"2024-01-03 08:00:00 | ORDER | t{i} | buy WINE-AAA-{i % 300:03d} 2") for i in range(600)]
+    lines += [("logs/2024/02/03/a.log", 1, "2024-02-03 08:00:00 | ORDER | end | buy WINE-AAA-001 1")]
+    spark.createDataFrame(lines, "source_file string, line_no bigint, line string").coalesce(1).write.parquet(str(tmp_path / "landed"))
+    query = (
+        order_units_with_lateness(log_line_stream(spark, str(tmp_path / "landed")))
+        .writeStream.outputMode("append").option("checkpointLocation", str(tmp_path / "ckpt"))
+        .trigger(availableNow=True).format("parquet").option("path", str(tmp_path / "out")).start()
+    )
+    query.awaitTermination()
+    assert bag(spark.read.parquet(str(tmp_path / "out")).select("code", "orders", "units").collect()) == bag(
+        (f"WINE-AAA-{i:03d}", 2, 4) for i in range(300))
+    assert _kept_groups(query) <= 2 * SLICES
