@@ -1,9 +1,10 @@
 """Alerts for orders without a final status some days after they landed.
 
-Each trace keeps the day its order landed and the day its first final status landed. A timer waits for the
-day after the due day. The stream's clock is the landing day of any line, so a timer also fires when
-nothing arrives for its own trace. Traces keep their two days after the decision: a status that landed
-before the order counts, and a repeated order line must not start the clock again.
+Each trace keeps the day its order landed and the day its first final status landed. Traces are dealt into a
+fixed number of groups, and a group's timer waits for the day after the earliest due day in it. The stream's
+clock is the landing day of any line, so a timer also fires when nothing arrives for its own traces. Traces
+keep their two days after the decision: a status that landed before the order counts, and a repeated order
+line must not start the clock again.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from cellarbook.functions.parsing import landing_day
 from cellarbook.operators.traces import FAILED_STATUSES
 from cellarbook.sources.logs import parse_log_lines
+from cellarbook.streaming.frames import STATE_SCHEMA, pack, unpack
 from cellarbook.tables_sql import with_tables
 
 MAX_DAYS = 3
@@ -26,6 +28,8 @@ ALERT_SCHEMA = "trace_id string, order_day date, due_day date"
 #: Days are counted from 1970-01-01; this one stands for "not yet".
 NEVER = 2**31 - 1
 DAY_MS = 86_400_000
+#: Groups that all traces are dealt into; fixed for the life of a checkpoint.
+GROUPS = 256
 
 
 def _final() -> Column:
@@ -49,20 +53,22 @@ def overdue_orders(lines: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
         late = traces.join(F.broadcast(typed.agg(F.max(day).alias("latest")))).where((due < F.col("latest")) & (F.col("final") > due))
         return late.select("trace_id", F.date_from_unix_date("ordered").alias("order_day"), F.date_from_unix_date(due.cast("int")).alias("due_day"))
 
-    def follow(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ordered, final, decided = state.get if state.exists else (NEVER, NEVER, False)
+    def follow(key: tuple[int], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Add a batch's days to a group's traces, and alert on those whose due day has passed."""
+        traces = unpack(state.get) if state.exists else None
         if not state.hasTimedOut:
-            for part in parts:
-                ordered = min([ordered, *part.day[part.is_order]])
-                final = min([final, *part.day[part.is_final]])
-        due = ordered + max_days
-        over = state.hasTimedOut or state.getCurrentWatermarkMs() >= (due + 1) * DAY_MS
-        waiting = ordered < NEVER and not decided and final > due
-        state.update((int(ordered), int(final), bool(decided or (waiting and over))))
-        if waiting and over:
-            yield pd.DataFrame({"trace_id": [key[0]], "order_day": pd.to_datetime([ordered], unit="D").date, "due_day": pd.to_datetime([due], unit="D").date})
-        elif waiting:
-            state.setTimeoutTimestamp((due + 1) * DAY_MS)
+            tables = [part[["trace_id", "ordered", "final", "undecided"]] for part in parts]
+            traces = pd.concat([traces, *tables]).groupby("trace_id", as_index=False, sort=False).min()
+        due = traces.ordered.astype("int64") + max_days
+        waiting = (traces.ordered < NEVER) & traces.undecided & (traces.final > due)
+        over = waiting & ((due + 1) * DAY_MS <= state.getCurrentWatermarkMs())
+        traces["undecided"] &= ~over
+        state.update(pack(traces))
+        if (waiting & ~over).any():
+            state.setTimeoutTimestamp(int(due[waiting & ~over].min() + 1) * DAY_MS)
+        if over.any():
+            order_day, due_day = (pd.to_datetime(days[over], unit="D").dt.date for days in (traces.ordered, due))
+            yield pd.DataFrame({"trace_id": traces.trace_id[over], "order_day": order_day, "due_day": due_day})
 
     # Lines count as landed at noon and the clock runs an hour late, so more files of a day are never late.
     clock = typed.withColumn("noon", F.timestamp_seconds(day * 86_400 + 43_200)).withWatermark("noon", "1 hour")
@@ -71,9 +77,13 @@ def overdue_orders(lines: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
     # The condition names the clock's column, so that it is applied after the clock has seen every line.
     told = clock.where(F.when(F.col("noon").isNotNull(), F.col("trace_id").isNotNull() & (is_order | is_final)))
     return (
-        told.select("trace_id", day.alias("day"), is_order.alias("is_order"), is_final.alias("is_final"), "noon")
-        .groupBy("trace_id")
-        .applyInPandasWithState(follow, ALERT_SCHEMA, "ordered int, final int, decided boolean", "append", GroupStateTimeout.EventTimeTimeout)
+        told.select(
+            F.pmod(F.xxhash64("trace_id"), F.lit(GROUPS)).alias("group"), "trace_id", "noon",
+            F.when(is_order, day).otherwise(NEVER).alias("ordered"), F.when(is_final, day).otherwise(NEVER).alias("final"),
+            F.lit(True).alias("undecided"),
+        )
+        .groupBy("group")
+        .applyInPandasWithState(follow, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
 
 

@@ -11,7 +11,7 @@ from cellarbook.operators.prices import latest_quotes
 from cellarbook.plans.incremental import TraceStore
 from cellarbook.sources.tables import read_log_lines, read_price_quotes
 from cellarbook.streaming.orders import SLICES, order_units_with_lateness
-from cellarbook.streaming.overdue import OVERDUE_ORDERS_SQL, overdue_orders, start_overdue_orders
+from cellarbook.streaming.overdue import GROUPS, OVERDUE_ORDERS_SQL, overdue_orders, start_overdue_orders
 from cellarbook.streaming.prices import read_latest_prices, start_latest_price
 from cellarbook.streaming.quarantine import start_log_quarantine
 from cellarbook.streaming.sources import log_line_stream, quote_stream
@@ -193,3 +193,17 @@ def test_products_of_a_day_share_their_state(spark, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "out")).select("code", "orders", "units").collect()) == bag(
         (f"WINE-AAA-{i:03d}", 2, 4) for i in range(300))
     assert _kept_groups(query) <= 2 * SLICES
+
+
+def test_traces_share_their_state(spark, tmp_path):
+    # Made-up lines: 600 orders, every second one completed in time, and a file that lands after the due day.
+    lines = [("logs/2024/01/03/a.log", i, f"x | ORDER | t{i} | buy A 1") for i in range(600)]
+    lines += [("logs/2024/01/04/a.log", i, f"x | STATUS | t{i} | COMPLETED") for i in range(0, 600, 2)]
+    lines += [("logs/2024/02/03/a.log", 1, "x | HEARTBEAT | - | ok")]
+    spark.createDataFrame(lines, "source_file string, line_no bigint, line string").coalesce(1).write.parquet(str(tmp_path / "landed"))
+    stream, alerts = log_line_stream(spark, str(tmp_path / "landed")), str(tmp_path / "alerts")
+    queries = start_overdue_orders(stream, alerts, str(tmp_path / "undated"), str(tmp_path / "checkpoint"))
+    for query in queries:
+        query.awaitTermination()
+    assert {r.trace_id for r in spark.read.parquet(alerts).collect()} == {f"t{i}" for i in range(1, 600, 2)}
+    assert _kept_groups(queries[0]) <= GROUPS
