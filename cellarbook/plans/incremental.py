@@ -5,27 +5,26 @@ repairs its time, a late order adds the trade. After each batch, every trace tha
 batch gets its clean rows and fact rows recomputed from all its lines landed so far; other traces
 keep theirs.
 
-Storage is plain partitioned Parquet, without a table format and without deleting anything:
-
-- ``landed`` holds the typed lines with a trace id, partitioned by (bucket, batch), where the
-  bucket is a hash of the trace id.
-- ``clean_logs`` and ``trade_fact`` hold, per batch, a new version of every bucket the batch
-  touched: the rows of the batch's traces, recomputed from all their landed lines, and the other
-  traces' rows carried over. Only the batch's traces are recomputed; the carried rows are copied.
-- ``versions`` records which batch holds the current rows of each bucket. It is written last, so
-  a reader never sees a half-applied batch, and a bucket that became empty is simply current at a
-  batch with no rows.
-- ``ingested``, written after it, records the lines of each applied batch, so re-delivered lines
-  are skipped and a restart resumes after the last finished batch.
-
-Writing a batch again overwrites only its own partitions, which makes every batch idempotent, as
-a streaming replay of the same batch id requires. Superseded versions stay in place until a
-separate compaction removes them.
+Storage is plain Parquet, partitioned by batch, without a table format and without deleting anything:
+
+- ``messages`` holds the distinct messages of the batch's traces: those of its own lines, and for traces
+  that earlier batches had already, all earlier ones too. It is bucketed by trace id, so that looking up
+  earlier traces and cleaning them moves no stored row between tasks.
+- ``clean_logs`` and ``trade_fact`` hold the rows worked out from the batch's messages.
+- ``replaced`` lists the traces that earlier batches had already. Readers leave out their older rows.
+- ``finished`` is written after these: a batch that it does not name is not seen by readers.
+- ``ingested``, written last, records the lines of each batch, so that a restart skips them.
+
+A batch thus costs what its own traces cost, and a look at the ids of earlier ones. Writing a batch again
+overwrites only its own partitions, which makes every batch idempotent, as a streaming replay of the same
+batch id requires. A line delivered again adds no message, so it changes nothing either.
 """
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,18 +35,15 @@ from cellarbook.operators import traces
 from cellarbook.operators.facts import TRADE_FACT_COLUMNS, trade_fact
 from cellarbook.operators.traces import CLEAN_LOG_COLUMNS
 from cellarbook.plans.publish import exists, publish_parquet
-from cellarbook.session import run_dir, prepare_session
+from cellarbook.session import run_dir, prepare_session, stored
 from cellarbook.sources.logs import parse_log_lines
 from cellarbook.sources.tables import LOG_LINES_SCHEMA, read_log_lines
 
-# Trace buckets: each batch rewrites the buckets it touches, so more buckets mean smaller rewrites
-# on a cluster and more, smaller files on a single machine.
-DEFAULT_BUCKETS = 16
+#: Buckets of the stored messages, fixed for a store's life. Each batch has a file per bucket.
+DEFAULT_BUCKETS = 24
 INGESTED_SCHEMA = "source_file string, line_no bigint, batch int"
-
-
-def trace_bucket(trace_id: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(trace_id), F.lit(buckets)).cast("int")
+#: Lists of replaced traces up to this many rows are sent to every task instead of moving the stored rows.
+BROADCAST_TRACES = 500_000
 
 
 class TraceStore:
@@ -63,10 +59,13 @@ class TraceStore:
         self.flat_skus = self._fixed(flat_skus, "flat_skus")
         self.daily = self._fixed(daily, "daily_prices")
         # Tables may have no file yet after a batch without orders, so their schemas are worked out here.
-        typed = parse_log_lines(spark.createDataFrame([], LOG_LINES_SCHEMA))
-        clean = traces.clean_logs(typed)
-        tables = {"landed": typed, "clean_logs": clean, "trade_fact": trade_fact(clean, self.flat_skus, self.daily)}
-        self.schemas = {name: table.schema.add("bucket", "integer").add("batch", "integer") for name, table in tables.items()}
+        messages = traces.trace_messages(parse_log_lines(spark.createDataFrame([], LOG_LINES_SCHEMA)))
+        clean = traces.clean_logs_from_messages(messages)
+        tables = {
+            "messages": messages, "clean_logs": clean, "trade_fact": trade_fact(clean, self.flat_skus, self.daily),
+            "replaced": messages.select("trace_id"),
+        }
+        self.schemas = {name: table.schema.add("batch", "integer") for name, table in tables.items()}
 
     def _fixed(self, df: DataFrame, name: str) -> DataFrame:
         publish_parquet(self.spark, df, self._path(name), run="fixed")
@@ -75,16 +74,13 @@ class TraceStore:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _write(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        # Cluster rows by partition first, so each partition folder gets one file per batch.
-        (
-            df.repartition(*partition_by).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self._path(name))
-        )
+    def _write(self, df: DataFrame, name: str, batch: int) -> None:
+        # The batch's own folder, so that rows of a stopped attempt go even if there are no new ones.
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{self._path(name)}/batch={batch}")
 
     def _read(self, name: str) -> DataFrame:
+        if not exists(self.spark, self._path(name)):
+            return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(self._path(name))
 
     def next_batch(self) -> int:
@@ -102,85 +98,77 @@ class TraceStore:
         return lines.join(seen, ["source_file", "line_no"], "left_anti")
 
     def apply(self, lines: DataFrame, batch: int) -> None:
-        """Apply one batch of raw lines (source_file, line_no, line) as batch number ``batch``."""
-        # The batch's new lines feed two writes; keep them for the batch instead of rereading.
-        fresh = self.new_lines(lines).persist()
+        """Apply one batch of raw lines (source_file, line_no, line), numbered above all earlier ones."""
+        typed = parse_log_lines(lines).where(F.col("trace_id").isNotNull()).select("trace_id", "message_type", "details", "timestamp")
+        with self._bucketed_messages() as table:
+            earlier = self.spark.table(table).where(F.col("batch") < batch)
+            if self._last_finished(before=batch) is not None:
+                arrived = typed.select("trace_id").distinct().hint("shuffle_hash")
+                self._write(earlier.select("trace_id").join(arrived, "trace_id", "left_semi").distinct(), "replaced", batch)
+                replaced = self._few(self._read("replaced").where(F.col("batch") == batch).select("trace_id"))
+                history = stored(earlier.join(replaced, "trace_id", "left_semi"), "earlier-messages")
+                typed = typed.unionByName(history.select("trace_id", "message_type", "details", F.col("latest_time").alias("timestamp")))
+            # Dealt out by trace first, so neither the distinct messages nor their buckets need another shuffle.
+            messages = traces.trace_messages(typed.repartition(self.buckets, "trace_id"))
+            messages.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch = {int(batch)}) SELECT * FROM {{messages}}", messages=messages)
+            own = self.spark.table(table).where(F.col("batch") == batch).drop("batch")
+            self._write(traces.clean_logs_from_messages(own), "clean_logs", batch)
+        clean = self._read("clean_logs").where(F.col("batch") == batch)
+        clean = clean.drop("batch")
+        self._write(trade_fact(clean, self.flat_skus, self.daily), "trade_fact", batch)
+        self._write(self.spark.range(1), "finished", batch)
+        self._write(lines.select("source_file", "line_no"), "ingested", batch)
+
+    @contextlib.contextmanager
+    def _bucketed_messages(self) -> Iterator[str]:
+        """The stored messages as a catalog table, through which Spark knows their buckets."""
+        table = f"cellarbook_messages_{uuid.uuid4().hex}"
+        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in self.schemas["messages"])
+        self.spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING parquet OPTIONS (compression 'zstd') PARTITIONED BY (batch) "
+            f"CLUSTERED BY (trace_id) INTO {self.buckets} BUCKETS LOCATION '{self._path('messages')}'"
+        )
         try:
-            self.apply_new(fresh, batch)
+            if exists(self.spark, self._path("messages")):
+                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            yield table
         finally:
-            fresh.unpersist()
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
 
-    def apply_new(self, fresh: DataFrame, batch: int) -> None:
-        """Apply one batch of raw lines of which none was ingested before."""
-        typed = parse_log_lines(fresh).where(F.col("trace_id").isNotNull())
-        landed = typed.withColumns(
-            {"bucket": trace_bucket(F.col("trace_id"), self.buckets), "batch": F.lit(batch)}
-        )
-        self._write(landed, "landed", ["bucket", "batch"])
-        this_batch = self._read("landed").where(F.col("batch") == batch)
-        touched = this_batch.select("bucket").distinct()
-        traces_in_batch = this_batch.select("bucket", "trace_id").distinct()
-        # All landed lines of the traces in this batch; only these traces are recomputed.
-        history = (
-            self._read("landed")
-            .join(F.broadcast(touched), "bucket", "left_semi")
-            .join(traces_in_batch, ["bucket", "trace_id"], "left_semi")
-            .dropDuplicates(["source_file", "line_no"])
-        )
-        recomputed = traces.clean_logs(history.drop("bucket", "batch")).withColumn(
-            "bucket", trace_bucket(F.col("trace_id"), self.buckets)
-        )
-        self._write_version("clean_logs", recomputed, touched, traces_in_batch, batch)
-        clean_now = self._read("clean_logs").where(F.col("batch") == batch)
-        touched_clean = clean_now.join(traces_in_batch, ["bucket", "trace_id"], "left_semi").drop("batch")
-        facts = trade_fact(touched_clean, self.flat_skus, self.daily).withColumn(
-            "bucket", trace_bucket(F.col("trace_id"), self.buckets)
-        )
-        self._write_version("trade_fact", facts, touched, traces_in_batch, batch)
-        self._write(touched.withColumn("batch", F.lit(batch)), "versions", ["batch"])
-        files = fresh.select("source_file", "line_no").distinct().withColumn("batch", F.lit(batch))
-        self._write(files, "ingested", ["batch"])
-
-    def _write_version(self, name: str, recomputed: DataFrame, touched: DataFrame,
-                       traces_in_batch: DataFrame, batch: int) -> None:
-        """Write batch ``batch``'s version of the touched buckets of table ``name``.
-
-        A touched bucket's new version holds the recomputed rows of the batch's traces and, carried
-        over unchanged, the current rows of its other traces.
-        """
-        columns = recomputed.columns
-        if exists(self.spark, self._path("versions")):
-            kept = (
-                self._current(name, before=batch)
-                .join(F.broadcast(touched), "bucket", "left_semi")
-                .join(traces_in_batch, ["bucket", "trace_id"], "left_anti")
-                .drop("batch")
-                .select(*columns)
-            )
-            recomputed = recomputed.unionByName(kept)
-        self._write(recomputed.withColumn("batch", F.lit(batch)), name, ["bucket", "batch"])
+    @staticmethod
+    def _few(ids: DataFrame) -> DataFrame:
+        """``ids``, marked for broadcast if they are few as counted."""
+        return F.broadcast(ids) if ids.count() <= BROADCAST_TRACES else ids
+
+    def _last_finished(self, before: int | None = None) -> int | None:
+        if not exists(self.spark, self._path("finished")):
+            return None
+        done = self.spark.read.schema("id bigint, batch int").parquet(self._path("finished"))
+        return (done if before is None else done.where(F.col("batch") < before)).agg(F.max("batch")).first()[0]
 
     def _current(self, name: str, before: int | None = None) -> DataFrame:
-        versions = self.spark.read.schema("bucket int, batch int").parquet(self._path("versions"))
-        if before is not None:
-            versions = versions.where(F.col("batch") < before)
-        current = (
-            versions
-            .groupBy("bucket")
-            .agg(F.max("batch").alias("batch"))
-        )
-        # One row per bucket: a side whose size is fixed by the bucket count.
-        return self._read(name).join(F.broadcast(current), ["bucket", "batch"], "left_semi")
+        """The rows of finished batches, without those of traces that a later one replaced."""
+        last = self._last_finished(before)
+        rows, replaced = (self._read(table).where(F.col("batch") <= F.lit(last)) for table in (name, "replaced"))
+        newest = self._few(replaced.groupBy("trace_id").agg(F.max("batch").alias("newest"))).alias("r")
+        return rows.alias("s").join(newest, F.expr("s.trace_id = r.trace_id AND s.batch < r.newest"), "left_anti").select("s.*")
 
     def clean_logs(self) -> DataFrame:
         return self._current("clean_logs").select(*CLEAN_LOG_COLUMNS)
 
     def trade_fact(self, before: int | None = None) -> DataFrame | None:
         """Current fact rows, or those current before batch ``before``; None while the store is empty."""
-        if not exists(self.spark, self._path("versions")):
+        if self._last_finished(before) is None:
             return None
         return self._current("trade_fact", before).select(*TRADE_FACT_COLUMNS)
 
+    def fact_changes(self, batch: int) -> tuple[DataFrame | None, DataFrame]:
+        """The fact rows that batch ``batch`` replaced (None for the first batch), and those that it added."""
+        before, added = self.trade_fact(before=batch), self._read("trade_fact").where(F.col("batch") == batch)
+        if before is not None:
+            before = before.join(self._few(self._read("replaced").where(F.col("batch") == batch).select("trace_id")), "trace_id", "left_semi")
+        return before, added.select(*TRADE_FACT_COLUMNS)
+
 
 def incremental_fact_by_landing_day(
     spark: SparkSession, lines: DataFrame, flat_skus: DataFrame, daily: DataFrame, root: str,
@@ -196,11 +184,11 @@ def incremental_fact_by_landing_day(
     period = F.floor(F.unix_date(landing_day(F.col("source_file"))) / batch_days).cast("int")
     waiting = f"{store.root}/waiting/{uuid.uuid4().hex}"
     fresh = store.new_lines(lines).select("source_file", "line_no", "line", period.alias("period"))
-    fresh.hint("rebalance", "period").write.partitionBy("period").parquet(waiting)
+    fresh.write.option("compression", "zstd").partitionBy("period").parquet(waiting)
     dealt = spark.read.schema(fresh.schema).parquet(waiting)
     periods = sorted((r.period for r in dealt.select("period").distinct().collect()), key=lambda p: (p is None, p))
     for number, own in enumerate(periods, store.next_batch()):
-        store.apply_new(dealt.where(F.col("period").eqNullSafe(F.lit(own))).drop("period"), number)
+        store.apply(dealt.where(F.col("period").eqNullSafe(F.lit(own))).drop("period"), number)
     return store
 
 

@@ -87,6 +87,22 @@ def test_log_file_split_over_two_batches(spark, ledger, fact_rows, tmp_path):
     assert bag(store.trade_fact().collect()) == fact_rows
 
 
+def test_batch_stores_only_its_own_traces(spark, ledger, tmp_path):
+    # Made-up trades: 40 in the first batch, then one new trade and a late order line of an old one.
+    def trade(i, text="buy WINE-AAA-001 5"):
+        return [("a.log", 2 * i, f"2024-01-03 09:00:00 | ORDER | n{i} | {text}"), ("a.log", 2 * i + 1, f"2024-01-03 09:05:00 | STATUS | n{i} | COMPLETED")]
+
+    first, second = [row for i in range(40) for row in trade(i)], trade(40) + [("b.log", 1, trade(7, "sell WINE-AAA-001 2")[0][2])]
+    batches = [spark.createDataFrame(rows, "source_file string, line_no bigint, line string") for rows in (first, second)]
+    store = TraceStore(spark, str(tmp_path), jobs.flatten_sku_catalog(spark, ledger), jobs.build_daily_prices(spark, ledger))
+    for number, lines in enumerate(batches):
+        store.apply(lines, number)
+    written = spark.read.parquet(f"{tmp_path}/clean_logs").where("batch = 1")
+    assert {r.trace_id for r in written.collect()} == {"n7", "n40"}
+    assert store.clean_logs().select("trace_id").distinct().count() == 41
+    assert store.clean_logs().where("trace_id = 'n7'").count() == 6
+
+
 def test_partitioned_export_round_trip(spark, ledger, fact_rows, tmp_path):
     stored = export_partitioned_fact(spark, jobs.build_trade_fact(spark, ledger), str(tmp_path / "fact"))
     assert stored.columns == TRADE_FACT_COLUMNS + ["trade_year", "trade_month"]
