@@ -79,8 +79,7 @@ class BrandCashFlow:
 
     def apply(self, lines: DataFrame, batch: int) -> None:
         self.store.apply(lines, batch)
-        old = _brand_stats(self.store.trade_fact(before=batch), self.spark)
-        new = _brand_stats(self.store.trade_fact(before=batch + 1), self.spark)
+        old, new = (_brand_stats(rows, self.spark) for rows in self.store.fact_changes(batch))
         state = _combine(_combine(self._state(batch), old, -1), new, 1).where(F.col("rows") > 0)
         (
             state.withColumn("batch", F.lit(batch))
