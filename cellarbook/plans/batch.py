@@ -19,7 +19,7 @@ from cellarbook.operators import prices, reports, traces
 from cellarbook.operators.catalog import flatten_catalog
 from cellarbook.operators.facts import TRADE_FACT_COLUMNS, trade_fact
 from cellarbook.plans.publish import publish_csv_report, publish_parquet
-from cellarbook.session import run_dir, prepare_session
+from cellarbook.session import run_dir, prepare_session, stored
 from cellarbook.sources.catalog import parse_catalog_lines
 from cellarbook.sources.logs import parse_log_lines
 from cellarbook.sources.tables import PRICE_QUOTES_SCHEMA, read_log_lines, read_price_quotes, read_sku_lines
@@ -152,7 +152,8 @@ def backfill_dates(spark: SparkSession, fact: DataFrame, path: str, date_from: d
     no longer have any are overwritten with no rows. Dates outside the range are never touched.
     Returns the new rows of the range.
     """
-    in_range = fact.where(F.col("date").between(F.lit(date_from), F.lit(date_to))).select(*TRADE_FACT_COLUMNS)
+    # Stored first: the days in range, their rows and the result are all read from it.
+    in_range = stored(fact.where(F.col("date").between(F.lit(date_from), F.lit(date_to))).select(*TRADE_FACT_COLUMNS), "backfill")
     table = f"cellarbook_backfill_{uuid.uuid4().hex}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in in_range.schema.fields)
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (date) LOCATION '{path}'")
@@ -189,7 +190,8 @@ def backfill_trade_fact_dates(
     """Store the fact table by date, then rebuild one range of dates from the inputs."""
     prepare_session(spark)
     path = f"{run_dir(spark, 'backfill_trade_fact_dates')}/trade_fact"
-    jobs.build_trade_fact(spark, base).repartition("date").write.partitionBy("date").parquet(path)
-    backfill_dates(spark, jobs.build_trade_fact(spark, base), path, date_from, date_to)
-    stored = spark.read.parquet(path)
-    return stored.where(F.col("date").between(F.lit(date_from), F.lit(date_to))).select(*TRADE_FACT_COLUMNS)
+    # Both builds read the same stored messages, so the log is parsed once.
+    fact = jobs.build_trade_fact(spark, base)
+    fact.repartition("date").write.partitionBy("date").parquet(path)
+    backfill_dates(spark, fact, path, date_from, date_to)
+    return spark.read.parquet(path).where(F.col("date").between(F.lit(date_from), F.lit(date_to))).select(*TRADE_FACT_COLUMNS)
