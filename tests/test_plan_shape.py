@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from cellarbook import jobs
 from cellarbook.operators import reports, traces
+from cellarbook.plans.batch import backfill_dates
+from cellarbook.plans.publish import publish_parquet
+from cellarbook.session import stored
 
 
 def plan(df) -> str:
@@ -27,6 +32,25 @@ def test_log_scan_reads_only_the_line(spark, sf0001):
     assert text.count("FileScan") == 1 and "ReadSchema: struct<line:string>" in text
 
 
+def test_log_lines_are_split_once(spark, sf0001):
+    for df in (traces.trace_messages(jobs.ingest_trade_logs(spark, sf0001)), jobs.quarantine_log_lines(spark, sf0001)):
+        assert plan(df).count("split(line") == 1
+
+
+def test_backfill_reads_its_rows_from_one_build(spark, sf0001, tmp_path):
+    path = str(tmp_path / "fact")
+    fact = jobs.build_trade_fact(spark, sf0001)
+    fact.repartition("date").write.partitionBy("date").parquet(path)
+    rows = backfill_dates(spark, fact, path, dt.date(2024, 1, 1), dt.date(2024, 1, 31))
+    assert "Join" not in plan(rows) and rows.count() > 0
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    publish_parquet(spark, spark.range(9), str(tmp_path / "ids"))
+    for df in (stored(spark.range(9), "ids"), spark.read.parquet(str(tmp_path / "ids"))):
+        assert all(name.endswith(".zstd.parquet") for name in df.inputFiles())
+
+
 def test_fact_reads_stored_messages_not_the_log(spark, sf0001):
     text = plan(jobs.build_trade_fact(spark, sf0001))
     assert "log_lines" not in text and "trace_messages" in text
