@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellarbook.operators.quality import QUARANTINE_LOG_LINES_SQL, classify_log_lines
 from cellarbook.plans.publish import exists
+from cellarbook.session import stored
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -25,14 +26,15 @@ def _new_lines(batch: DataFrame, batch_id: int, tables: tuple[str, ...]) -> Data
     spark, lines = batch.sparkSession, batch.groupBy(*LINE_KEY).agg(F.min("line").alias("line"))
     for path in tables:
         if exists(spark, path):
-            stored = spark.read.schema("source_file string, line_no bigint, batch int").parquet(path)
-            lines = lines.join(stored.where(F.col("batch") != batch_id).select(*LINE_KEY), LINE_KEY, "left_anti")
+            known = spark.read.schema("source_file string, line_no bigint, batch int").parquet(path)
+            lines = lines.join(known.where(F.col("batch") != batch_id).select(*LINE_KEY), LINE_KEY, "left_anti")
     return lines
 
 
 def _write_batch(batch: DataFrame, batch_id: int, quarantine: str, usable: str) -> None:
     lines = _new_lines(batch, batch_id, (quarantine, usable))
-    classified = classify_log_lines(lines).withColumn("batch", F.lit(batch_id))
+    # Stored once, as both tables are written from them.
+    classified = stored(classify_log_lines(lines), "classified-lines").withColumn("batch", F.lit(batch_id))
     for rows, path in (
         (classified.where(F.col("reason").isNotNull()), quarantine),
         (classified.where(F.col("reason").isNull()).drop("reason"), usable),
