@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from cellarbook import jobs
 from cellarbook.functions.parsing import landing_day
 from cellarbook.operators import traces
-from cellarbook.operators.facts import TRADE_FACT_COLUMNS, trade_fact
+from cellarbook.operators.facts import TRADE_FACT_COLUMNS, completed_trades, trade_fact
 from cellarbook.operators.traces import CLEAN_LOG_COLUMNS
 from cellarbook.plans.publish import exists, publish_parquet
 from cellarbook.session import run_dir, prepare_session, stored
@@ -115,10 +115,17 @@ class TraceStore:
             self._write(traces.clean_logs_from_messages(own), "clean_logs", batch)
         clean = self._read("clean_logs").where(F.col("batch") == batch)
         clean = clean.drop("batch")
-        self._write(trade_fact(clean, self.flat_skus, self.daily), "trade_fact", batch)
+        self._write(trade_fact(clean, self.flat_skus, self.prices_for(clean)), "trade_fact", batch)
         self._write(self.spark.range(1), "finished", batch)
         self._write(lines.select("source_file", "line_no"), "ingested", batch)
 
+    def prices_for(self, clean: DataFrame) -> DataFrame:
+        """Daily prices of the days on which trades in ``clean`` were completed, so that a batch moves no others.
+
+        The days are sent to every task; there are no more of them than the calendar has.
+        """
+        return self.daily.join(F.broadcast(completed_trades(clean).select("date").distinct()), "date", "left_semi")
+
     @contextlib.contextmanager
     def _bucketed_messages(self) -> Iterator[str]:
         """The stored messages as a catalog table, through which Spark knows their buckets."""

@@ -103,6 +103,13 @@ def test_batch_stores_only_its_own_traces(spark, ledger, tmp_path):
     assert store.clean_logs().where("trace_id = 'n7'").count() == 6
 
 
+def test_batch_takes_prices_of_its_own_days(spark, ledger, tmp_path):
+    store = TraceStore(spark, str(tmp_path), jobs.flatten_sku_catalog(spark, ledger), jobs.build_daily_prices(spark, ledger))
+    day = jobs.build_trade_fact(spark, ledger).agg(F.min("date")).first()[0]
+    own = jobs.clean_trade_logs(spark, ledger).where(F.col("date") == F.lit(day))
+    assert {row.date for row in store.prices_for(own).collect()} == {day} and store.daily.where(F.col("date") != F.lit(day)).count() > 0
+
+
 def test_partitioned_export_round_trip(spark, ledger, fact_rows, tmp_path):
     stored = export_partitioned_fact(spark, jobs.build_trade_fact(spark, ledger), str(tmp_path / "fact"))
     assert stored.columns == TRADE_FACT_COLUMNS + ["trade_year", "trade_month"]
