@@ -56,6 +56,10 @@ def test_fact_reads_stored_messages_not_the_log(spark, sf0001):
     assert "log_lines" not in text and "trace_messages" in text
 
 
+def test_cleaning_joins_messages_with_their_trace_once(spark, sf0001):
+    assert plan(jobs.clean_trade_logs(spark, sf0001)).count("SortMergeJoin") == 1
+
+
 def test_pricing_as_of_spreads_no_quote_over_days(spark, sf0001):
     text = plan(jobs.value_trades_as_of(spark, sf0001))
     assert "Generate" not in text and "NestedLoop" not in text
