@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from cellarbook import jobs
-from cellarbook.operators import reports, traces
+from cellarbook.operators import facts, reports, traces
 from cellarbook.plans.batch import backfill_dates
 from cellarbook.plans.publish import publish_parquet
 from cellarbook.session import stored
@@ -56,6 +56,12 @@ def test_fact_reads_stored_messages_not_the_log(spark, sf0001):
     assert "log_lines" not in text and "trace_messages" in text
 
 
+def test_trades_move_each_trace_once(spark, sf0001):
+    log = jobs.ingest_trade_logs(spark, sf0001)
+    text = plan(facts.trades_of_messages(log))
+    assert "Join" not in text and text.count("Exchange hashpartitioning") == 1
+
+
 def test_cleaning_joins_messages_with_their_trace_once(spark, sf0001):
     assert plan(jobs.clean_trade_logs(spark, sf0001)).count("SortMergeJoin") == 1
 
