@@ -2,8 +2,8 @@
 
 The totals first reported for a month rest on the lines landed by its last day. Building the fact table
 anew for every month end would read the log once a month; instead, each trace gets a version for every
-month in which lines of it landed, made from its lines so far. A version stands until the next one, so a
-trace has at most one version that is current when the month it is dated in closes.
+month in which lines of it landed, made from its lines so far. A version stands until the next one, and was
+reported if it stood when the month it is dated in closed. A trace's last version is what is known now. Most traces have a single version that is both, so their trades are priced once.
 """
 
 from __future__ import annotations
@@ -13,73 +13,68 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.money import signed_amount, to_double
 from cellarbook.functions.parsing import landing_day
-from cellarbook.operators.facts import MAX_TRACE_ID_LENGTH, trade_fact
-from cellarbook.operators.traces import CLEAN_LOG_COLUMNS, ORDER_COLUMNS, with_order_fields
+from cellarbook.operators.facts import MAX_TRACE_ID_LENGTH, with_price_and_listing
+from cellarbook.operators.traces import order_of_message
 from cellarbook.tables_sql import with_tables
 
-TRADE_KEY = ["trace_id", *ORDER_COLUMNS, "date"]
 
+def landed_by_month(typed_logs: DataFrame) -> DataFrame:
+    """Per trace short enough to be traded and month of landing: latest time, distinct orders, completed message types.
 
-def landed_messages(typed_logs: DataFrame) -> DataFrame:
-    """Distinct messages of traces short enough to be traded, with the month they landed in and their latest time."""
-    rows = typed_logs.where(F.length("trace_id") <= MAX_TRACE_ID_LENGTH)
-    return rows.groupBy(
-        "trace_id", "message_type", "details", F.trunc(landing_day(F.col("source_file")), "month").alias("landed")
-    ).agg(F.max("timestamp").alias("timestamp"))
+    Only what completes, orders or dates a trace matters, so its other messages serve for their time alone.
+    """
+    return (
+        typed_logs.where(F.length("trace_id") <= MAX_TRACE_ID_LENGTH)
+        .select(
+            "trace_id", F.trunc(landing_day(F.col("source_file")), "month").alias("landed"), "timestamp",
+            order_of_message().alias("order"), F.when(F.col("details") == "COMPLETED", F.struct("message_type")).alias("completed"),
+        )
+        .groupBy("trace_id", "landed")
+        .agg(F.max("timestamp").alias("time"), F.collect_set("order").alias("orders"), F.collect_set("completed").alias("completed"))
+    )
 
 
-def completed_as_first_known(messages: DataFrame) -> DataFrame:
-    """Completed messages as known at the end of the month that they are dated in, like cleaned log rows.
+def first_and_final_trades(landed: DataFrame) -> DataFrame:
+    """Trades with the number of times each was known when its month ended (``first``) and is known now (``final``).
 
-    Only what completes, orders or dates a trace matters, so a trace's other messages serve for their time
-    alone. Lines without a landing day are not known at any month end.
+    ``landed`` are :func:`landed_by_month`. Lines without a landing day are not known at any month end. A
+    trade whose date changed in between is one row for each date.
     """
-    key = ["trace_id", "version"]
-    dated = messages.where(F.col("landed").isNotNull())
-    following = F.lead("version").over(Window.partitionBy("trace_id").orderBy("version"))
     # Versions are months, so a trace has few, however many lines it has.
-    versions = dated.select("trace_id", F.col("landed").alias("version")).distinct().withColumn("following", following)
-    is_order, is_completed = F.col("message_type") == "ORDER", F.col("details") == "COMPLETED"
-    kind = F.when(is_order | is_completed, F.struct("message_type", "details"))
-    # The latest time of a month's other messages is enough, so they are one row per trace and month.
-    parts = dated.groupBy("trace_id", "landed", kind.alias("message")).agg(F.max("timestamp").alias("timestamp"))
-    known = parts.join(versions, "trace_id").where(F.col("landed") <= F.col("version"))
-    times = known.groupBy(*key, "following").agg(F.max("timestamp").alias("timestamp")).withColumn("date", F.to_date("timestamp"))
+    months = Window.partitionBy("trace_id").orderBy(F.asc_nulls_last("landed"))
+    so_far = months.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    versions = landed.select(
+        "trace_id", "landed", F.lead("landed").over(months).alias("following"), F.lead(F.lit(True)).over(months).isNull().alias("is_last"),
+        F.to_date(F.max("time").over(so_far)).alias("date"),
+        F.array_distinct(F.flatten(F.collect_list("orders").over(so_far))).alias("orders"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("completed").over(so_far)))).alias("times"),
+    )
     closing = F.trunc("date", "month")
-    current = (closing >= F.col("version")) & (F.col("following").isNull() | (closing < F.col("following")))
-    times = times.where(current).drop("following")
-    told = known.where(F.col("message").isNotNull()).select(*key, "message.*")
-    orders = with_order_fields(told.where(is_order)).select(*key, *ORDER_COLUMNS).distinct()
-    completed = told.where(is_completed).distinct()
-    return completed.join(orders, key).join(times, key).select(*CLEAN_LOG_COLUMNS)
+    current = (closing >= F.col("landed")) & (F.col("following").isNull() | (closing < F.col("following")))
+    versions = versions.withColumn("is_current", F.coalesce(current, F.lit(False))).where(F.col("is_current") | F.col("is_last"))
+    version = F.struct("date", "orders", "times")
+    reported = F.when(F.col("is_current"), version).when(F.lag("date").over(months) == F.col("date"), F.lag(version).over(months))
+    # Times only grow later, so a version dated like the last one comes just before it, and counts with it.
+    counted = F.col("is_last") | ~F.lead("date").over(months).eqNullSafe(F.col("date"))
+    rows = versions.select("*", reported.alias("reported"), counted.alias("counted")).where("counted")
+    trades = rows.select("trace_id", "date", "times", "is_last", "reported", F.explode("orders").alias("order"))
+    # An order that landed after the month had ended was not reported with the others.
+    first = F.when(F.array_contains("reported.orders", F.col("order")), F.col("reported.times")).otherwise(0)
+    final = F.when(F.col("is_last"), F.col("times")).otherwise(0)
+    return trades.select("trace_id", "order.*", "date", first.alias("first"), final.alias("final")).where((F.col("first") > 0) | (F.col("final") > 0))
 
 
-def month_close_restatements(messages: DataFrame, clean: DataFrame, flat_skus: DataFrame, daily: DataFrame) -> DataFrame:
-    """Per month: trades, units and cash as known when it ended and as known now, and the traces that differ.
-
-    ``messages`` are :func:`landed_messages`; ``clean`` is the cleaned log of all lines.
-    """
-    first = trade_fact(completed_as_first_known(messages), flat_skus, daily).withColumn("_first", F.lit(1))
-    final = trade_fact(clean, flat_skus, daily).withColumn("_first", F.lit(0))
+def month_close_restatements(typed_logs: DataFrame, flat_skus: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per month: trades, units and cash as known when it ended and as known now, and the traces that differ."""
+    # A trade's price and listings follow from its order and date, so both versions share them.
+    trades = with_price_and_listing(first_and_final_trades(landed_by_month(typed_logs)), flat_skus, daily)
     amount = signed_amount(F.col("transaction_type"), F.col("units"), F.col("price_usd"))
-    # A trade's price and attributes follow from these columns, so versions differ only in them or in number.
-    trades = first.unionByName(final).groupBy(*TRADE_KEY).agg(*[
-        total.alias(f"{name}_{what}")
-        for name, flag in (("first", 1), ("final", 0))
-        for what, total in (
-            ("trades", F.count(F.when(F.col("_first") == flag, 1))),
-            ("units", F.sum(F.when(F.col("_first") == flag, F.col("units")))),
-            ("cash", F.sum(F.when(F.col("_first") == flag, amount))),
-        )
-    ])
-    month = [F.year("date").alias("year"), F.month("date").alias("month")]
-    differs = F.max(F.col("first_trades") != F.col("final_trades")).alias("changed")
-    sums = [f"{name}_{what}" for what in ("trades", "units", "cash") for name in ("first", "final")]
-    traces = trades.groupBy("trace_id", *month).agg(differs, *[F.sum(c).alias(c) for c in sums])
-    return traces.groupBy("year", "month").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in sums[:4]],
-        *[F.coalesce(to_double(F.sum(c)), F.lit(0.0)).alias(c) for c in sums[4:]],
-        F.count(F.when(F.col("changed"), 1)).alias("changed_traces"),
+    versions = ("first", "final")
+    return trades.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        *[F.sum(v).cast("bigint").alias(f"{v}_trades") for v in versions],
+        *[F.coalesce(F.sum(F.col(v) * F.col("units").cast("bigint")), F.lit(0)).cast("bigint").alias(f"{v}_units") for v in versions],
+        *[F.coalesce(to_double(F.sum(F.col(v) * amount)), F.lit(0.0)).alias(f"{v}_cash") for v in versions],
+        F.count_distinct(F.when(F.col("first") != F.col("final"), F.col("trace_id"))).alias("changed_traces"),
     )
 
 

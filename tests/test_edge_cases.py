@@ -10,7 +10,7 @@ from cellarbook import jobs
 from cellarbook.functions.calendar import iso_week_window, iso_year
 from cellarbook.functions.money import signed_amount, to_double
 from cellarbook.functions.parsing import nanos_to_timestamp, order_fields, parse_log_time, parse_units, quote_code
-from cellarbook.operators import prices, traces
+from cellarbook.operators import prices, restatements, traces
 from cellarbook.session import prepare_session
 from cellarbook.sources.catalog import parse_catalog_lines
 from cellarbook.sources.logs import parse_log_lines
@@ -219,3 +219,13 @@ def test_units_followed_by_white_space_are_unreadable(spark):
 
     rows = [("buy A 12\r",), ("buy A 7\t",), ("buy A 5",), ("buy A 12.5\n",)]
     assert [r.units for r in with_order_fields(spark.createDataFrame(rows, "details string")).collect()] == [None, None, 5, None]
+
+
+def test_trade_that_moves_through_months_was_reported_in_each(spark):
+    # Made up for the test: a later status moves the trade on, and a second order lands after the first month.
+    lines = [("01/10", "2024-01-10 09:00:00 | ORDER | aa | buy WINE-AAA-001 5"), ("01/10", "2024-01-10 10:00:00 | STATUS | aa | COMPLETED"),
+             ("02/05", "2024-02-05 09:00:00 | STATUS | aa | SETTLED"), ("03/05", "2024-02-05 08:00:00 | ORDER | aa | buy WINE-AAA-001 6")]
+    rows = [(f"logs/2024/{day}/c.log", number, line) for number, (day, line) in enumerate(lines)]
+    log = parse_log_lines(spark.createDataFrame(rows, "source_file string, line_no bigint, line string"))
+    trades = restatements.first_and_final_trades(restatements.landed_by_month(log)).collect()
+    assert sorted((str(r.date), r.units, r.first, r.final) for r in trades) == [("2024-01-10", 5, 1, 0), ("2024-02-05", 5, 1, 1), ("2024-02-05", 6, 0, 1)]

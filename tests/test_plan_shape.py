@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from cellarbook import jobs
-from cellarbook.operators import facts, reports, traces
+from cellarbook.operators import facts, reports, restatements, traces
 from cellarbook.plans.batch import backfill_dates
 from cellarbook.plans.publish import publish_parquet
 from cellarbook.session import stored
@@ -66,6 +66,12 @@ def test_cleaning_joins_messages_with_their_trace_once(spark, sf0001):
     assert plan(jobs.clean_trade_logs(spark, sf0001)).count("SortMergeJoin") == 1
 
 
+def test_restatements_read_the_log_once_and_price_both_versions_together(spark, sf0001):
+    text = plan(restatements.first_and_final_trades(restatements.landed_by_month(jobs.ingest_trade_logs(spark, sf0001))))
+    assert text.count("FileScan") == 1 and "Join" not in text
+    assert plan(jobs.month_close_restatements(spark, sf0001)).count("SortMergeJoin") == 2
+
+
 def test_pricing_as_of_spreads_no_quote_over_days(spark, sf0001):
     text = plan(jobs.value_trades_as_of(spark, sf0001))
     assert "Generate" not in text and "NestedLoop" not in text
