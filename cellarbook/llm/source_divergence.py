@@ -1,12 +1,8 @@
 """How the sources of each language differ in their use of terms.
 
-A corpus repeats few chunks (runs of characters between white space) very often, so texts are never
-tokenised one by one. Chunks are counted first, each distinct chunk is split into terms once, and its
-terms are joined back to its counts.
-
-A term counts only if enough documents of its language hold it. Documents are not carried through the
-joins for that: the commonest chunk of a term gives a lower bound, and all its chunks together an upper
-bound. Only for terms between the two are documents told apart, and then each chunk has a few at most.
+Each task turns every character that no term holds into white space, so that splitting a text gives its
+terms, and counts them over many documents before it passes them on. A document is counted by one task
+only, so the documents that hold a term add up like its occurrences, and no document is carried along.
 
 Shares of terms are compared in tiles, each holding some of a language's terms for all its sources.
 """
@@ -22,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellarbook.llm.common import read_documents, sent_if_small
+from cellarbook.llm.common import read_documents
 from cellarbook.session import stored
 
-#: A term is one or more characters that are ASCII letters or outside ASCII.
-TERM_PATTERN = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: A term is one or more characters that are ASCII letters or outside ASCII. On UTF-8, this lower-cases
+#: A to Z and turns all other ASCII characters into spaces.
+TERM_BYTES = bytes(x if x > 127 else ord(chr(x).lower()) if chr(x).isalpha() else 32 for x in range(256))
 #: Documents of a language that a term has to occur in.
 MIN_DOCUMENTS = 10
 #: Terms reported for each source.
@@ -35,73 +32,53 @@ TOP_TERMS = 10
 SHARE_UNITS = 1_000_000_000
 #: Added to every count, so that absent terms have a share.
 SMOOTHING = 2
-#: Pairs of a chunk and a document that a task holds before it passes its counts on.
-CHUNKS_HELD = 800_000
+#: Terms by source that a task holds before it passes its counts on.
+TERMS_HELD = 500_000
 #: Terms times sources in one tile, about.
 TILE_CELLS = 500_000
 
-COUNT_SCHEMA = "lang string, chunk string, documents bigint, rows array<bigint>, sources array<string>, counts array<bigint>"
+COUNT_SCHEMA = "lang string, source string, term string, n bigint, documents bigint"
 TILE_SCHEMA = "part string, lang string, source string, item string, value bigint"
 
 
-def _chunk_rows(lang: str, holders: dict[bytes, list[int]], uses: dict[str, Counter]) -> pa.RecordBatch:
-    """A row for each chunk of a language, with its occurrences by source."""
-    sources, counts = {chunk: [] for chunk in holders}, {chunk: [] for chunk in holders}
-    for source, own in uses.items():
-        for chunk, n in own.items():
-            sources[chunk].append(source)
-            counts[chunk].append(n)
+def _term_rows(lang: str, source: str, uses: Counter, holders: Counter) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
-        "lang": pa.array([lang] * len(holders), pa.string()),
-        "chunk": pa.array(list(holders), pa.binary()).cast(pa.string()),
-        "documents": pa.array(map(len, holders.values()), pa.int64()),
-        "rows": pa.array([rows if len(rows) < MIN_DOCUMENTS else None for rows in holders.values()], pa.list_(pa.int64())),
-        "sources": pa.array(sources.values(), pa.list_(pa.string())),
-        "counts": pa.array(counts.values(), pa.list_(pa.int64())),
+        "lang": pa.array([lang] * len(uses), pa.string()),
+        "source": pa.array([source] * len(uses), pa.string()),
+        "term": pa.array(list(uses), pa.binary()).cast(pa.string()),
+        "n": pa.array(uses.values(), pa.int64()),
+        "documents": pa.array(map(holders.__getitem__, uses), pa.int64()),
     })
 
 
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of every chunk by source, and the documents that hold it, of which MIN_DOCUMENTS are enough to know."""
-    holders: dict[str, dict[bytes, list[int]]] = {}
-    uses: dict[str, dict[str, Counter]] = {}
-    # Chunks in enough documents already: most of what a text holds, and not looked at again.
-    common: dict[str, set[bytes]] = {}
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of every term in each source, and the documents that hold it."""
+    groups: dict[tuple[str, str], tuple[Counter, Counter]] = {}
     held = 0
     for batch in batches:
-        for lang, source, text, row in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "body", "row"))):
-            # On bytes, lower() changes A to Z alone and split() cuts at ASCII white space alone.
-            chunks = text.lower().split()
-            uses.setdefault(lang, {}).setdefault(source, Counter()).update(chunks)
-            known, enough = holders.setdefault(lang, {}), common.setdefault(lang, set())
-            rare = set(chunks) - enough
-            for chunk in rare:
-                rows = known.setdefault(chunk, [])
-                rows.append(row)
-                if len(rows) >= MIN_DOCUMENTS:
-                    enough.add(chunk)
-            held += len(rare)
-            if held > CHUNKS_HELD:
-                yield from (_chunk_rows(lang, holders[lang], uses[lang]) for lang in holders)
-                holders, uses, common, held = {}, {}, {}, 0
-    yield from (_chunk_rows(lang, holders[lang], uses[lang]) for lang in holders)
-
-
-def _kept_terms(counts: DataFrame, chunk_terms: DataFrame) -> DataFrame:
-    """(lang, term) of the terms that occur in at least MIN_DOCUMENTS documents of their language."""
-    by_chunk = counts.groupBy("lang", "chunk").agg(F.sum("documents").alias("documents"))
-    bounds = by_chunk.join(chunk_terms, "chunk").groupBy("lang", "term").agg(
-        F.max("documents").alias("least"), F.sum("documents").alias("most")
-    )
-    bounds = stored(bounds.where(F.col("most") >= MIN_DOCUMENTS), "term-bounds")
-    sure = bounds.where(F.col("least") >= MIN_DOCUMENTS).select("lang", "term")
-    open_terms = bounds.where(F.col("least") < MIN_DOCUMENTS).select("lang", "term")
-    # A chunk of such a term is in fewer documents than the limit, so every one of them is known.
-    open_chunks = stored(chunk_terms.distinct().join(sent_if_small(open_terms), "term"), "open-chunks")
-    rows = counts.select("lang", "chunk", "rows").join(sent_if_small(open_chunks), ["lang", "chunk"])
-    documents = rows.select("lang", "term", F.explode("rows").alias("row")).distinct()
-    settled = documents.groupBy("lang", "term").count().where(F.col("count") >= MIN_DOCUMENTS)
-    return sure.unionByName(settled.select("lang", "term"))
+        for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "body"))):
+            terms = text.translate(TERM_BYTES).split()
+            uses, holders = groups.setdefault((lang, source), (Counter(), Counter()))
+            held -= len(uses)
+            uses.update(terms)
+            holders.update(set(terms))
+            held += len(uses)
+            if held > TERMS_HELD:
+                yield from (_term_rows(*group, *counts) for group, counts in groups.items())
+                groups, held = {}, 0
+    yield from (_term_rows(*group, *counts) for group, counts in groups.items())
+
+
+def term_uses(texts: DataFrame) -> DataFrame:
+    """(lang, source, term, n) of the terms that at least MIN_DOCUMENTS documents of their language hold.
+
+    ``texts`` are (lang, source, body), without nulls. Counts are dealt out by language and term, which
+    serves both sums.
+    """
+    counts = texts.mapInArrow(_count_terms, COUNT_SCHEMA).repartition("lang", "term")
+    uses = counts.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    holders = F.sum("documents").over(Window.partitionBy("lang", "term"))
+    return uses.withColumn("documents", holders).where(F.col("documents") >= MIN_DOCUMENTS).select("lang", "source", "term", "n")
 
 
 def shares(counts: np.ndarray, divisors: np.ndarray) -> np.ndarray:
@@ -161,22 +138,11 @@ def compare_sources(documents: DataFrame) -> DataFrame:
     A language without such terms has pairs of value 0. An empty table gives no rows.
     """
     groups = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]
-    texts = documents.select(
-        *groups, F.coalesce("text", F.lit("")).cast("binary").alias("body"), F.monotonically_increasing_id().alias("row")
-    )
-    counts = stored(texts.mapInArrow(_count_chunks, COUNT_SCHEMA), "chunk-counts")
-    terms = F.explode(F.regexp_extract_all("chunk", F.lit(TERM_PATTERN), F.lit(0))).alias("term")
-    chunk_terms = stored(counts.select("chunk").distinct().select("chunk", terms), "chunk-terms")
-    kept = stored(_kept_terms(counts, chunk_terms), "kept-terms")
-
-    # Most distinct chunks hold no term that is kept, and go here.
-    kept_chunks = stored(chunk_terms.join(sent_if_small(kept), "term"), "kept-chunks")
-    uses = counts.select("lang", "chunk", F.arrays_zip("sources", "counts").alias("uses")).join(sent_if_small(kept_chunks), ["lang", "chunk"])
-    uses = uses.select("lang", "term", F.explode("uses").alias("use")).groupBy("lang", F.col("use.sources").alias("source"), "term")
-    uses = stored(uses.agg(F.sum("use.counts").alias("n")), "term-uses")
+    texts = documents.select(*groups, F.coalesce("text", F.lit("")).cast("binary").alias("body"))
+    uses = stored(term_uses(texts), "term-uses")
     # The language as a whole stands beside its sources, with a null for its name.
-    whole = uses.groupBy("lang", "term").agg(F.sum("n").alias("n")).withColumn("source", F.lit(None).cast("string"))
-    uses = uses.unionByName(whole)
+    kept = uses.groupBy("lang", "term").agg(F.sum("n").alias("n"))
+    uses = uses.unionByName(kept.withColumn("source", F.lit(None).cast("string")))
 
     names = documents.select(*groups).distinct()
     names = names.unionByName(names.select("lang", F.lit(None).cast("string").alias("source")).distinct())

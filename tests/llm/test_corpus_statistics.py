@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from cellarbook.llm import common, phrase_mining, source_divergence
 from tests.llm.conftest import SCHEMA
@@ -74,6 +75,13 @@ def test_terms_spread_over_rare_chunks_are_counted_by_document(spark):
     assert {tuple(r) for r in got} == plain_divergence(rows) and {r.item for r in got if r.part == "term"} <= {"vin"}
 
 
+def test_numbers_and_marks_around_a_term_add_no_rows():
+    texts = [f"Vin{i} (vin);{i}".encode() for i in range(50)] + [b"12 34"]
+    batch = pa.record_batch({"lang": ["fr"] * 51, "source": ["web"] * 51, "body": texts})
+    counts = pa.Table.from_batches(source_divergence._count_terms(iter([batch, batch]))).to_pylist()
+    assert counts == [{"lang": "fr", "source": "web", "term": "vin", "n": 200, "documents": 100}]
+
+
 def test_shares_stay_exact_for_huge_counts():
     counts, divisor = np.array([[0, 7, 123_456_789_012_345, 3 * 10**15]]), np.array([[5 * 10**15 + 3]])
     assert source_divergence.shares(counts, divisor).tolist() == [[1 + 10**9 * (c + 2) // (5 * 10**15 + 3) for c in counts[0].tolist()]]
