@@ -7,14 +7,15 @@ the thin rest as sorted coordinates. Counts of all blocks add up by pair. Freque
 turn and paired again: two neighbouring phrases of k words overlap in all but one, and so make one of
 k + 1. A phrase is frequent only if both are, so no count is lost.
 
-Blocks have a fixed size. A block's pairs are dealt by hash into parts, as many as there are blocks, and
-travel as packed arrays: each part adds up its pairs and tells each block which of them are frequent. A pair
-is in a block at most once, so neither a common word nor a common phrase gathers in one task.
+Blocks have a fixed size. A block's words, and later its pairs, are dealt by hash into parts, whose number
+grows with the corpus, and travel as packed arrays: each part adds up its own and tells each block which of
+them are frequent. A word or pair is in a block at most once, so no common one gathers in one task.
 """
 
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellarbook.llm.common import read_documents, sent_if_small
+from cellarbook.llm.common import read_documents
 from cellarbook.session import stored
 
 #: Occurrences of a phrase in its language, at least.
@@ -37,6 +38,8 @@ TOP_PHRASES = 2000
 COVERED_PERCENT = 100
 #: Words in a block, about.
 BLOCK_WORDS = 2_000_000
+#: Bytes of text for each part that adds up words.
+PART_BYTES = 24_000_000
 #: Bytes of text that are split at a time; cuts are made between pieces only.
 SLICE_BYTES = 4_000_000
 #: Ranks on each side of a tile.
@@ -50,8 +53,8 @@ HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 LETTERS = bytes.maketrans(
     bytes(range(65, 91)) + b"\t.,;:!?\x0b\x0c\r", bytes(range(97, 123)) + b" " + b"\n" * 9
 )
-WORD_SCHEMA = "block bigint, item bigint, lang string, text string, n bigint, codes binary"
-MARK_SCHEMA = "block bigint, marks binary"
+WORD_SCHEMA = "block bigint, part bigint, langs array<string>, texts binary, counts binary, codes binary"
+SUM_SCHEMA = "block bigint, marks binary, id bigint, lang string, text string, n bigint"
 PAIR_SCHEMA = "block bigint, part bigint, start bigint, pairs binary, codes binary"
 COUNT_SCHEMA = "block bigint, marks binary, id bigint, first bigint, second bigint, n bigint"
 
@@ -61,8 +64,8 @@ def _arrow(**kinds: pa.DataType) -> pa.Schema:
 
 
 WHOLE, BYTES = pa.int64(), pa.binary()
-WORDS = _arrow(block=WHOLE, item=WHOLE, lang=pa.string(), text=pa.string(), n=WHOLE, codes=BYTES)
-MARKS = _arrow(block=WHOLE, marks=BYTES)
+WORDS = _arrow(block=WHOLE, part=WHOLE, langs=pa.list_(pa.string()), texts=BYTES, counts=BYTES, codes=BYTES)
+SUMS = _arrow(block=WHOLE, marks=BYTES, id=WHOLE, lang=pa.string(), text=pa.string(), n=WHOLE)
 PAIRS = _arrow(block=WHOLE, part=WHOLE, start=WHOLE, pairs=BYTES, codes=BYTES)
 COUNTS = _arrow(block=WHOLE, marks=BYTES, id=WHOLE, first=WHOLE, second=WHOLE, n=WHOLE)
 
@@ -99,37 +102,55 @@ def _slices(text: bytes) -> Iterator[bytes]:
         start = end
 
 
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_rows(number: int, codes: np.ndarray, words: dict[str, dict[bytes, int]], parts: int) -> Iterator[pa.RecordBatch]:
+    """A block's words by the part that adds them up, and its text in their numbers.
+
+    Frequent words have low numbers, which compress well. The first two entries of each language in
+    ``words`` are no words.
+    """
+    langs = list(words)
+    texts = [text for own in words.values() for text in itertools.islice(own, 2, None)]
+    known = np.fromiter((code for own in words.values() for code in itertools.islice(own.values(), 2, None)), np.int64, len(texts)) - 2
+    lang = np.repeat(np.arange(len(langs)), [len(own) - 2 for own in words.values()])
+    codes = np.maximum(codes - 2, -1)
+    uses = np.bincount(codes[codes >= 0], minlength=len(texts))
+    # One place more, which code -1 stands for.
+    rank = np.full(len(texts) + 1, -1)
+    rank[np.argsort(-uses, kind="stable")] = np.arange(len(texts))
+    uses, items = uses[known], rank[known]
+    part = np.fromiter(map(zlib.crc32, texts), np.int64, len(texts)) % parts
+    order = np.lexsort((items, part))
+    own, starts = np.unique(part[order], return_index=True)
+    dealt = [taken for _, taken in zip(own, np.split(order, starts[1:]))]
+    yield from _table(
+        WORDS, block=np.full(len(own), number), part=own, langs=[langs] * len(own),
+        texts=[zstandard.compress(b" ".join([texts[i] for i in taken.tolist()]), 1) for taken in dealt],
+        counts=[pack(np.diff(items[taken], prepend=0), lang[taken], uses[taken]) for taken in dealt],
+    ).to_batches()
+    yield from _table(WORDS, block=[number], codes=[pack(rank[codes])]).to_batches()
+
+
+def _encode(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Blocks of word numbers, -1 between pieces, each with the words that its numbers stand for."""
-    blocks = itertools.count(TaskContext.get().partitionId() << 24)
-    codes, words, total = [], {}, 0
-
-    def block() -> Iterator[pa.RecordBatch]:
-        together = np.maximum(np.concatenate(codes) - 2, -1)
-        known = sorted((code, lang, word) for lang, own in words.items() for word, code in own.items() if code > 1)
-        _, langs, texts = zip(*known) if known else ((), (), ())
-        number = next(blocks)
-        yield from _table(
-            WORDS, block=np.full(len(known), number), item=np.arange(len(known)), lang=langs,
-            text=pa.array(texts, pa.binary()).cast(pa.string()), n=np.bincount(together[together >= 0], minlength=len(known)),
-        ).to_batches()
-        yield from _table(WORDS, block=[number], codes=[pack(together)]).to_batches()
-
-    numbers = itertools.count(2)
-    for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("body").to_pylist()):
-            for part in _slices(text.translate(LETTERS)):
-                # Splitting leaves empty texts between spaces, which are number 0; number 1 ends a piece.
-                own = words.setdefault(lang, defaultdict(numbers.__next__, {b"": 0, b"\n": 1}))
-                parts = part.replace(b"\n", b" \n ").split(b" ")
-                found = np.fromiter(map(own.__getitem__, parts), np.int64, len(parts))
-                codes.append(np.append(found[found > 0], 1))
-                total += len(codes[-1])
-                if total >= BLOCK_WORDS:
-                    yield from block()
-                    codes, words, total, numbers = [], {}, 0, itertools.count(2)
-    if codes:
-        yield from block()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = itertools.count(TaskContext.get().partitionId() << 24)
+        codes, words, total, numbers = [], {}, 0, itertools.count(2)
+        for batch in batches:
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("body").to_pylist()):
+                for part in _slices(text.translate(LETTERS)):
+                    # Splitting leaves empty texts between spaces, which are number 0; number 1 ends a piece.
+                    own = words.setdefault(lang, defaultdict(numbers.__next__, {b"": 0, b"\n": 1}))
+                    pieces = part.replace(b"\n", b" \n ").split(b" ")
+                    found = np.fromiter(map(own.__getitem__, pieces), np.int64, len(pieces))
+                    codes.append(np.append(found[found > 0], 1))
+                    total += len(codes[-1])
+                    if total >= BLOCK_WORDS:
+                        yield from _word_rows(next(blocks), np.concatenate(codes), words, parts)
+                        codes, words, total, numbers = [], {}, 0, itertools.count(2)
+        if codes:
+            yield from _word_rows(next(blocks), np.concatenate(codes), words, parts)
+
+    return encode
 
 
 def count_pairs(first: np.ndarray, second: np.ndarray, ranks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -157,20 +178,11 @@ def count_pairs(first: np.ndarray, second: np.ndarray, ranks: int) -> tuple[np.n
     return numbers, np.concatenate([*firsts, pairs // max(1, ranks)]), np.concatenate([*seconds, pairs % max(1, ranks)]), np.concatenate([*counts, table])
 
 
-def _pack_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of (block, item, id), gathered by block."""
-    for batch in batches:
-        block, item, own = (batch.column(c).to_numpy() for c in ("block", "item", "id"))
-        order = np.lexsort((item, block))
-        blocks, starts = np.unique(block[order], return_index=True)
-        marks = [pack(item[places], own[places]) for places in np.split(order, starts[1:]) if len(places)]
-        yield from _table(MARKS, block=blocks, marks=marks).to_batches()
-
-
 def _pair_up(parts: int, last: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Counts the neighbours among a block's frequent items and puts their pairs in the items' place.
 
     A block's pairs are numbered by the part that adds them up over all blocks, so each part's are together.
+    There they are in order of their first item, of which only the steps are passed on.
     """
     def pair_up(block: pa.Table, marks: pa.Table) -> pa.Table:
         codes, (items, ids) = unpack(block.column("codes")[0].as_py(), 1)[0], _unpack_all(marks.column("marks"), 2)
@@ -185,13 +197,14 @@ def _pair_up(parts: int, last: bool) -> Callable[[pa.Table, pa.Table], pa.Table]
         if not len(places):
             return PAIRS.empty_table()
         numbers, first, second, counts = count_pairs(ranked[places], ranked[places + 1], len(items))
+        by_id = np.argsort(np.argsort(ids))[first]
         first, second = ids[first], ids[second]
         mixed = (first.astype(np.uint64) * HASH_FACTOR + second.astype(np.uint64)) * HASH_FACTOR
         part = ((mixed >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
+        order = np.argsort(part * len(ids) + by_id, kind="stable")
         own, starts = np.unique(part[order], return_index=True)
         number = block.column("block")[0].as_py()
-        packed = [pack(first[taken], second[taken], counts[taken]) for taken in np.split(order, starts[1:])]
+        packed = [pack(np.diff(first[taken], prepend=0), second[taken], counts[taken]) for taken in np.split(order, starts[1:])]
         counted = _table(PAIRS, block=np.full(len(own), number), part=own, start=starts, pairs=packed)
         if last:
             return counted
@@ -206,32 +219,74 @@ def _pair_up(parts: int, last: bool) -> Callable[[pa.Table, pa.Table], pa.Table]
     return pair_up
 
 
+def _find_frequent(part: int, place: np.ndarray, n: np.ndarray, min_count: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Adds up ``n`` by place. Returns the frequent places, the sums of all, and the id of each, -1 if not frequent."""
+    totals = np.zeros(place.max(initial=-1) + 1, dtype=np.int64)
+    np.add.at(totals, place, n)
+    frequent = np.flatnonzero(totals >= min_count)
+    ids = np.full(len(totals), -1)
+    ids[frequent] = ((part << 32) + np.arange(len(frequent))) * 8 + words
+    return frequent, totals, ids
+
+
+def _mark(schema: pa.Schema, blocks: list[int], items: list[np.ndarray], ids: np.ndarray) -> pa.Table:
+    """Tells each block which of its ``items`` are frequent; ``ids`` are those of all blocks' items, one after the other."""
+    marked, marks = [], []
+    for block, own, known in zip(blocks, items, np.split(ids, np.cumsum([len(own) for own in items])[:-1])):
+        frequent = np.flatnonzero(known >= 0)
+        if len(frequent):
+            marked.append(block)
+            marks.append(pack(own[frequent], known[frequent]))
+    return _table(schema, block=marked, marks=marks)
+
+
+def _add_up_words(min_count: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Adds up one part's words over all blocks; returns the frequent ones, marks them, and sums up each language.
+
+    The sums of languages have neither text nor block.
+    """
+    def add_up(key: tuple, part: pa.Table) -> pa.Table:
+        numbers = defaultdict(itertools.count().__next__)
+        items, langs, counts, texts = [], [], [], []
+        for names, packed, words in zip(*(part.column(c).to_pylist() for c in ("langs", "counts", "texts"))):
+            steps, lang, n = unpack(packed, 3)
+            items.append(np.cumsum(steps))
+            langs.append(np.array([numbers[name] for name in names])[lang])
+            counts.append(n)
+            texts += zstandard.decompress(words).split(b" ")
+        lang, n = np.concatenate(langs), np.concatenate(counts)
+        words = pa.array(texts, pa.binary()).dictionary_encode()
+        pairs, place = np.unique(words.indices.to_numpy().astype(np.int64) * len(numbers) + lang, return_inverse=True)
+        frequent, totals, ids = _find_frequent(key[0].as_py(), place, n, min_count, 1)
+        names = pa.array(list(numbers), pa.string())
+        found = _table(
+            SUMS, id=ids[frequent], lang=names.take(pa.array(pairs[frequent] % len(numbers))),
+            text=words.dictionary.take(pa.array(pairs[frequent] // len(numbers))).cast(pa.string()), n=totals[frequent],
+        )
+        sizes = np.zeros(len(numbers), dtype=np.int64)
+        np.add.at(sizes, lang, n)
+        return pa.concat_tables([found, _table(SUMS, lang=names, n=sizes), _mark(SUMS, part.column("block").to_pylist(), items, ids[place])])
+
+    return add_up
+
+
 def _add_up(min_count: int, words: int, last: bool) -> Callable[[tuple, pa.Table], pa.Table]:
     """Adds up one part's pairs over all blocks; returns the frequent ones and marks them for each block."""
     def add_up(key: tuple, part: pa.Table) -> pa.Table:
         chunks = [unpack(packed, 3) for packed in part.column("pairs").to_pylist()]
-        first, second, n = np.concatenate(chunks, axis=1)
+        _, second, n = np.concatenate(chunks, axis=1)
+        first = np.concatenate([np.cumsum(chunk[0]) for chunk in chunks])
         firsts, first = np.unique(first, return_inverse=True)
         seconds, second = np.unique(second, return_inverse=True)
         pairs, place = np.unique(first * len(seconds) + second, return_inverse=True)
-        totals = np.zeros(len(pairs), dtype=np.int64)
-        np.add.at(totals, place, n)
-        frequent = np.flatnonzero(totals >= min_count)
-        ids = np.full(len(pairs), -1)
-        ids[frequent] = ((key[0].as_py() << 32) + np.arange(len(frequent))) * 8 + words
+        frequent, totals, ids = _find_frequent(key[0].as_py(), place, n, min_count, words)
         found = _table(
             COUNTS, id=ids[frequent], first=firsts[pairs[frequent] // len(seconds)], second=seconds[pairs[frequent] % len(seconds)], n=totals[frequent]
         )
         if last:
             return found
-        blocks, marks = [], []
-        own = np.split(ids[place], np.cumsum([chunk.shape[1] for chunk in chunks])[:-1])
-        for block, start, known in zip(part.column("block").to_pylist(), part.column("start").to_pylist(), own):
-            marked = np.flatnonzero(known >= 0)
-            if len(marked):
-                blocks.append(block)
-                marks.append(pack(start + marked, known[marked]))
-        return pa.concat_tables([found, _table(COUNTS, block=blocks, marks=marks)])
+        items = [start + np.arange(chunk.shape[1]) for start, chunk in zip(part.column("start").to_pylist(), chunks)]
+        return pa.concat_tables([found, _mark(COUNTS, part.column("block").to_pylist(), items, ids[place])])
 
     return add_up
 
@@ -243,19 +298,19 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> tuple[
     without their last and first word (null for single words). The sizes are (lang, size) in words.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
-    blocks = stored(texts.mapInArrow(_encode, WORD_SCHEMA), "phrase-blocks")
-    found = blocks.where("item is not null").drop("codes")
-    totals = stored(found.groupBy("lang", "text").agg(F.sum("n").alias("n")), "phrase-words")
-    sizes = totals.groupBy("lang").agg(F.sum("n").alias("size"))
+    parts = (texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // PART_BYTES + 1
+    blocks = stored(texts.mapInArrow(_encode(parts), WORD_SCHEMA), "phrase-blocks")
+    found = blocks.where("part is not null").drop("codes")
+    counted = stored(found.groupBy("part").applyInArrow(_add_up_words(min_count), SUM_SCHEMA), "phrase-words")
+    sizes = counted.where("block is null and text is null").groupBy("lang").agg(F.sum("n").alias("size"))
     none = F.lit(None).cast("bigint")
-    level = stored(totals.where(F.col("n") >= min_count).select(
-        "lang", "text", F.col("text").alias("last"), "n", none.alias("first"), none.alias("second"),
-        (F.monotonically_increasing_id() * 8 + 1).alias("id"), F.lit(1).alias("words"),
+    level = stored(counted.where("text is not null").select(
+        "lang", "text", F.col("text").alias("last"), "n", none.alias("first"), none.alias("second"), "id", F.lit(1).alias("words"),
     ), "phrases")
     phrases = level
-    marks = found.join(sent_if_small(level.select("lang", "text", "id")), ["lang", "text"]).select("block", "item", "id").mapInArrow(_pack_marks, MARK_SCHEMA)
+    marks = counted.where("block is not null").select("block", "marks")
     # As many parts as full blocks, so that a part has no more pairs to add up than a block has words.
-    parts = (totals.agg(F.sum("n")).first()[0] or 0) // BLOCK_WORDS + 1
+    parts = (sizes.agg(F.sum("size")).first()[0] or 0) // BLOCK_WORDS + 1
     for words in range(2, MAX_WORDS + 1):
         last = words == MAX_WORDS
         codes = blocks.where("codes is not null").select("block", "codes")

@@ -131,6 +131,21 @@ def test_collocations_match_a_plain_version(spark, monkeypatch):
     assert {tuple(r) for r in phrase_mining.collocations(small, 20, 30).collect()} == want
 
 
+def test_words_are_marked_by_block_and_part(spark, monkeypatch):
+    # Each part tells a block of its frequent words in one row, however many there are.
+    monkeypatch.setattr(phrase_mining, "PART_BYTES", 4000)
+    texts = [" ".join(f"w{i}" for i in range(300)) + " w1"] * 10
+    table = pa.table({"lang": ["en", "fr"] * 5, "body": [text.encode() for text in texts]})
+    parts = sum(map(len, texts)) // phrase_mining.PART_BYTES + 1
+    frame = spark.createDataFrame(table.to_pandas(), "lang string, body binary").coalesce(1)
+    words = frame.mapInArrow(phrase_mining._encode(parts), phrase_mining.WORD_SCHEMA).where("part is not null")
+    counted = words.groupBy("part").applyInArrow(phrase_mining._add_up_words(5), phrase_mining.SUM_SCHEMA).collect()
+    assert 1 < sum(row.marks is not None for row in counted) <= parts
+    want = {(lang, f"w{i}", 10 if i == 1 else 5) for lang in ("en", "fr") for i in range(300)}
+    assert {(row.lang, row.text, row.n) for row in counted if row.text} == want
+    assert sum(row.n for row in counted if row.n and not row.text) == 3010
+
+
 def test_pairs_in_full_and_thin_tiles():
     rng = np.random.default_rng(4)
     ranks = 3000
