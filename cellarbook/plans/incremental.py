@@ -39,8 +39,10 @@ from cellarbook.session import run_dir, prepare_session, stored
 from cellarbook.sources.logs import parse_log_lines
 from cellarbook.sources.tables import LOG_LINES_SCHEMA, read_log_lines
 
-#: Buckets of the stored messages, fixed for a store's life. Each batch has a file per bucket.
-DEFAULT_BUCKETS = 24
+#: Buckets of the stored messages, at least. Each batch has a file per bucket.
+MIN_BUCKETS = 24
+#: Lines of the first batch for each bucket, about: few enough for a task to sort in memory.
+BUCKET_LINES = 500_000
 INGESTED_SCHEMA = "source_file string, line_no bigint, batch int"
 #: Lists of replaced traces up to this many rows are sent to every task instead of moving the stored rows.
 BROADCAST_TRACES = 500_000
@@ -50,7 +52,7 @@ class TraceStore:
     """Per-trace upserts of clean log rows and fact rows under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, flat_skus: DataFrame, daily: DataFrame,
-                 buckets: int = DEFAULT_BUCKETS):
+                 buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -74,6 +76,14 @@ class TraceStore:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _fix_buckets(self, lines: DataFrame) -> None:
+        """Settle the number of buckets for the store's life, by its first batch unless it was given."""
+        if not exists(self.spark, self._path("buckets")):
+            count = 0 if exists(self.spark, self._path("messages")) else lines.count()
+            own = self.buckets or max(MIN_BUCKETS, count // BUCKET_LINES)
+            publish_parquet(self.spark, self.spark.range(own, own + 1), self._path("buckets"), run="fixed")
+        self.buckets = self.spark.read.schema("id bigint").parquet(self._path("buckets")).first()[0]
+
     def _write(self, df: DataFrame, name: str, batch: int) -> None:
         # The batch's own folder, so that rows of a stopped attempt go even if there are no new ones.
         df.write.mode("overwrite").option("compression", "zstd").parquet(f"{self._path(name)}/batch={batch}")
@@ -99,6 +109,7 @@ class TraceStore:
 
     def apply(self, lines: DataFrame, batch: int) -> None:
         """Apply one batch of raw lines (source_file, line_no, line), numbered above all earlier ones."""
+        self._fix_buckets(lines)
         typed = parse_log_lines(lines).where(F.col("trace_id").isNotNull()).select("trace_id", "message_type", "details", "timestamp")
         with self._bucketed_messages() as table:
             earlier = self.spark.table(table).where(F.col("batch") < batch)
@@ -179,7 +190,7 @@ class TraceStore:
 
 def incremental_fact_by_landing_day(
     spark: SparkSession, lines: DataFrame, flat_skus: DataFrame, daily: DataFrame, root: str,
-    batch_days: int = 1, buckets: int = DEFAULT_BUCKETS,
+    batch_days: int = 1, buckets: int | None = None,
 ) -> TraceStore:
     """Apply the log lines that ``root`` has not ingested yet, in batches by ascending landing day.
 

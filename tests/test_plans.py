@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellarbook import jobs
 from cellarbook.operators.facts import TRADE_FACT_COLUMNS
+from cellarbook.plans import incremental
 from cellarbook.plans.batch import (
     BATCH_REPORTS, BATCH_STEPS, BatchStopped, backfill_dates, export_partitioned_fact, run_nightly_batch,
 )
@@ -103,6 +104,21 @@ def test_batch_stores_only_its_own_traces(spark, ledger, tmp_path):
     assert store.clean_logs().where("trace_id = 'n7'").count() == 6
 
 
+def test_first_batch_settles_the_number_of_buckets(spark, ledger, fact_rows, tmp_path, monkeypatch):
+    lines = read_log_lines(spark, ledger)
+    monkeypatch.setattr(incremental, "BUCKET_LINES", 2)
+    monkeypatch.setattr(incremental, "MIN_BUCKETS", 2)
+    tables = jobs.flatten_sku_catalog(spark, ledger), jobs.build_daily_prices(spark, ledger)
+    TraceStore(spark, str(tmp_path), *tables).apply(lines.where("line_no % 2 = 1"), 0)
+    first = spark.read.parquet(f"{tmp_path}/buckets").first()[0]
+    assert first == lines.where("line_no % 2 = 1").count() // 2 > 2
+    # A later run keeps the number, however many lines it brings.
+    later = TraceStore(spark, str(tmp_path), *tables)
+    later.apply(lines.where("line_no % 2 = 0").limit(0), 1)
+    later.apply(lines.where("line_no % 2 = 0"), 2)
+    assert later.buckets == first and bag(later.trade_fact().collect()) == fact_rows
+
+
 def test_batch_takes_prices_of_its_own_days(spark, ledger, tmp_path):
     store = TraceStore(spark, str(tmp_path), jobs.flatten_sku_catalog(spark, ledger), jobs.build_daily_prices(spark, ledger))
     day = jobs.build_trade_fact(spark, ledger).agg(F.min("date")).first()[0]
